@@ -1,0 +1,14 @@
+"""What each query returns, restated as plain DuckDB SQL over the same tables.
+
+The statements are written for clarity rather than scale, and the tests compare the queries with
+them. ``{{name}}`` in a file stands for the file of that name, in parentheses.
+"""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The SQL of ``<name>.sql``, complete with everything it builds on."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)

@@ -1,0 +1,2 @@
+SELECT COLUMNS('^new_'), fecha
+FROM (SELECT DISTINCT * EXCLUDE (ingestion_month) FROM {{repaired_local}})

@@ -1,0 +1 @@
+SELECT * FROM {{portfolio_total}} QUALIFY fecha = max(fecha) OVER ()

@@ -1,0 +1,3 @@
+SELECT id_sistema_cliente, ingestion_day, macroactivo,
+       new_id_sistema, new_year, new_month, new_ingestion_day, fecha
+FROM {{repaired_local}}
