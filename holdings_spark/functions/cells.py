@@ -5,6 +5,7 @@ with ``\\A`` and ``\\z`` because Java's ``$`` also matches before a final line b
 """
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,11 @@ def month_first_date(cell: Column) -> Column:
     return F.when(cell.rlike(layout), _real_date(F.regexp_replace(cell, layout, "$3-$1-$2")))
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. ``lit`` fails before the year 1000, where a mistyped cell may well lie."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def _exponent(cell: Column) -> Column:
     written = F.nullif(F.regexp_extract(cell, _EXPONENT, 1), F.lit(""))
     return F.coalesce(written.try_cast("double"), F.lit(0.0))

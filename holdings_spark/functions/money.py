@@ -37,8 +37,8 @@ def rounded_percent(part: str, whole: str) -> Column:
     """
     thousandths = F.col(part).cast(DecimalType(31, 4)) * 100_000
     divisor = F.col(whole)
-    cut = F.try_divide(thousandths - F.try_mod(thousandths, divisor), divisor)
-    return F.round(cut / 1000, 2).cast(DecimalType(38, 2))
+    cut = F.try_divide(thousandths - F.try_mod(thousandths, divisor), divisor * 1000)
+    return F.round(cut, 2).cast(DecimalType(38, 2))
 
 
 def money_text(amount: Column | str, decimals: int) -> Column:

@@ -112,7 +112,9 @@ def _starting_centers(
     return [np.reshape(centers, (-1, len(axes))) for centers in distinct]
 
 
-def _evaluate(points: DataFrame, columns: Sequence[str], runs: list[np.ndarray]) -> list[Clustering]:
+def _evaluate(
+    points: DataFrame, columns: Sequence[str], runs: list[np.ndarray]
+) -> list[Clustering]:
     """Assign all points to the centers of every run, in one scan that returns only sums."""
 
     def task_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +138,9 @@ def _sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.nd
     return np.column_stack([np.bincount(nearest, weights * term, len(centers)) for term in terms])
 
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far points, add the best."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     gaps = squared_distances(points[chosen], points)[0]

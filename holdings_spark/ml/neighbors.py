@@ -139,7 +139,7 @@ def _pairs_in_reach(
 
 
 def _cut(points: np.ndarray, most: int, fewest: int, numbers: Iterator[int]) -> Cut | int:
-    """Halve space across its widest axis until each region has from ``fewest`` to ``most`` points."""
+    """Halve space across its widest axis until regions have ``fewest`` to ``most`` points."""
     if len(points) > most:
         for axis in np.argsort(-points.std(axis=0)):
             values = np.sort(points[:, axis])

@@ -24,7 +24,9 @@ _SPREAD_SHARE = 0.7
 _BLOCK_ROWS = 64
 
 
-def silhouettes(points: DataFrame, columns: Sequence[str], n_points: int, n_labels: int) -> DataFrame:
+def silhouettes(
+    points: DataFrame, columns: Sequence[str], n_points: int, n_labels: int
+) -> DataFrame:
     """Score one or more clusterings of the same points.
 
     Args:

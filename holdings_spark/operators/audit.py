@@ -28,7 +28,9 @@ ROUNDED_ID = r"\A[1-9]\.[0-9]{5}E\+[0-9]{2}\z"
 FULL_ID = r"\A[1-9][0-9]{6,17}\z"
 
 
-def reconciliation(raw_local: DataFrame, raw_international: DataFrame, assets: DataFrame) -> DataFrame:
+def reconciliation(
+    raw_local: DataFrame, raw_international: DataFrame, assets: DataFrame
+) -> DataFrame:
     """Account for every raw row: dropped, repeated, rejected, uncatalogued or a position."""
     local = cleaning.type_local(cleaning.clean_local(raw_local)).checked
     local = _flag_unknown(local, "new_cod_activo", assets.select("cod_activo"), "uncatalogued")

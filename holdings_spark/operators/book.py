@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdings_spark.functions.money import percent, total, total_or_zero
+from holdings_spark.operators.portfolio import latest_date
 from holdings_spark.relational.components import connected_components
 from holdings_spark.relational.groups import commonest, top_per_group, with_group_total
 from holdings_spark.relational.joins import join_lookup, join_null_safe
@@ -34,11 +35,11 @@ def by_bank_and_profile(labelled_positions: DataFrame) -> DataFrame:
     )
 
 
-def top_clients_by_bank(positions_with_bank: DataFrame, n: int = TOP_CLIENTS) -> DataFrame:
+def top_clients_by_bank(labelled_positions: DataFrame, n: int = TOP_CLIENTS) -> DataFrame:
     """The ``n`` largest clients of each banking segment and currency, with their share of it."""
-    banks = commonest(positions_with_bank.where(F.col("moneda") == PESOS), [CLIENT], ["banca"])
-    amounts = positions_with_bank.groupBy(CLIENT, "moneda").agg(total_or_zero("valor").alias("valor"))
-    clients = amounts.join(banks, CLIENT, "left")
+    banks = commonest(labelled_positions.where(F.col("moneda") == PESOS), [CLIENT], ["banca"])
+    accounts = labelled_positions.groupBy(CLIENT, "moneda")
+    clients = accounts.agg(total_or_zero("valor").alias("valor")).join(banks, CLIENT, "left")
 
     group = ["banca", "moneda"]
     largest = top_per_group(clients, group, [F.desc("valor"), CLIENT], n)
@@ -71,10 +72,11 @@ def asset_ownership(positions: DataFrame) -> DataFrame:
 
 
 def maturity_ladder(international: DataFrame) -> DataFrame:
-    """Each client's dated dollar securities by maturity year, with the value-weighted coupon."""
+    """Each client's latest dollar securities by maturity year, with the value-weighted coupon."""
     weight = "IF(valor_mercado > 0 AND tasa_cupon IS NOT NULL, double(valor_mercado), NULL)"
     rungs = (
-        international.where("fecha_vencimiento IS NOT NULL")
+        international.where(F.col("fecha") == latest_date(international))
+        .where("fecha_vencimiento IS NOT NULL")
         .groupBy(CLIENT, F.year("fecha_vencimiento").alias("maturity_year"))
         .agg(
             F.count("*").alias("n_positions"),
@@ -101,9 +103,8 @@ def security_groups(international: DataFrame) -> DataFrame:
         .selectExpr("'cusip:' || cusip AS a", "'isin:' || isin AS b", "count")
     )
     # A row is counted at its cusip if it has one, so that it counts once in its group.
-    ends = "struct(a AS node, count AS n_rows), struct(b AS node, IF(a IS NULL, count, 0) AS n_rows)"
     identifiers = (
-        pairs.selectExpr(f"inline(array({ends}))")
+        pairs.selectExpr("stack(2, a, count, b, IF(a IS NULL, count, 0)) AS (node, n_rows)")
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.sum("n_rows").alias("n_rows"))

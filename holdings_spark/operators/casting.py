@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from holdings_spark.functions import cells
+from holdings_spark.sources.scratch import checkpoint
 
 
 class Conversion(NamedTuple):
@@ -37,35 +38,47 @@ def month_first_date(column: str, source: str) -> Conversion:
     return Conversion(column, F.col(source), cells.month_first_date(F.col(source)))
 
 
-class Typed:
-    """The outcome of converting text rows. The conversions' order decides which failure is named.
+class Typed(NamedTuple):
+    """Text rows after conversion.
 
     Attributes:
         checked: every row with its cells, plus ``failed_column`` and ``failed_text``, which are
             null for a row that converts.
-        rejects: the rows of ``checked`` that do not convert.
-        accepted: the other rows, with each converted column replaced by or added as its value.
+        accepted: the rows that convert, with their typed values.
     """
 
-    def __init__(self, rows: DataFrame, conversions: Sequence[Conversion]):
-        names = {step.column: f"_typed_{step.column}" for step in conversions}
-        values = F.struct(*(step.value.alias(names[step.column]) for step in conversions))
-        # From a generator, the values are computed once. From a plain projection they would be
-        # copied into the filters below, and every cell would be parsed twice.
-        converted = rows.select("*", F.inline(F.array(values)))
-
-        def failure(step: Conversion) -> Column:
-            failed = F.isnull(names[step.column])
-            if not step.required:
-                failed &= step.text.isNotNull()
-            reason = [F.lit(step.column).alias("failed_column"), step.text.alias("failed_text")]
-            return F.when(failed, F.struct(*reason))
-
-        judged = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
-        self.checked = judged.select(*rows.columns, "_failure.*")
-        self.rejects = self.checked.where("failed_column IS NOT NULL")
-        self.accepted = (
-            judged.where("_failure IS NULL")
-            .drop("_failure", *names)
-            .withColumnsRenamed({typed: column for column, typed in names.items()})
-        )
+    checked: DataFrame
+    accepted: DataFrame
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.checked.where("failed_column IS NOT NULL")
+
+
+def convert(rows: DataFrame, conversions: Sequence[Conversion], once: bool = False) -> Typed:
+    """Apply conversions, whose order decides which failure a rejected row names.
+
+    Args:
+        once: checkpoint the outcome, for rows that are too costly to compute for each of its uses.
+    """
+    names = {step.column: f"_typed_{step.column}" for step in conversions}
+    values = F.struct(*(step.value.alias(names[step.column]) for step in conversions))
+    # From a generator, the values are computed once. From a plain projection they would be copied
+    # into the filters that follow, and every cell would be parsed twice.
+    converted = rows.select("*", F.inline(F.array(values)))
+
+    def failure(step: Conversion) -> Column:
+        failed = F.isnull(names[step.column])
+        if not step.required:
+            failed &= step.text.isNotNull()
+        reason = [F.lit(step.column).alias("failed_column"), step.text.alias("failed_text")]
+        return F.when(failed, F.struct(*reason))
+
+    judged = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
+    if once:
+        judged = checkpoint(judged)
+    accepted = judged.where("_failure IS NULL").drop("_failure", *names)
+    return Typed(
+        checked=judged.selectExpr(*rows.columns, "_failure.*"),
+        accepted=accepted.withColumnsRenamed({typed: column for column, typed in names.items()}),
+    )

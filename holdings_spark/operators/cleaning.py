@@ -30,7 +30,7 @@ from holdings_spark.schemas import (
     RAW_LOCAL,
     columns_of,
 )
-from holdings_spark.sources.scratch import stage
+from holdings_spark.sources.scratch import checkpoint
 
 # The symbol of a dollar security that has none, and the date that marks a coupon cell as shifted.
 UNKNOWN_SYMBOL = "Desconocido"
@@ -39,14 +39,6 @@ DATE_IN_COUPON = "[0-9]/[0-9]{2}/[0-9]{4}"
 Deduplicate = Callable[[DataFrame], DataFrame]
 
 
-class TypedHistory(NamedTuple):
-    """Clean text rows after typing: all with their verdict, those typed and those rejected."""
-
-    checked: DataFrame
-    positions: DataFrame
-    rejects: DataFrame
-
-
 class Feed(NamedTuple):
     """One currency's history: its table at each stage, and the steps between them."""
 
@@ -57,12 +49,12 @@ class Feed(NamedTuple):
     table: str
     rejects_table: str
     clean: Callable[[DataFrame], DataFrame]
-    to_types: Callable[[DataFrame], TypedHistory]
+    to_types: Callable[..., casting.Typed]
 
     def typed_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
         """The typed and the rejected rows of the clean table, by table name."""
         typed = self.to_types(clean)
-        return {self.table: typed.positions, self.rejects_table: typed.rejects}
+        return {self.table: typed.accepted, self.rejects_table: typed.rejects}
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
@@ -71,24 +63,25 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 def distinct_repaired_local(raw: DataFrame, deduplicate: Deduplicate = _distinct) -> DataFrame:
     """One of each peso row, with its raw and its repaired cells side by side."""
-    dated = repairable_rows(raw).withColumn("ingestion_month", F.coalesce("ingestion_month", "month"))
-    return repair(deduplicate(dated))
+    month = F.coalesce("ingestion_month", "month")
+    return repair(deduplicate(repairable_rows(raw).withColumn("ingestion_month", month)))
 
 
 def clean_local(raw: DataFrame, overwrite: bool = True) -> DataFrame:
     """The peso history as clean text: repaired, deduplicated and imputed."""
-    return impute(stage(distinct_repaired_local(raw).drop("fecha")), overwrite)
+    return impute(checkpoint(distinct_repaired_local(raw).drop("fecha")), overwrite)
 
 
-def type_local(clean: DataFrame) -> TypedHistory:
+def type_local(clean: DataFrame, once: bool = False) -> casting.Typed:
     """Type repaired peso rows. A row needs a client and a date; its balance may be missing."""
-    typed = casting.Typed(
+    typed = casting.convert(
         clean,
         [
             casting.whole_number(CLIENT, "new_id_sistema"),
             casting.snapshot_date("fecha", "new_year", "new_month", "new_ingestion_day"),
             casting.decimal("aba", "new_aba", MONEY),
         ],
+        once,
     )
     positions = typed.accepted.selectExpr(
         "new_year AS ingestion_year",
@@ -104,7 +97,7 @@ def type_local(clean: DataFrame) -> TypedHistory:
         "new_month AS month",
         "fecha",
     )
-    return TypedHistory(typed.checked, positions, typed.rejects)
+    return casting.Typed(typed.checked, positions)
 
 
 def unshifted_international(raw: DataFrame) -> DataFrame:
@@ -121,9 +114,9 @@ def clean_international(raw: DataFrame, deduplicate: Deduplicate = _distinct) ->
     return deduplicate(unshifted_international(raw)).fillna({"simbol": UNKNOWN_SYMBOL})
 
 
-def type_international(clean: DataFrame) -> TypedHistory:
+def type_international(clean: DataFrame, once: bool = False) -> casting.Typed:
     """Type clean dollar rows. A row needs a client and a date; other cells may be missing."""
-    typed = casting.Typed(
+    typed = casting.convert(
         clean,
         [
             casting.whole_number(CLIENT, CLIENT),
@@ -133,20 +126,31 @@ def type_international(clean: DataFrame) -> TypedHistory:
             casting.month_first_date("fecha_vencimiento", "fecha_vencimiento"),
             casting.decimal("tasa_cupon", "tasa_cupon", QUANTITY),
         ],
+        once,
     )
-    positions = typed.accepted.select(*columns_of(INTERNATIONAL))
-    return TypedHistory(typed.checked, positions, typed.rejects)
+    positions = typed.accepted.selectExpr(*columns_of(INTERNATIONAL))
+    return casting.Typed(typed.checked, positions)
+
+
+def local_rejects(raw: DataFrame) -> DataFrame:
+    """Just the peso rows that typing would reject. Only they are shuffled, and none is imputed."""
+    return type_local(distinct_repaired_local(raw, lambda rows: rows)).rejects.distinct()
+
+
+def international_rejects(raw: DataFrame) -> DataFrame:
+    """Just the dollar rows that typing would reject. Only they are shuffled."""
+    return clean_international(raw, lambda rows: type_international(rows).rejects.distinct())
 
 
-def reject_reasons(local_rejects: DataFrame, international_rejects: DataFrame) -> DataFrame:
+def reject_reasons(local: DataFrame, international: DataFrame) -> DataFrame:
     """The rejects of both histories in one list: whose row failed, in which cell, on what text."""
 
     def reasons(rejects: DataFrame, currency: str, client: str) -> DataFrame:
         whose = [F.lit(currency).alias("moneda"), F.col(client).alias("client_text")]
         return rejects.select(*whose, "failed_column", "failed_text")
 
-    pesos = reasons(local_rejects, PESOS, "new_id_sistema")
-    return pesos.unionByName(reasons(international_rejects, DOLLARS, CLIENT))
+    pesos = reasons(local, PESOS, "new_id_sistema")
+    return pesos.unionByName(reasons(international, DOLLARS, CLIENT))
 
 
 PESO_FEED = Feed(

@@ -36,7 +36,9 @@ def replace_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
     return join_lookup(stored, resent, SNAPSHOT, "left_anti").unionByName(new)
 
 
-def snapshot_actions(stored: DataFrame, new: DataFrame, merged: DataFrame, amount: str) -> DataFrame:
+def snapshot_actions(
+    stored: DataFrame, new: DataFrame, merged: DataFrame, amount: str
+) -> DataFrame:
     """Per snapshot of a merged history: how it got there, and its rows and value now."""
     evidence = [
         stored.selectExpr(*SNAPSHOT, "true AS was_stored"),

@@ -91,7 +91,8 @@ def merge_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def measures_of_parts(merged_parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The measures of each group, from its one row of partial measures per asset name."""
-    groups = merged_parts.groupBy(*by).agg(*_merged(), F.count("nombre_activo").alias("num_activos"))
+    n_names = F.count("nombre_activo").alias("num_activos")
+    groups = merged_parts.groupBy(*by).agg(*_merged(), n_names)
     totalled = groups.selectExpr(
         "*",
         "IF(largest_lot IS NULL, NULL, nvl(aum_cop, 0) + nvl(aum_usd, 0)) AS aum_total",

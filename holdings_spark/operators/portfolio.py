@@ -7,9 +7,10 @@ figure covers both currencies, it adds pesos to dollars as they are.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdings_spark.functions.cells import date_literal
 from holdings_spark.relational.groups import numbered
 from holdings_spark.relational.joins import broadcast_if_small, union_all
 from holdings_spark.schemas import CLIENT, DATE_CELLS, DOLLARS, PESOS
@@ -19,6 +20,7 @@ _DATE = (*DATE_CELLS, "fecha")
 
 SHARED_COLUMNS = (*_HOLDING, "perfil_riesgo", "banca", *_DATE)
 LOCAL_COLUMNS = (*_HOLDING, "cod_perfil", "perfil_riesgo", "cod_banca", "banca", *_DATE)
+PESO_ONLY_COLUMNS = ("macroactivo", "perfil_riesgo", "banca")
 
 
 def local_positions(local: DataFrame, assets: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def local_positions(local: DataFrame, assets: DataFrame) -> DataFrame:
 
 def international_positions(international: DataFrame) -> DataFrame:
     """Dollar rows in the shared layout. Their feed has no asset class, risk profile or bank."""
-    absent = dict.fromkeys(["macroactivo", "perfil_riesgo", "banca"], F.lit(None).cast("string"))
+    absent = dict.fromkeys(PESO_ONLY_COLUMNS, F.lit(None).cast("string"))
     return (
         international.withColumnsRenamed({"simbol": "cod_activo", "valor_mercado": "valor"})
         .withColumns({"moneda": F.lit(DOLLARS), **absent})
@@ -63,12 +65,20 @@ def with_bank(positions: DataFrame, banks: DataFrame) -> DataFrame:
     return positions.join(broadcast_if_small(banks), "cod_banca", "left")
 
 
-def on_latest_date(rows: DataFrame) -> DataFrame:
-    """The rows of the table's latest date: one date for all clients and currencies.
+def current_positions(positions: DataFrame) -> DataFrame:
+    """The positions of the latest date: one date for all clients and both currencies.
 
-    Spark evaluates the date first and then prunes partitions and row groups with it.
+    Spark evaluates the date first and prunes partitions and row groups with it. Every dollar row is
+    a position, so peso rows before the last dollar date need not be checked against the catalog.
     """
-    return rows.where(F.col("fecha") == rows.select(F.max("fecha")).scalar())
+    dollars = positions.where(F.col("moneda") == DOLLARS)
+    recent = positions.where(F.col("fecha") >= latest_date(dollars))
+    return positions.where(F.col("fecha") == latest_date(recent))
+
+
+def latest_date(rows: DataFrame) -> Column:
+    """A table's latest ``fecha``, for use in another query; the earliest possible without rows."""
+    return rows.selectExpr(f"nvl(max(fecha), DATE '{date.min}')").scalar()
 
 
 def select_positions(
@@ -82,9 +92,9 @@ def select_positions(
     if clients is not None:
         positions = positions.where(F.col(CLIENT).isin(list(clients)))
     if start is not None:
-        positions = positions.where(F.col("fecha") >= start)
+        positions = positions.where(F.col("fecha") >= date_literal(start))
     if end is not None:
-        positions = positions.where(F.col("fecha") <= end)
+        positions = positions.where(F.col("fecha") <= date_literal(end))
     if currency is not None:
         positions = positions.where(F.col("moneda") == currency)
     return positions
@@ -114,5 +124,10 @@ def snapshot_dates(positions: DataFrame) -> DataFrame:
         "try_element_at(dates, -1).fecha AS max_fecha",
         "posexplode(dates) AS (earlier, day)",
     ).selectExpr(
-        "day.fecha", "earlier + 1 AS place", "min_fecha", "max_fecha", "day.cop_rows", "day.usd_rows"
+        "day.fecha",
+        "earlier + 1 AS place",
+        "min_fecha",
+        "max_fecha",
+        "day.cop_rows",
+        "day.usd_rows",
     )

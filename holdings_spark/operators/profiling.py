@@ -1,5 +1,6 @@
 """Exact profiles of text tables. Each function scans a table once, whatever its width."""
 
+import itertools
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,28 @@ def per_column(columns: Iterable[str], measure: Callable[[str], str]) -> Column:
 
 
 def filled_cells(tables: Tables) -> DataFrame:
-    """One row per cell that is not missing: ``table_name``, ``column_name`` and ``cell_value``."""
-    cells = per_table(tables, lambda table: table.unpivot([], None, "column_name", "cell_value"))
-    return cells.where(present("cell_value").isNotNull())
+    """One row per cell that is not missing: its ``cell_value`` and a ``column_number``.
+
+    A number is much cheaper to group by than two names; ``name_columns`` restores them.
+    """
+    numbers = itertools.count()
+
+    def unpivot(table: DataFrame) -> DataFrame:
+        pairs = ", ".join(f"{next(numbers)}, `{column}`" for column in table.columns)
+        cells = table.selectExpr(f"stack({len(table.columns)}, {pairs})")
+        return cells.toDF("column_number", "cell_value")
+
+    return union_all(map(unpivot, tables.values())).where(present("cell_value").isNotNull())
+
+
+def name_columns(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Replace the ``column_number`` of ``filled_cells`` by ``table_name`` and ``column_name``."""
+    pairs = [(name, column) for name, table in tables.items() for column in table.columns]
+    names = [
+        F.lit(list(values))[F.col("column_number")].alias(name)
+        for name, values in zip(["table_name", "column_name"], zip(*pairs))
+    ]
+    return rows.select(*names, "*").drop("column_number")
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -90,9 +110,10 @@ def missing_by_date(raw_histories: Tables) -> DataFrame:
 
 def value_counts(tables: Tables) -> DataFrame:
     """How often each value occurs in each column, numbered from the most frequent."""
-    column = ["table_name", "column_name"]
-    counts = filled_cells(tables).groupBy(*column, "cell_value").agg(F.count("*").alias("n_rows"))
-    return numbered(counts, column, [F.desc("n_rows"), "cell_value"])
+    values = filled_cells(tables).groupBy("column_number", "cell_value")
+    counts = values.agg(F.count("*").alias("n_rows"))
+    ranked = numbered(counts, ["column_number"], [F.desc("n_rows"), "cell_value"])
+    return name_columns(ranked, tables)
 
 
 def samples(tables: Tables, n: int, seed: int) -> DataFrame:

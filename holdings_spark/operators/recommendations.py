@@ -13,7 +13,9 @@ SUGGESTIONS = 3
 _ASSET = ("moneda", "nombre_activo")
 
 
-def popular_in_segment(positions: DataFrame, segments: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
+def popular_in_segment(
+    positions: DataFrame, segments: DataFrame, n: int = SUGGESTIONS
+) -> DataFrame:
     """For each segmented client, the ``n`` assets most widely held in its segment that it lacks.
 
     Clients are never paired with all assets. Assets are ranked once per segment, and a client's

@@ -141,9 +141,9 @@ class StoredSegments:
 
     def silhouette(self) -> DataFrame:
         """How well each segment, and the whole segmentation, is separated: from -1 to 1."""
-        n_points, n_segments = self.points.selectExpr("count(*)", "count(DISTINCT segmento)").first()
+        n_points, n_labels = self.points.selectExpr("count(*)", "count(DISTINCT segmento)").first()
         labelled = self.points.selectExpr(*AXES, "0 AS clustering", "segmento AS label")
-        return silhouettes(labelled, AXES, n_points, n_segments).selectExpr(
+        return silhouettes(labelled, AXES, n_points, n_labels).selectExpr(
             "label AS segmento", "n_points AS n_clients", "silhouette", "silhouette_total"
         )
 
@@ -169,9 +169,9 @@ class StoredSegments:
     def migration(self, client_measures: DataFrame) -> DataFrame:
         """Clients and assets by stored segment and by the one that today's holdings point to."""
         today = self._with_segment(client_measures.withColumn("exact_aum", F.col("aum_total")))
-        after = today.selectExpr(CLIENT, "segmento AS new_segmento", "exact_aum", "true AS is_current")
+        after = today.selectExpr(CLIENT, "segmento AS new_segmento", "exact_aum", "true AS is_live")
         before = self._table.selectExpr(CLIENT, "segmento AS old_segmento", "true AS is_stored")
-        status = F.when(F.isnull("is_stored"), "new").when(F.isnull("is_current"), "gone")
+        status = F.when(F.isnull("is_stored"), "new").when(F.isnull("is_live"), "gone")
         return (
             before.join(after, CLIENT, "full")
             .groupBy(status.otherwise("both").alias("status"), "old_segmento", "new_segmento")

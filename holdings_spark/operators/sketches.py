@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdings_spark.functions.cells import null_missing
-from holdings_spark.operators.profiling import Tables, filled_cells, per_column, per_table
+from holdings_spark.operators.profiling import (
+    Tables,
+    filled_cells,
+    name_columns,
+    per_column,
+    per_table,
+)
 from holdings_spark.operators.trends import balances
 from holdings_spark.schemas import CLIENT
 
@@ -53,24 +59,25 @@ def frequent_values(tables: Tables, share: float = 0.01) -> DataFrame:
     the share, and the cut lies at three quarters.
     """
     counters, reported = math.ceil(15 / share), math.ceil(2 / share)
-    column = ["table_name", "column_name"]
     sketches = (
         _in_merge_groups(filled_cells(tables))
-        .groupBy(*column, "merge_group")
+        .groupBy("column_number", "merge_group")
         .agg(
             F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate(cell_value, {counters})").alias("sketch"),
         )
-        .groupBy(column)
+        .groupBy("column_number")
         .agg(
             F.sum("n").alias("non_null"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         )
     )
+    values = f"inline(approx_top_k_estimate(sketch, {reported})) AS (cell_value, n_rows)"
     return (
-        sketches.selectExpr(*column, "non_null", f"inline(approx_top_k_estimate(sketch, {reported}))")
-        .where(F.col("count") >= F.col("non_null") * (0.75 * share))
-        .selectExpr(*column, "item AS cell_value", "count AS n_rows", "non_null")
+        name_columns(sketches, tables)
+        .selectExpr("*", values)
+        .where(F.col("n_rows") >= F.col("non_null") * (0.75 * share))
+        .select("table_name", "column_name", "cell_value", "n_rows", "non_null")
     )
 
 

@@ -7,9 +7,10 @@ hold at most a calendar's worth of rows, however large the client is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdings_spark.functions.cells import date_literal
 from holdings_spark.functions.money import or_zero, percent, total, total_or_zero
 from holdings_spark.operators.metrics import measures
-from holdings_spark.operators.portfolio import with_profile
+from holdings_spark.operators.portfolio import latest_date, with_profile
 from holdings_spark.operators.report import UNCLASSIFIED
 from holdings_spark.relational.groups import commonest, top_per_group, with_group_total
 from holdings_spark.schemas import CLIENT
@@ -77,11 +78,12 @@ def position_changes(positions: DataFrame) -> DataFrame:
     last_two = top_per_group(dates, ["moneda"], [F.desc("fecha")], 2).collect()
     is_after = F.lit(None).cast("boolean")
     for currency, day, place in last_two:
-        on_day = (F.col("moneda") == currency) & (F.col("fecha") == day)
+        on_day = (F.col("moneda") == currency) & (F.col("fecha") == date_literal(day))
         is_after = F.when(on_day, place == 1).otherwise(is_after)
 
     holdings = (
-        positions.where(F.col("fecha").isin([row.fecha for row in last_two]) & is_after.isNotNull())
+        positions.where(F.col("fecha").isin([date_literal(row.fecha) for row in last_two]))
+        .where(is_after.isNotNull())
         .groupBy(*ACCOUNT, "nombre_activo")
         .agg(
             total_or_zero(F.when(~is_after, F.col("valor"))).alias("valor_before"),
@@ -104,13 +106,12 @@ def position_changes(positions: DataFrame) -> DataFrame:
 
 def lapsed_clients(positions: DataFrame) -> DataFrame:
     """Clients with no position in a currency on the current date, and their last known balance."""
-    current_date = positions.select(F.max("fecha")).scalar()
     last_seen = (
         balances(positions)
         .repartition(CLIENT)
         .groupBy(*ACCOUNT)
         .agg(F.max("fecha").alias("last_fecha"), F.max_by("valor", "fecha").alias("last_valor"))
-        .withColumn("days_absent", F.datediff(current_date, "last_fecha"))
+        .withColumn("days_absent", F.datediff(latest_date(positions), "last_fecha"))
     )
     still_client = F.min("days_absent").over(Window.partitionBy(CLIENT)) == 0
     return last_seen.select(

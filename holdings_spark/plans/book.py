@@ -27,8 +27,7 @@ def asset_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's dollar securities by maturity year, on the dollar feed's latest date."""
-    international = Inputs(spark, data_dir).table(INTERNATIONAL)
-    return book.maturity_ladder(portfolio.on_latest_date(international))
+    return book.maturity_ladder(Inputs(spark, data_dir).table(INTERNATIONAL))
 
 
 def security_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,12 +73,9 @@ def rejected_rows(
     Publishes them with all their cells as ``rechazos_cop`` and ``rechazos_usd``, also when strict.
     """
     inputs = Inputs(spark, data_dir)
-    # Imputation touches no cell that typing reads, so it is skipped.
-    local = cleaning.distinct_repaired_local(inputs.table(RAW_LOCAL))
-    international = cleaning.clean_international(inputs.table(RAW_INTERNATIONAL))
     rejects = {
-        PESO_FEED.rejects_table: cleaning.type_local(local).rejects,
-        DOLLAR_FEED.rejects_table: cleaning.type_international(international).rejects,
+        PESO_FEED.rejects_table: cleaning.local_rejects(inputs.table(RAW_LOCAL)),
+        DOLLAR_FEED.rejects_table: cleaning.international_rejects(inputs.table(RAW_INTERNATIONAL)),
     }
     with output_store(spark, output, "rejected-rows").commit() as commit:
         reasons = cleaning.reject_reasons(*commit.replace_all(rejects).values())

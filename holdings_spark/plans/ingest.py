@@ -16,7 +16,8 @@ from holdings_spark.schemas import (
     RAW_LOCAL,
 )
 from holdings_spark.session import concurrently
-from holdings_spark.sources.deliveries import Deliveries
+from holdings_spark.sources.deliveries import Deliveries, read_delivery_folders
+from holdings_spark.sources.scratch import stage
 from holdings_spark.sources.store import Store
 
 REPORT = "load_report"
@@ -55,8 +56,10 @@ def skipped_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliveries(spark, data_dir, *EXTRACT_FILES.values()).skipped()
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List every line that cannot be loaded, and publish them with their bytes as ``quarantine``."""
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """List the lines that cannot be loaded, and publish them with their bytes as ``quarantine``."""
     bad_lines = _deliveries(spark, data_dir, *EXTRACT_FILES.values()).bad_lines()
     with output_store(spark, output, "quarantine").commit() as commit:
         return commit.replace(QUARANTINE, bad_lines).drop("contenido")
@@ -68,6 +71,14 @@ def load_deliveries(spark: SparkSession, data_dir: str, output: str | None = Non
     return load_lines(lines, output_store(spark, output, "deliveries"))
 
 
+def load_delivery_folders(
+    spark: SparkSession, input_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the deliveries that lie as files in ``input_dir/<number>/``; see ``load_lines``."""
+    lines = read_delivery_folders(spark, input_dir)
+    return load_lines(stage(lines), output_store(spark, output, "deliveries"))
+
+
 def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Load each delivery that is not yet in the store, all or nothing, and return ``load_report``.
 
@@ -83,14 +94,22 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
         lines = join_lookup(lines, done, ["id_entrega"], "left_anti")
 
     deliveries = Deliveries.read(lines, EXTRACT_FILES.values())
-    report = deliveries.load_report()
+    bad_lines = stage(deliveries.bad_lines())
+    report = deliveries.load_report(bad_lines)
     with store.commit() as commit:
         report = commit.replace(REPORT, report if settled is None else report.unionByName(settled))
-        loaded, pending = deliveries.split_by(_loaded_deliveries(report))
-        additions = {table: loaded.rows(table).drop("num_linea") for table in EXTRACT_FILES.values()}
-        additions[QUARANTINE] = loaded.bad_lines()
-        concurrently(store.spark, lambda item: commit.append(*item), additions.items())
-        commit.replace(PENDING_QUARANTINE, pending.bad_lines())
+        loaded = _loaded_deliveries(report)
+        accepted = deliveries.only(loaded)
+
+        def write(table: str) -> None:
+            if table == QUARANTINE:
+                commit.append(table, join_lookup(bad_lines, loaded, ["id_entrega"], "left_semi"))
+            elif table == PENDING_QUARANTINE:
+                commit.replace(table, join_lookup(bad_lines, loaded, ["id_entrega"], "left_anti"))
+            else:
+                commit.append(table, accepted.rows(table).drop("num_linea"))
+
+        concurrently(store.spark, write, [*EXTRACT_FILES.values(), QUARANTINE, PENDING_QUARANTINE])
 
     problems = report.where("status IN ('absent', 'refused')").groupBy("archivo", "status").count()
     for file, status, n_deliveries in sorted(problems.collect()):

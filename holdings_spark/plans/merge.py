@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdings_spark.functions.cells import date_literal
 from holdings_spark.operators import merging
 from holdings_spark.operators.cleaning import FEEDS, Feed
 from holdings_spark.plans.workspace import Inputs, output_store
 from holdings_spark.relational.joins import union_all
 from holdings_spark.session import concurrently
-from holdings_spark.sources.scratch import stage
 from holdings_spark.sources.store import Commit
 
 
@@ -35,14 +35,14 @@ def merge_new_extracts(spark: SparkSession, data_dir: str, output: str | None =
 
 def _merge(inputs: Inputs, commit: Commit, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Write one merged history, and return its stored and its new rows."""
-    typed = feed.to_types(stage(feed.clean(inputs.table(feed.raw_table))))
+    typed = feed.to_types(feed.clean(inputs.table(feed.raw_table)), once=True)
     commit.replace(feed.rejects_table, typed.rejects)
-    new = stage(typed.positions)
+    new = typed.accepted
 
     if commit.store.has(feed.table):
         stored = commit.store.read(feed.table)
         # At most one row per calendar day. As constants, the dates prune the stored partitions.
-        dates = [row.fecha for row in new.select("fecha").distinct().collect()]
+        dates = [date_literal(row.fecha) for row in new.select("fecha").distinct().collect()]
         touched = stored.where(F.col("fecha").isin(dates))
         commit.replace_dates(feed.table, merging.replace_snapshots(touched, new))
     else:

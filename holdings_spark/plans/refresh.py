@@ -5,8 +5,9 @@ The output location has one folder, and the catalog one database, per layer:
 * ``raw``: the five files as text;
 * ``clean``: both histories as repaired, deduplicated text;
 * ``final``: the typed histories, their rejected rows and the catalogs. This folder serves as the
-  data folder of every other query;
-* ``views``: what the portfolio views hold after this refresh.
+  data folder of the other queries;
+* ``views``: the eight portfolio views. The five of the current date are stored, so that a dashboard
+  does not compute them again for every request.
 """
 
 import logging
@@ -15,17 +16,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.operators import profiling
-from holdings_spark.operators.cleaning import FEEDS
+from holdings_spark.operators.cleaning import FEEDS, Feed
 from holdings_spark.operators.merging import require_key
 from holdings_spark.plans import views
 from holdings_spark.schemas import CATALOGS, EXTRACT_FILES, RAW_HISTORIES
 from holdings_spark.session import concurrently
-from holdings_spark.sources.csv_files import fingerprint, read_csv
-from holdings_spark.sources.folders import Folder
+from holdings_spark.sources.csv_files import ExtractFolder
 from holdings_spark.sources.store import Commit, Store
-from holdings_spark.sources.tables import empty_table
-
-METRICS_VIEW = "vw_metricas_cliente"
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +35,7 @@ def refresh(
     multiline: bool = True,
     database_prefix: str = "",
 ) -> DataFrame:
-    """Rebuild all layers from the CSV files in ``input_dir``; return each client's current metrics.
+    """Rebuild all layers from a folder of CSV files, and return each client's current metrics.
 
     A layer is published whole or not at all, and remembers which input files it was built from.
     After a stop, the next run picks up at the first layer that is out of date.
@@ -52,52 +49,57 @@ def refresh(
         DataQualityError: a file has an unknown column, or a catalog has a null or repeated code or
             a null label. An absent file only draws a warning, and its table is empty.
     """
-    folder = Folder(spark, input_dir)
-    paths = {file: f"{folder.path}/{file}" for file in EXTRACT_FILES if folder.contains(file)}
-    for file in EXTRACT_FILES.keys() - paths.keys():
+    extracts = ExtractFolder(spark, input_dir, encodings or {}, multiline)
+    for file in extracts.absent_files:
         log.warning("%s is absent from %s and is skipped", file, input_dir)
-    encodings = dict(encodings or {})
-    source = [fingerprint(spark, list(paths.values())), encodings, multiline]
+    source = extracts.fingerprint()
 
-    def layer(name: str, build: Callable[[Commit], object]) -> Commit:
+    def layer(name: str, build: Callable[..., None], *inputs) -> Commit:
         store = Store(spark, f"{output.rstrip('/')}/{name}")
         commit = store.latest()
         if commit is None or commit.notes.get("source") != source:
             with store.commit(source=source) as commit:
-                build(commit)
-        commit.register(f"{database_prefix}{name}")
+                build(commit, *inputs)
+        commit.register(database_prefix + name)
         return commit
 
-    def load(commit: Commit, file: str) -> None:
+    raw = layer("raw", _load, extracts)
+    histories = {table: raw.read(table) for table in RAW_HISTORIES}
+    for table, n_rows in profiling.row_counts(histories).collect():
+        log.info("%s has %d rows", table, n_rows)
+    clean = layer("clean", _clean, raw)
+    final = layer("final", _finalize, raw, clean)
+    published = layer("views", _summarize, final)
+    views.define_history_views(spark, f"{database_prefix}final", f"{database_prefix}views")
+    for name in views.VIEWS:
+        spark.table(f"`{database_prefix}views`.{name}").createOrReplaceTempView(name)
+    return published.read(views.METRICS_VIEW)
+
+
+def _load(commit: Commit, extracts: ExtractFolder) -> None:
+    def load(file: str) -> None:
         table = EXTRACT_FILES[file]
-        if file in paths:
-            rows = read_csv(spark, paths[file], table, encodings.get(file, "UTF-8"), multiline)
-        else:
-            rows = empty_table(spark, table)
-        loaded = commit.replace(table, rows)
+        rows = commit.replace(table, extracts.read(file))
         if catalog := CATALOGS.get(table):
-            require_key(loaded, catalog.code, file, filled=[catalog.label])
+            require_key(rows, catalog.code, file, filled=[catalog.label])
+
+    concurrently(commit.store.spark, load, EXTRACT_FILES)
 
-    raw = layer("raw", lambda commit: concurrently(spark, lambda f: load(commit, f), EXTRACT_FILES))
-    for table, n_rows in profiling.row_counts({t: raw.read(t) for t in RAW_HISTORIES}).collect():
-        log.info("%s has %d rows", table, n_rows)
-    clean = layer("clean", lambda commit: _clean(raw, commit))
-    final = layer("final", lambda commit: _finalize(raw, clean, commit))
-    views.publish_views(spark, final.store.location)
-    stored = layer("views", lambda commit: commit.replace(METRICS_VIEW, spark.table(METRICS_VIEW)))
-    return stored.read(METRICS_VIEW)
 
+def _clean(commit: Commit, raw: Commit) -> None:
+    def clean(feed: Feed) -> None:
+        commit.replace(feed.clean_table, feed.clean(raw.read(feed.raw_table)))
 
-def _clean(raw: Commit, commit: Commit) -> None:
-    concurrently(
-        commit.store.spark,
-        lambda feed: commit.replace(feed.clean_table, feed.clean(raw.read(feed.raw_table))),
-        FEEDS,
-    )
+    concurrently(commit.store.spark, clean, FEEDS)
 
 
-def _finalize(raw: Commit, clean: Commit, commit: Commit) -> None:
+def _finalize(commit: Commit, raw: Commit, clean: Commit) -> None:
     tables = {catalog: raw.read(catalog) for catalog in CATALOGS}
     for feed in FEEDS:
         tables |= feed.typed_tables(clean.read(feed.clean_table))
     commit.replace_all(tables)
+
+
+def _summarize(commit: Commit, final: Commit) -> None:
+    current = views.portfolio_current(commit.store.spark, final.store.location)
+    commit.replace_all(views.summary_views(commit.replace(views.CURRENT_VIEW, current)))

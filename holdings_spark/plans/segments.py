@@ -124,7 +124,9 @@ def similar_clients(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return nearest_neighbors(_current_points(spark, data_dir), CLIENT, AXES, n)
 
 
-def predict_risk_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_risk_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn risk profiles from peso holdings, and suggest one for every client.
 
     Publishes ``predictions``, and in ``accuracy`` the test score beside that of a simple rule.

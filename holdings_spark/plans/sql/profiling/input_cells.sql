@@ -1,6 +1,7 @@
 -- One row per cell of the five input tables, null if it is missing.
 WITH records AS (
-    SELECT 'historico_macroactivos' AS table_name, to_json(t) AS record FROM historico_macroactivos t
+    SELECT 'historico_macroactivos' AS table_name, to_json(t) AS record
+    FROM historico_macroactivos t
     UNION ALL SELECT 'historico_internacional', to_json(t) FROM historico_internacional t
     UNION ALL SELECT 'cat_perfil_riesgo', to_json(t) FROM cat_perfil_riesgo t
     UNION ALL SELECT 'catalogo_activos', to_json(t) FROM catalogo_activos t

@@ -1,7 +1,8 @@
 -- The measures of each client and date of the positions in "selected".
 WITH voted AS (
     SELECT *,
-        count(perfil_riesgo) OVER (PARTITION BY id_sistema_cliente, fecha, perfil_riesgo) AS profiles,
+        count(perfil_riesgo) OVER (PARTITION BY id_sistema_cliente, fecha, perfil_riesgo)
+            AS profiles,
         count(banca) OVER (PARTITION BY id_sistema_cliente, fecha, banca) AS banks
     FROM selected
 )

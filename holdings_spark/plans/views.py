@@ -8,10 +8,52 @@ from pyspark.sql import functions as F
 
 from holdings_spark.functions.money import total
 from holdings_spark.operators import metrics
-from holdings_spark.operators.portfolio import LOCAL_COLUMNS, SHARED_COLUMNS
+from holdings_spark.operators.portfolio import LOCAL_COLUMNS, PESO_ONLY_COLUMNS, SHARED_COLUMNS
 from holdings_spark.plans.workspace import Inputs
 from holdings_spark.relational.joins import union_all
-from holdings_spark.schemas import CLIENT
+from holdings_spark.schemas import (
+    ASSETS,
+    BANKS,
+    CLIENT,
+    DOLLARS,
+    INTERNATIONAL,
+    LOCAL,
+    PESOS,
+    PROFILES,
+)
+
+LOCAL_VIEW = "vw_portafolio_local"
+INTERNATIONAL_VIEW = "vw_portafolio_internacional"
+TOTAL_VIEW = "vw_portafolio_total"
+CURRENT_VIEW = "vw_portafolio_actual"
+SUMMARY_VIEW = "vw_resumen_cliente"
+COMPOSITION_VIEW = "vw_composicion_activos"
+PERCENT_VIEW = "vw_composicion_pct"
+METRICS_VIEW = "vw_metricas_cliente"
+
+# Every view, and its column of money.
+VIEWS = {
+    LOCAL_VIEW: "valor",
+    INTERNATIONAL_VIEW: "valor",
+    TOTAL_VIEW: "valor",
+    CURRENT_VIEW: "valor",
+    SUMMARY_VIEW: "total_portafolio",
+    COMPOSITION_VIEW: "valor",
+    PERCENT_VIEW: "valor",
+    METRICS_VIEW: "aum_total",
+}
+
+# An adviser's question: where do sizeable clients keep most of a currency in a single asset?
+CONCENTRATION_SQL = """
+    SELECT client.banca, client.perfil_riesgo, holding.moneda,
+           count(DISTINCT id_sistema_cliente) AS n_clients,
+           sum(holding.valor) AS valor
+    FROM vw_composicion_pct AS holding
+    JOIN vw_metricas_cliente AS client USING (id_sistema_cliente)
+    WHERE holding.pct_portafolio >= :min_share AND client.aum_total >= :min_aum
+    GROUP BY ALL
+"""
+CONCENTRATION_PARAMETERS = {"min_share": 60, "min_aum": 100_000}
 
 
 def portfolio_local(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,35 +100,56 @@ def client_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.client_metrics(inputs.labelled(inputs.current_positions()))
 
 
-# Each view's name in SQL, its query and its column of money.
-VIEWS = {
-    "vw_portafolio_local": (portfolio_local, "valor"),
-    "vw_portafolio_internacional": (portfolio_international, "valor"),
-    "vw_portafolio_total": (portfolio_total, "valor"),
-    "vw_portafolio_actual": (portfolio_current, "valor"),
-    "vw_resumen_cliente": (client_summary, "total_portafolio"),
-    "vw_composicion_activos": (asset_composition, "valor"),
-    "vw_composicion_pct": (composition_pct, "valor"),
-    "vw_metricas_cliente": (client_metrics, "aum_total"),
-}
-
-# An adviser's question: where do sizeable clients keep most of a currency in a single asset?
-CONCENTRATION_SQL = """
-    SELECT client.banca, client.perfil_riesgo, holding.moneda,
-           count(DISTINCT id_sistema_cliente) AS n_clients,
-           sum(holding.valor) AS valor
-    FROM vw_composicion_pct AS holding
-    JOIN vw_metricas_cliente AS client USING (id_sistema_cliente)
-    WHERE holding.pct_portafolio >= :min_share AND client.aum_total >= :min_aum
-    GROUP BY ALL
-"""
-CONCENTRATION_PARAMETERS = {"min_share": 60, "min_aum": 100_000}
+def summary_views(current: DataFrame) -> dict[str, DataFrame]:
+    """The four views that summarize the current positions, by name."""
+    composition = metrics.asset_composition(current)
+    return {
+        SUMMARY_VIEW: metrics.client_summary(current),
+        COMPOSITION_VIEW: composition,
+        PERCENT_VIEW: metrics.composition_pct(composition),
+        METRICS_VIEW: metrics.client_metrics(current),
+    }
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> None:
-    """Register the views in the session, in place of any earlier ones."""
-    for name, (query, _) in VIEWS.items():
-        query(spark, data_dir).createOrReplaceTempView(name)
+    """Register the views in the session, in place of any earlier ones. Nothing is computed."""
+    current = portfolio_current(spark, data_dir)
+    views = {
+        LOCAL_VIEW: portfolio_local(spark, data_dir),
+        INTERNATIONAL_VIEW: portfolio_international(spark, data_dir),
+        TOTAL_VIEW: portfolio_total(spark, data_dir),
+        CURRENT_VIEW: current,
+        **summary_views(current),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+
+
+def define_history_views(spark: SparkSession, tables: str, views: str) -> None:
+    """Define the three views of all dates in database ``views``, over database ``tables``.
+
+    Other sessions can see only what is defined in SQL, and these are too large to store a copy of.
+    """
+    shared = ", ".join(SHARED_COLUMNS)
+    definitions = {
+        LOCAL_VIEW: f"""
+            FROM `{tables}`.{LOCAL}
+            |> JOIN `{tables}`.{ASSETS} USING (cod_activo)
+            |> LEFT JOIN `{tables}`.{PROFILES} ON cod_perfil = cod_perfil_riesgo
+            |> LEFT JOIN `{tables}`.{BANKS} USING (cod_banca)
+            |> EXTEND activo AS nombre_activo, aba AS valor, '{PESOS}' AS moneda
+            |> SELECT {", ".join(LOCAL_COLUMNS)}""",
+        INTERNATIONAL_VIEW: f"""
+            FROM `{tables}`.{INTERNATIONAL}
+            |> EXTEND simbol AS cod_activo, valor_mercado AS valor, '{DOLLARS}' AS moneda
+            |> EXTEND {", ".join(f"string(NULL) AS {column}" for column in PESO_ONLY_COLUMNS)}
+            |> SELECT {shared}""",
+        TOTAL_VIEW: f"""
+            SELECT {shared} FROM `{views}`.{LOCAL_VIEW}
+            UNION ALL TABLE `{views}`.{INTERNATIONAL_VIEW}""",
+    }
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{views}`.{name} AS {definition}")
 
 
 def publish_portfolio_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +157,7 @@ def publish_portfolio_views(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_views(spark, data_dir)
     rows = union_all(
         spark.table(name).selectExpr(f"'{name}' AS view_name", CLIENT, f"{money} AS amount")
-        for name, (_, money) in VIEWS.items()
+        for name, money in VIEWS.items()
     )
     # A placeholder without a client keeps an empty view in the result.
     placeholders = spark.range(1).select(F.explode(F.lit(list(VIEWS))).alias("view_name"))

@@ -37,7 +37,7 @@ class Inputs:
         return portfolio.all_positions(*self.tables(LOCAL, INTERNATIONAL, ASSETS).values())
 
     def current_positions(self) -> DataFrame:
-        return portfolio.on_latest_date(self.positions())
+        return portfolio.current_positions(self.positions())
 
     def current_measures(self) -> DataFrame:
         return metrics.measures(self.current_positions(), [CLIENT])

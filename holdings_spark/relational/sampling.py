@@ -34,12 +34,12 @@ def random_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     loads = hashed.groupBy("_bucket").agg(F.count("*").alias("_load"))
 
     # By this time 2n + 100 rows are expected; the chance of fewer than n is below 1e-30.
-    expected, rows = 2 * n + 100, F.sum("_load")
+    expected, rows = 2 * n + 100, F.count("*")
     horizon = F.when(rows > expected, -F.log1p(-expected / rows)).otherwise(math.inf)
     earliest = _wait(F.lit(1)) / F.col("_load")
     contenders = (
         hashed.join(F.broadcast(loads), "_bucket")
-        .where(earliest < loads.select(horizon).scalar())
+        .where(earliest < df.select(horizon).scalar())
         .groupBy(*df.columns, "_hash")
         .agg(F.count("*").alias("_copies"))
     )

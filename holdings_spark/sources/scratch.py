@@ -32,7 +32,8 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 def stage(df: DataFrame) -> DataFrame:
     """Compute a result once, as a Parquet table that lasts until the application ends.
 
-    Later steps read only the columns they need, and the optimizer knows the table's true size.
+    Best for a lookup, or a table read often: the optimizer knows its true size, and later steps
+    read only the columns they need.
     """
     spark = df.sparkSession
     path = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
@@ -41,7 +42,7 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a result once and cut its lineage; lighter than ``stage`` for narrow tables."""
+    """Compute a result once and cut its lineage. Quicker than ``stage`` to write and read whole."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

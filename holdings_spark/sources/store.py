@@ -80,16 +80,22 @@ class Commit:
 
     def register(self, database: str) -> None:
         """Point one catalog view per table at this commit's files, creating the database."""
-        sql = self.store.spark.sql
-        sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, self.store.location])
-        for table in self.tables:
-            files = self.path(table).replace("`", "``")
-            sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS SELECT * FROM parquet.`{files}`")
+        spark, location = self.store.spark, self.store.location
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
+
+        def define(table: str) -> None:
+            files = f"parquet.`{self.path(table).replace('`', '``')}`"
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS SELECT * FROM {files}")
+
+        concurrently(spark, define, self.tables)
 
     def _write(self, table: str, df: DataFrame, **entry) -> DataFrame:
         if table in DATED_TABLES:
-            # Rebalancing gives a small date one file and splits a large date over many tasks.
-            df.hint("rebalance", "fecha").write.partitionBy("fecha").parquet(self.path(table))
+            # Rebalancing gives a small date one file and splits a large date over many tasks. It
+            # needs adaptive execution, which a stateful stream turns off.
+            if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                df = df.hint("rebalance", "fecha")
+            df.write.partitionBy("fecha").parquet(self.path(table))
             if not self.dates(table):
                 # A partitioned write of no rows leaves no file from which to learn the schema.
                 df.limit(0).write.mode("append").parquet(self.path(table))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdings_spark.functions.cells import date_literal
 from holdings_spark.functions.money import total
 from holdings_spark.operators import metrics, trends
 from holdings_spark.operators.trends import ACCOUNT
@@ -71,7 +72,7 @@ def current_metrics(positions: DataFrame, output: str, every: str | None = None)
         stored_date = date.fromisoformat(previous.notes["fecha"]) if previous else None
         batch_date = batch.agg(F.max("fecha")).first()[0] or date.min
         commit.notes["fecha"] = max(batch_date, stored_date or date.min).isoformat()
-        parts = metrics.as_parts(batch.where(F.col("fecha") == batch_date), by)
+        parts = metrics.as_parts(batch.where(F.col("fecha") == date_literal(batch_date)), by)
 
         if stored_date is None or batch_date > stored_date:
             holdings = commit.replace(CURRENT_HOLDINGS, metrics.merge_parts(parts, by))

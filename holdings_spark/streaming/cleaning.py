@@ -30,8 +30,13 @@ def clean_international(raw: DataFrame, output: str, every: str | None = None) -
     """Append each distinct raw dollar row to ``posiciones_usd``, typed, or to ``rechazos_usd``."""
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        for table, rows in DOLLAR_FEED.typed_tables(batch).items():
-            commit.append(table, rows)
+        # Cached, so that the second table does not run the batch through the state again.
+        batch.persist()
+        try:
+            for table, rows in DOLLAR_FEED.typed_tables(batch).items():
+                commit.append(table, rows)
+        finally:
+            batch.unpersist()
 
     clean = cleaning.clean_international(raw, first_arrivals)
     return start(clean, output, write, every, large_state=True)
@@ -44,5 +49,5 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     before the shuffle, and a row is new while its first batch is also its latest.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")

@@ -15,6 +15,7 @@ LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,12 +52,8 @@ def start(
         if latest is not None and latest.notes["batch"] >= batch_id:
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            with store.commit(batch=batch_id) as commit:
-                write(batch, commit)
-        finally:
-            batch.unpersist()
+        with store.commit(batch=batch_id) as commit:
+            write(batch, commit)
 
     writer = (
         stream.writeStream.outputMode("update")

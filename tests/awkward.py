@@ -1,5 +1,6 @@
 """Small tables drawn from pools of edge cases. All of it, damage included, is made up for tests."""
 
+import codecs
 import math
 import random
 from datetime import date
@@ -39,6 +40,9 @@ AMOUNTS = [
 ]
 CLASSES = [None, "", "FICs", "FICs", "FICS", "Renta Variable", "Renta Fija", "Sin clasificar", "—"]
 NAMES = [None, "", "Fondo A", "fondo a", "Fondo A ", 'Note "B", 7', "債券", "～", "😀", "x\ny"]
+ASSET_NAMES = {"1001": "Fondo A", "1002": "Fondo A", "1004": "Acción, B ", "1007": "", "NA": "NA"}
+PROFILE_NAMES = {"1466": "Sin", "1467": "Ágil", "1468": "Zeta", "1469": "Zeta", "1470": ""}
+BANK_NAMES = {"PN": "Personas", "PR": "Élite", "XX": ""}
 
 MISSING = [None, "", "NaN", "#N/A N/A", "null", " ", "none"]
 ID_CELLS = [
@@ -99,7 +103,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *date_cells(),
             cell(ID_CELLS),
             cell(["AAA", "Desconocido"]),
-            cell(["C1"], ['"', '""', "a\r\nb", "c\rd", "\\", '\\"', "﻿C1"]),
+            cell(["C1"], ['"', '""', "a\r\nb", "c\rd", "\\", '\\"', "\N{BOM}C1"]),
             cell(["I1"], [" I1 ", ",", "\n"]),
             cell(NAMES),
             cell(["5", "5.0", "0.000000005"], NUMBER_CELLS),
@@ -151,10 +155,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         RAW_INTERNATIONAL: repeated([raw_international() for _ in range(700)] + [(None,) * 12]),
         LOCAL: repeated([local() for _ in range(700)] + [uncatalogued]),
         INTERNATIONAL: repeated([international() for _ in range(400)]),
-        SEGMENTS: [segment(member) for member in [*CLIENTS[12:], 900, 901]] + [(902, 9, *[None] * 4)],
-        ASSETS: [("1001", "Fondo A"), ("1002", "Fondo A"), ("1004", "Acción, B "), ("1007", ""), ("NA", "NA")],
-        PROFILES: [("1466", "Sin"), ("1467", "Ágil"), ("1468", "Zeta"), ("1469", "Zeta"), ("1470", "")],
-        BANKS: [("PN", "Personas"), ("PR", "Élite"), ("XX", "")],
+        SEGMENTS: [*map(segment, [*CLIENTS[12:], 900, 901]), (902, 9, None, None, None, None)],
+        ASSETS: list(ASSET_NAMES.items()),
+        PROFILES: list(PROFILE_NAMES.items()),
+        BANKS: list(BANK_NAMES.items()),
         EXTRACT_LINES: [line for delivery in range(40) for line in _delivery(draw, delivery)],
     }
 
@@ -167,10 +171,11 @@ def _delivery(draw: random.Random, delivery: int) -> list[tuple]:
         if delivery == 0 or draw.random() < 0.15:
             continue
         names = draw.sample(columns_of(table), len(columns_of(table)) - (draw.random() < 0.1))
-        header = ",".join(draw.choice([n, n, n.upper(), f" {n} ", f'"{n}"']) for n in names).encode()
+        spelled = (draw.choice([n, n, n.upper(), f" {n} ", f'"{n}"']) for n in names)
+        header = ",".join(spelled).encode()
         if draw.random() < 0.2:
-            tails = [b",extra", b",", b',"', b"\xff", b"," + names[0].encode()]
-            header = draw.choice([b"", None, *[b"\xef\xbb\xbf" + header] * 4, *(header + t for t in tails)])
+            tail = draw.choice([b",extra", b",", b',"', b"\xff", b"," + names[0].encode()])
+            header = draw.choice([b"", None, *[codecs.BOM_UTF8 + header, header + tail] * 4])
         if header is not None:
             lines.append((delivery, file, 1, header))
         oddness = 0.05 if table in CATALOGS else 0.2

@@ -1,19 +1,25 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdings_spark.plans.sql import statement
+from holdings_spark.equivalent_sql import statement
 from holdings_spark.schemas import SCHEMAS
+from holdings_spark.sources.folders import Folder
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -23,14 +29,17 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given rows; ``schema`` is a table's name or a list of typed columns."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema) or StructType.fromDDL(schema)))
+    columns = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(rows, columns))
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
-    """Write a data folder. The tables that are not given are empty."""
+def write_tables(
+    folder: Path, tables: Mapping[str, Iterable[Sequence]], absent: Iterable[str] = ()
+) -> str:
+    """Write a data folder. The tables that are neither given nor absent are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in SCHEMAS.keys() - absent:
+        pq.write_table(arrow_table(tables.get(name, []), SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -39,6 +48,40 @@ def cells(text: str) -> list[list[str]]:
     return [line.strip().split(",") for line in text.strip().splitlines()]
 
 
+def peso_lot(
+    client: int,
+    day: date,
+    amount: int,
+    asset: str = "1007",
+    asset_class: str = "FICs",
+    profile: str = "1467",
+    bank: str = "PN",
+) -> tuple:
+    """A row of the stored peso history."""
+    cells = (asset_class, asset, Decimal(amount), profile, bank, str(day.year), str(day.month))
+    return (*day.isoformat().split("-"), client, *cells, day)
+
+
+def dollar_lot(client: int, day: date, amount: int, name: str = "Bond X") -> tuple:
+    """A row of the stored dollar history."""
+    cells = ("AAA", "C1", "I1", name, Decimal(1), Decimal(amount), None, Decimal(0))
+    return (*day.isoformat().split("-"), client, *cells, day)
+
+
+@contextmanager
+def stopping_before_commit(folder_name: str = "", skip: int = 0):
+    """Expect the block to fail, by making a commit under such a folder lose its manifest."""
+    publish, seen = Folder.create_text, itertools.count()
+
+    def fail(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(folder_name) and next(seen) == skip:
+            raise OSError("stopped for the test")
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", fail), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -52,7 +95,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]
+) -> None:
     """Compare in any order, counting repeats. Only floats may differ, by rounding error."""
     if isinstance(expected, (DataFrame, pa.Table)):
         wanted = rows_of(expected)
@@ -72,7 +117,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
 
 
 def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return df._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
