@@ -39,7 +39,8 @@ def _assignment(text: str) -> tuple[str, object]:
 
 # How to read each parameter that is not plain text.
 OPTIONS = {
-    **dict.fromkeys(["client", "n", "k", "seed", "starts", "files_per_batch"], {"type": int}),
+    **dict.fromkeys(["client", "n", "k", "seed", "starts"], {"type": int}),
+    **dict.fromkeys(["files_per_batch", "partitions"], {"type": int}),
     **dict.fromkeys(["clients", "ks"], {"type": int, "nargs": "+"}),
     **dict.fromkeys(["start", "end"], {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     **dict.fromkeys(

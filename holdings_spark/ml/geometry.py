@@ -59,19 +59,22 @@ def nearest_center(columns: Sequence[str], centers: Centers) -> Column:
 
     Ties go to the lowest label.
     """
-    if not centers:
-        return F.expr("CAST(NULL AS struct<squared: double, label: int>)")
-    options = ", ".join(
-        f"struct({_squared_distance(columns, center)} AS squared, int({label}) AS label)"
-        for label, center in centers.items()
-    )
-    return F.expr(f"array_min(array({options}))")
+    option = f"struct({_squared_distance(columns, 'c.value')} AS squared, c.key AS label)"
+    return F.expr(f"array_min(transform(map_entries({centers_sql(centers)}), c -> {option}))")
 
 
 def distance_to_own_center(columns: Sequence[str], centers: Centers, label: str) -> Column:
     """The distance of a point to the center that its label column names."""
-    cases = (f"WHEN {own} THEN {_squared_distance(columns, centers[own])}" for own in centers)
-    return F.expr(f"sqrt(CASE {label} {' '.join(cases)} END)" if centers else "double(NULL)")
+    return F.expr(f"sqrt({_squared_distance(columns, f'{centers_sql(centers)}[{label}]')})")
+
+
+def centers_sql(centers: Centers) -> str:
+    """The centers as a constant map from label to coordinates."""
+    entries = (
+        f"{label}, array({', '.join(f'{float(at)!r}D' for at in center)})"
+        for label, center in centers.items()
+    )
+    return f"CAST(map({', '.join(entries)}) AS map<int, array<double>>)"
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -83,6 +86,5 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return squares
 
 
-def _squared_distance(columns: Sequence[str], center: Sequence[float]) -> str:
-    differences = (f"({column} - {float(at)!r}D)" for column, at in zip(columns, center))
-    return " + ".join(f"{difference} * {difference}" for difference in differences)
+def _squared_distance(columns: Sequence[str], center: str) -> str:
+    return " + ".join(f"pow({name} - {center}[{axis}], 2)" for axis, name in enumerate(columns))

@@ -94,7 +94,9 @@ def _search(points: DataFrame, axes: list[str], k: int) -> DataFrame:
 def _cut_into_cells(points: DataFrame, axes: list[str], k: int) -> tuple[Cut | int, int]:
     """The cuts, and about how many cells they make. The sample only balances the work."""
     n_points = points.count()
-    n_cells = min(math.ceil(n_points / CELL_POINTS), MAX_CELLS)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    cell_points = min(max(n_points / cores, BLOCK_POINTS), CELL_POINTS)
+    n_cells = min(math.ceil(n_points / cell_points), MAX_CELLS)
     if n_cells <= 1:
         return 0, 1
     share = min(n_cells * SAMPLE_PER_CELL / n_points, 1.0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdings_spark.functions.money import total
 from holdings_spark.operators import cleaning
-from holdings_spark.operators.repair import repair, repairable_rows
+from holdings_spark.operators.repair import damage_signs, repair, repairable_rows
 from holdings_spark.relational.joins import broadcast_if_small, union_all
 from holdings_spark.schemas import CLIENT, RAW_INTERNATIONAL, RAW_LOCAL
 
@@ -61,6 +61,41 @@ def repair_changes(raw_local: DataFrame) -> DataFrame:
     return counts.select("fecha", F.inline("cells"))
 
 
+def repair_outcomes(raw_local: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per kind of damage, how many rows the repair alone turns into positions; repeats count.
+
+    A row with several kinds counts under the first of ``damage_signs``.
+    """
+    signs = [F.when(sign, kind) for kind, sign in damage_signs().items()]
+    checked = cleaning.type_local(repair(repairable_rows(raw_local))).checked
+    is_typed = F.isnull("failed_column")
+    return (
+        _flag_unknown(checked, "new_cod_activo", assets.select("cod_activo"), "uncatalogued")
+        .groupBy(F.coalesce(*signs, F.lit("none")).alias("damage"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("failed_column").alias("n_rejected"),
+            F.count_if(is_typed & F.col("uncatalogued")).alias("n_uncatalogued"),
+            F.count_if(is_typed & ~F.col("uncatalogued")).alias("n_positions"),
+        )
+    )
+
+
+def uncatalogued_rows(local: DataFrame, assets: DataFrame) -> DataFrame:
+    """The stored peso rows that no view shows, each with the catalog code it probably means.
+
+    A code recovered from the balance column keeps its ``.0``, so ``likely_code`` is the row's code
+    without that and without surrounding spaces, if the catalog has it.
+    """
+    codes = assets.select("cod_activo")
+    lost = local.join(broadcast_if_small(codes), "cod_activo", "left_anti")
+    tidied = lost.withColumn("tidied", F.regexp_replace(F.trim("cod_activo"), r"\.0+\z", ""))
+    likely = "IF(is_unknown, NULL, tidied) AS likely_code"
+    return _flag_unknown(tidied, "tidied", codes, "is_unknown").selectExpr(
+        CLIENT, "fecha", "macroactivo", "cod_activo", "aba", likely
+    )
+
+
 def unmatched_codes(local: DataFrame, known_codes: Mapping[str, DataFrame]) -> DataFrame:
     """The codes that their catalog lacks, with the rows, clients and money that carry them.
 

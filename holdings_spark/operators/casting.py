@@ -62,10 +62,11 @@ def convert(rows: DataFrame, conversions: Sequence[Conversion], once: bool = Fal
         once: checkpoint the outcome, for rows that are too costly to compute for each of its uses.
     """
     names = {step.column: f"_typed_{step.column}" for step in conversions}
-    values = F.struct(*(step.value.alias(names[step.column]) for step in conversions))
-    # From a generator, the values are computed once. From a plain projection they would be copied
-    # into the filters that follow, and every cell would be parsed twice.
-    converted = rows.select("*", F.inline(F.array(values)))
+    converted = rows
+    for step in conversions:
+        # A projected value would be copied into the filters that follow, and parsed again there.
+        # One generator per value also keeps each generated method small enough for the JIT.
+        converted = converted.select("*", F.explode(F.array(step.value)).alias(names[step.column]))
 
     def failure(step: Conversion) -> Column:
         failed = F.isnull(names[step.column])

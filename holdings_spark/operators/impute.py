@@ -1,10 +1,10 @@
 """Settling class, risk profile, bank and asset code by a vote among each client's rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.relational.groups import commonest, tally, winner
-from holdings_spark.relational.joins import join_lookup, join_null_safe
+from holdings_spark.relational.joins import join_lookup
 from holdings_spark.sources.scratch import stage
 
 # The risk profile code of a client who was never profiled.
@@ -13,62 +13,63 @@ DEFAULT_PROFILE = "1466"
 # The text under which a missing asset code votes. It loses a tie against any numeric code.
 MISSING_CODE_BALLOT = "NaN"
 
-_CLIENT = "new_id_sistema"
-_ASSET = "new_cod_activo"
-_CLASS = "new_macroactivo"
-_PROFILE = "new_cod_perfil"
-_BANK = "new_cod_banca"
+_CLIENT = ["new_id_sistema"]
+_HOLDING = [*_CLIENT, "new_cod_activo"]
 
 
 def impute(repaired: DataFrame, overwrite: bool = True) -> DataFrame:
-    """Give repaired rows the values that most of the client's rows have.
+    """Give repaired rows the values that most of the client's rows have, the smallest on a tie.
 
     The class is voted on per client and asset, the rest per client. Null and blank cells do not
     vote, except missing asset codes: a client whose codes are mostly missing keeps the gaps. An
-    asset code is only ever filled, never overwritten.
+    asset code is only ever filled in, never overwritten.
 
     Args:
-        repaired: deduplicated rows, best stored, since they are read twice.
+        repaired: deduplicated rows, best checkpointed, since they are read twice.
         overwrite: also replace a minority class, profile or bank, which erases real changes of
             profile over time. If false, only gaps are filled.
     """
-    elected = stage(_elect(repaired))
-    rows = join_lookup(repaired, elected, [_CLIENT, _ASSET], row_counts="n_rows")
 
-    def settled(column: str) -> str:
-        keep_own = "" if overwrite else f"nullif({column}, ''), "
-        return f"coalesce({keep_own}usual_{column}, {column})"
+    def settled(own: str, usual: str) -> Column:
+        kept = [] if overwrite else [_unless_blank(own)]
+        return F.coalesce(*kept, usual, own)
 
-    return rows.withColumns(
+    voted = join_lookup(repaired, stage(_winners(repaired)), _HOLDING, row_counts="n_rows")
+    usual_code = F.nullif("usual_asset", F.lit(MISSING_CODE_BALLOT))
+    profile = settled("new_cod_perfil", "usual_profile")
+    return voted.withColumns(
         {
-            _CLASS: F.expr(settled(_CLASS)),
-            _PROFILE: F.coalesce(F.expr(settled(_PROFILE)), F.lit(DEFAULT_PROFILE)),
-            _BANK: F.expr(settled(_BANK)),
-            _ASSET: F.coalesce(_ASSET, F.nullif(f"usual_{_ASSET}", F.lit(MISSING_CODE_BALLOT))),
+            "new_macroactivo": settled("new_macroactivo", "usual_class"),
+            "new_cod_perfil": F.coalesce(profile, F.lit(DEFAULT_PROFILE)),
+            "new_cod_banca": settled("new_cod_banca", "usual_bank"),
+            "new_cod_activo": F.coalesce("new_cod_activo", usual_code),
         }
-    ).select(*repaired.columns)
+    ).selectExpr(*repaired.columns)
 
 
-def _elect(repaired: DataFrame) -> DataFrame:
+def _winners(repaired: DataFrame) -> DataFrame:
     """The winning values and the number of rows, per client and asset code.
 
     Equal ballots are counted before the shuffle, which shrinks even a huge client to a few rows.
     """
     ballots = (
-        repaired.selectExpr(
-            _CLIENT,
-            _ASSET,
-            *(f"nullif({column}, '') AS usual_{column}" for column in (_CLASS, _PROFILE, _BANK)),
+        repaired.groupBy(
+            *_HOLDING,
+            _unless_blank("new_macroactivo").alias("usual_class"),
+            _unless_blank("new_cod_perfil").alias("usual_profile"),
+            _unless_blank("new_cod_banca").alias("usual_bank"),
         )
-        .groupBy(_CLIENT, _ASSET, f"usual_{_CLASS}", f"usual_{_PROFILE}", f"usual_{_BANK}")
         .count()
-        .withColumn(f"usual_{_ASSET}", F.coalesce(_ASSET, F.lit(MISSING_CODE_BALLOT)))
+        .withColumn("usual_asset", F.coalesce("new_cod_activo", F.lit(MISSING_CODE_BALLOT)))
     )
-    per_asset = (
-        tally(ballots, [_CLIENT, _ASSET], [f"usual_{_CLASS}"], weight="count")
-        .groupBy(_CLIENT, _ASSET)
-        .agg(winner(f"usual_{_CLASS}"), F.sum("votes").alias("n_rows"))
+    per_holding = (
+        tally(ballots, _HOLDING, ["usual_class"], weight="count")
+        .groupBy(_HOLDING)
+        .agg(winner("usual_class"), F.sum("votes").alias("n_rows"))
     )
-    questions = [f"usual_{column}" for column in (_PROFILE, _BANK, _ASSET)]
-    per_client = commonest(ballots, [_CLIENT], questions, weight="count")
-    return join_null_safe(per_asset, per_client, [_CLIENT], "inner")
+    questions = ["usual_profile", "usual_bank", "usual_asset"]
+    return per_holding.join(commonest(ballots, _CLIENT, questions, weight="count"), _CLIENT)
+
+
+def _unless_blank(column: str) -> Column:
+    return F.nullif(column, F.lit(""))

@@ -66,14 +66,18 @@ def with_bank(positions: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def current_positions(positions: DataFrame) -> DataFrame:
-    """The positions of the latest date: one date for all clients and both currencies.
+    """The positions of the current date, which prunes partitions and row groups at run time."""
+    return positions.where(F.col("fecha") == current_date(positions))
 
-    Spark evaluates the date first and prunes partitions and row groups with it. Every dollar row is
-    a position, so peso rows before the last dollar date need not be checked against the catalog.
+
+def current_date(positions: DataFrame) -> Column:
+    """The latest date of any position: one date for all clients and both currencies.
+
+    Every dollar row is a position, so peso rows before the last dollar date need not be read and
+    checked against the catalog.
     """
     dollars = positions.where(F.col("moneda") == DOLLARS)
-    recent = positions.where(F.col("fecha") >= latest_date(dollars))
-    return positions.where(F.col("fecha") == latest_date(recent))
+    return latest_date(positions.where(F.col("fecha") >= latest_date(dollars)))
 
 
 def latest_date(rows: DataFrame) -> Column:

@@ -71,9 +71,9 @@ def column_profile(tables: Tables) -> DataFrame:
     """
 
     def counts(column: str) -> str:
-        return f"""count({column}) AS non_null,
-            count_if({column} RLIKE r'{INTEGER}') AS n_integers,
-            count_if({column} RLIKE r'{NUMBER}') AS n_numbers"""
+        generality = f"""CASE WHEN {column} RLIKE r'{INTEGER}' THEN 0
+                              WHEN {column} NOT RLIKE r'{NUMBER}' THEN 2 ELSE 1 END"""
+        return f"count({column}) AS non_null, max({generality}) AS generality"
 
     def describe(table: DataFrame) -> DataFrame:
         cells = null_missing(table, table.columns)
@@ -87,10 +87,7 @@ def column_profile(tables: Tables) -> DataFrame:
         "n_columns",
         "non_null",
         "n_rows - non_null AS n_missing",
-        """CASE WHEN n_rows = 0 THEN 'text'
-                WHEN n_integers = n_rows THEN 'integer'
-                WHEN n_numbers = non_null THEN 'float'
-                ELSE 'text' END AS inferred_type""",
+        "CASE generality WHEN 0 THEN 'integer' WHEN 1 THEN 'float' ELSE 'text' END AS inferred_type",
     )
 
 

@@ -29,7 +29,6 @@ RETAIL_BANK_CODE = "PN"
 MAX_CODE_LENGTH = 6
 BANK_CODE_LENGTH = 2
 MAX_DAY_LENGTH = 2
-FALLBACK_DAY = "1"
 
 CLIENT_AND_DATE = ("new_id_sistema", "new_year", "new_month", "new_ingestion_day")
 VALUES = ("new_macroactivo", "new_cod_activo", "new_aba", "new_cod_perfil", "new_cod_banca")
@@ -49,26 +48,40 @@ def repairable_rows(raw: DataFrame) -> DataFrame:
 
 def repair(rows: DataFrame) -> DataFrame:
     """Add all repaired cells and ``fecha`` beside the cells of repairable rows."""
-    return repair_shifted_values(repair_client_and_date(rows))
-
-
-def repair_client_and_date(rows: DataFrame) -> DataFrame:
-    """Put the client id together from its pieces, and restore the snapshot date."""
-    client, day, asset_class = F.col(CLIENT), F.col("ingestion_day"), F.col("macroactivo")
-    is_glued = client.rlike(r"\A[0-9][^A-Za-z]*+[A-Za-z]") & ~client.rlike(r"[Ee]\+")
-    is_day = F.length(day) <= MAX_DAY_LENGTH
-    id_pieces = [
-        F.when(is_glued, F.regexp_extract(client, r"\A[0-9]+", 0)).otherwise(client),
-        F.when(~is_day, day),
-        F.when(asset_class.rlike(r"\A[0-9]{6,}+\z"), asset_class),
+    return repair_shifted_values(repair_date(repair_client(rows)))
+
+
+def repair_client(rows: DataFrame) -> DataFrame:
+    """Put the client id together from its pieces."""
+    signs = damage_signs()
+    head = F.when(signs["glued_id"], F.regexp_extract(CLIENT, r"\A[0-9]+", 0))
+    pieces = [
+        head.otherwise(F.col(CLIENT)),
+        F.when(signs["id_in_day"], F.col("ingestion_day")),
+        F.when(signs["split_id"], F.col("macroactivo")),
     ]
+    return rows.withColumn("new_id_sistema", F.concat_ws("", *pieces))
+
+
+def damage_signs() -> dict[str, Column]:
+    """The condition by which each kind of damage shows in a row."""
+    client = F.col(CLIENT)
+    return {
+        "split_id": F.col("macroactivo").rlike(r"\A[0-9]{6,}+\z"),
+        "glued_id": client.rlike(r"\A[0-9][^A-Za-z]*+[A-Za-z]") & ~client.rlike(r"[Ee]\+"),
+        "id_in_day": F.length("ingestion_day") > MAX_DAY_LENGTH,
+    }
+
+
+def repair_date(rows: DataFrame) -> DataFrame:
+    """Restore the snapshot date. A row whose day is lost moves to the first of its month."""
+    day = F.col("ingestion_day")
     repaired = repair_cells(
         rows,
         {
-            "new_id_sistema": [F.concat_ws("", *id_pieces)],
             "new_year": ["ingestion_year"],
             "new_month": ["ingestion_month", "month"],
-            "new_ingestion_day": [F.when(is_day, day), F.lit(FALLBACK_DAY)],
+            "new_ingestion_day": [F.when(F.length(day) <= MAX_DAY_LENGTH, day), F.lit("1")],
         },
     )
     date = snapshot_date(F.col("new_year"), F.col("new_month"), F.col("new_ingestion_day"))

@@ -8,7 +8,7 @@ on training clients that it has not seen. Test clients influence nothing; they m
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from holdings_spark.operators.portfolio import with_profile
 from holdings_spark.relational.groups import commonest
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.schemas import CLIENT
-from holdings_spark.sources.scratch import stage
+from holdings_spark.sources.scratch import checkpoint, stage
 
 # One in so many labelled clients is a test client, and of the others a validation client.
 TEST_EVERY = 5
@@ -44,7 +44,7 @@ def predict_profiles(local: DataFrame, profiles: DataFrame) -> DataFrame:
 
     rule = commonest(training, ["main_class"], ["label"]).withColumnRenamed("label", "baseline")
     fallback = F.lit(labels[0] if labels else None)
-    ruled = join_lookup(clients, rule, ["main_class"])
+    ruled = join_lookup(clients, stage(rule), ["main_class"])
     ruled = ruled.withColumn("baseline", F.coalesce("baseline", fallback))
 
     predictions = _regress(ruled, labels)
@@ -103,11 +103,9 @@ def _regress(clients: DataFrame, labels: list[str]) -> DataFrame | None:
     is_lesson = F.expr("role = 'train' AND NOT held_back")
     if clients.where(is_lesson).select("label").distinct().count() < 2:
         return None
-    buckets = f"filter(sequence(0, {ASSET_BUCKETS - 1}), bit -> getbit(asset_bits, bit) = 1)"
-    numbers = [column for column in clients.columns if column.startswith("x_")]
-    hasher = HashingTF(inputCol="buckets", outputCol="assets", numFeatures=8 * ASSET_BUCKETS)
-    assembler = VectorAssembler(inputCols=[*numbers, "assets"], outputCol="features")
-    examples = assembler.transform(hasher.transform(clients.withColumn("buckets", F.expr(buckets))))
+    inputs = [column for column in clients.columns if column.startswith("x_")]
+    inputs += [f"getbit(asset_bits, {bucket})" for bucket in range(ASSET_BUCKETS)]
+    examples = clients.withColumn("features", array_to_vector(F.array(*map(F.expr, inputs))))
 
     codes = F.lit(labels)
     target = F.array_position(codes, F.col("label")) - 1
@@ -115,7 +113,9 @@ def _regress(clients: DataFrame, labels: list[str]) -> DataFrame | None:
         labelCol="target", family="multinomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
     )
     model = regression.fit(examples.where(is_lesson).select("features", target.alias("target")))
-    return model.transform(examples).withColumn("predicted", codes[F.col("prediction").cast("int")])
+    predicted = codes[F.col("prediction").cast("int")].alias("predicted")
+    kept = [CLIENT, "role", "label", "baseline", "held_back"]
+    return checkpoint(model.transform(examples).select(*kept, predicted))
 
 
 def _beats_baseline(predictions: DataFrame) -> bool:

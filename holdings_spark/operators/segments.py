@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.functions.money import total_or_zero
@@ -13,6 +13,7 @@ from holdings_spark.ml.geometry import (
     Centers,
     Scaler,
     centers_of,
+    centers_sql,
     distance_to_own_center,
     nearest_center,
 )
@@ -70,7 +71,7 @@ def segment(
     if k:
         best = kmeans.fit(points, AXES, [k], starts, seed)[k]
         # Rounded, so that floating-point error does not decide between equal means.
-        centers = dict(enumerate(best.centers[_ascending(best.means.round(12))]))
+        centers = _numbered(best.centers, by=best.means.round(12))
     labelled = points.withColumn("segmento", nearest_center(AXES, centers)["label"])
     return labelled.select(*columns_of(SEGMENTS))
 
@@ -86,13 +87,16 @@ def sweep(
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _SWEEP_COLUMNS.items())
         return points.limit(0).selectExpr(*nulls)
 
-    centers = {k: fit.centers[_ascending(fit.centers)].tolist() for k, fit in fits.items()}
-    labels = [nearest_center(AXES, dict(enumerate(centers[k])))["label"] for k in fits]
-    labelled = points.select(*AXES, F.posexplode(F.array(*labels)).alias("clustering", "label"))
+    centers = {k: _numbered(fit.centers, by=fit.centers) for k, fit in fits.items()}
+    labels = F.array(*(nearest_center(AXES, centers[k])["label"] for k in fits))
+    labelled = points.select(*AXES, F.posexplode(labels).alias("clustering", "label"))
     scores = silhouettes(labelled, AXES, points.count(), n_labels=max(fits))
 
-    models = F.array(*(_model(centers[k], fit.inertia) for k, fit in fits.items()))
-    return scores.withColumn("model", models[F.col("clustering")]).selectExpr(
+    models = ", ".join(
+        f"struct({centers_sql(centers[k])} AS centers, {fit.inertia!r}D AS inertia)"
+        for k, fit in fits.items()
+    )
+    return scores.withColumn("model", F.expr(f"array({models})[clustering]")).selectExpr(
         "size(model.centers) AS k",
         "label AS segmento",
         "n_points AS n_clients",
@@ -191,11 +195,6 @@ def _distinct_points(points: DataFrame, at_most: int) -> int:
     return points.select(*AXES).distinct().limit(at_most).count()
 
 
-def _ascending(rows: np.ndarray) -> np.ndarray:
-    """The order that sorts rows by their first column, then by the later ones."""
-    return np.lexsort(rows.T[::-1])
-
-
-def _model(centers: list[list[float]], inertia: float) -> Column:
-    rows = (f"array({', '.join(f'{value!r}D' for value in center)})" for center in centers)
-    return F.expr(f"struct(array({', '.join(rows)}) AS centers, {inertia!r}D AS inertia)")
+def _numbered(centers: np.ndarray, by: np.ndarray) -> Centers:
+    """Number centers from 0, ascending by the first column of ``by`` and then the later ones."""
+    return dict(enumerate(centers[np.lexsort(by.T[::-1])]))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from holdings_spark.functions.cells import date_literal
 from holdings_spark.functions.money import or_zero, percent, total, total_or_zero
 from holdings_spark.operators.metrics import measures
-from holdings_spark.operators.portfolio import latest_date, with_profile
+from holdings_spark.operators.portfolio import current_date, with_profile
 from holdings_spark.operators.report import UNCLASSIFIED
 from holdings_spark.relational.groups import commonest, top_per_group, with_group_total
-from holdings_spark.schemas import CLIENT
+from holdings_spark.schemas import CLIENT, DOLLARS
 
 ACCOUNT = (CLIENT, "moneda")
 
@@ -73,17 +73,9 @@ def latest_balances(positions: DataFrame) -> DataFrame:
 
 def position_changes(positions: DataFrame) -> DataFrame:
     """Each holding's value on its currency's last two dates, and what happened in between."""
-    dates = positions.select("moneda", "fecha").distinct()
-    # Two dates for each of two currencies. As constants they prune the scan to those dates.
-    last_two = top_per_group(dates, ["moneda"], [F.desc("fecha")], 2).collect()
-    is_after = F.lit(None).cast("boolean")
-    for currency, day, place in last_two:
-        on_day = (F.col("moneda") == currency) & (F.col("fecha") == date_literal(day))
-        is_after = F.when(on_day, place == 1).otherwise(is_after)
-
+    is_after = F.col("is_after")
     holdings = (
-        positions.where(F.col("fecha").isin([date_literal(row.fecha) for row in last_two]))
-        .where(is_after.isNotNull())
+        _on_last_two_dates(positions)
         .groupBy(*ACCOUNT, "nombre_activo")
         .agg(
             total_or_zero(F.when(~is_after, F.col("valor"))).alias("valor_before"),
@@ -104,6 +96,35 @@ def position_changes(positions: DataFrame) -> DataFrame:
     return judged.drop("held_before", "held_after")
 
 
+def price_and_flow(international: DataFrame) -> DataFrame:
+    """Split each client's change in dollar value between the last two dates by its cause.
+
+    ``price_effect`` is what the earlier quantities gained or lost at the later prices. The rest is
+    ``net_flow``: purchases less sales, which includes any holding without a price on both dates.
+    """
+    sums = [
+        F.expr(f"sum(IF({on_date} AND valor_mercado IS NOT NULL, {column}, 0))").alias(name)
+        for name, column, on_date in [
+            ("valor_before", "valor_mercado", "NOT is_after"),
+            ("valor_after", "valor_mercado", "is_after"),
+            ("units_before", "cantidad", "NOT is_after"),
+            ("units_after", "cantidad", "is_after"),
+        ]
+    ]
+    is_counted = F.expr("bool_and(cantidad IS NOT NULL OR valor_mercado IS NULL) AS is_counted")
+    lots = _on_last_two_dates(international.withColumn("moneda", F.lit(DOLLARS)))
+    holdings = lots.groupBy(CLIENT, "nombre_activo").agg(*sums, is_counted)
+
+    gain = """IF(is_counted AND units_before > 0 AND units_after > 0,
+                 double(units_before) / units_after * valor_after - valor_before, 0)"""
+    clients = holdings.groupBy(CLIENT).agg(
+        total("valor_before").alias("valor_before"),
+        total("valor_after").alias("valor_after"),
+        F.expr(f"sum({gain})").alias("price_effect"),
+    )
+    return clients.withColumn("net_flow", F.expr("valor_after - valor_before - price_effect"))
+
+
 def lapsed_clients(positions: DataFrame) -> DataFrame:
     """Clients with no position in a currency on the current date, and their last known balance."""
     last_seen = (
@@ -111,7 +132,7 @@ def lapsed_clients(positions: DataFrame) -> DataFrame:
         .repartition(CLIENT)
         .groupBy(*ACCOUNT)
         .agg(F.max("fecha").alias("last_fecha"), F.max_by("valor", "fecha").alias("last_valor"))
-        .withColumn("days_absent", F.datediff(latest_date(positions), "last_fecha"))
+        .withColumn("days_absent", F.datediff(current_date(positions), "last_fecha"))
     )
     still_client = F.min("days_absent").over(Window.partitionBy(CLIENT)) == 0
     return last_seen.select(
@@ -151,8 +172,23 @@ def class_mix_by_profile(local_positions: DataFrame, profiles: DataFrame) -> Dat
     classes = (
         with_profile(local_positions, profiles)
         .fillna({"macroactivo": UNCLASSIFIED})
+        .groupBy("fecha", "perfil_riesgo", "macroactivo", CLIENT)
+        .agg(total("valor").alias("valor"))
         .groupBy("fecha", "perfil_riesgo", "macroactivo")
-        .agg(F.count_distinct(CLIENT).alias("n_clients"), total_or_zero("valor").alias("valor"))
+        .agg(F.count("*").alias("n_clients"), total_or_zero("valor").alias("valor"))
     )
     totalled = with_group_total(classes, ["fecha", "perfil_riesgo"], "valor", "whole")
     return totalled.withColumn("pct", percent("valor", "whole")).drop("whole")
+
+
+def _on_last_two_dates(rows: DataFrame) -> DataFrame:
+    """The rows of each currency's last two dates, with ``is_after`` true on the later one."""
+    dates = rows.select("moneda", "fecha").distinct()
+    # Two dates for each of two currencies. As constants they prune the scan to those dates.
+    last_two = top_per_group(dates, ["moneda"], [F.desc("fecha")], 2).collect()
+    is_after = F.lit(None).cast("boolean")
+    for currency, day, place in last_two:
+        on_day = (F.col("moneda") == currency) & (F.col("fecha") == date_literal(day))
+        is_after = F.when(on_day, place == 1).otherwise(is_after)
+    recent = rows.where(F.col("fecha").isin([date_literal(row.fecha) for row in last_two]))
+    return recent.withColumn("is_after", is_after).where("is_after IS NOT NULL")

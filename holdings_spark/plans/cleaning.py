@@ -31,7 +31,8 @@ def repair_client_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peso row's rejoined client id and restored date, beside the cells they come from."""
     rows = repair.repairable_rows(Inputs(spark, data_dir).table(RAW_LOCAL))
     cells = [CLIENT, "ingestion_day", "macroactivo"]
-    return repair.repair_client_and_date(rows).selectExpr(*cells, *repair.CLIENT_AND_DATE, "fecha")
+    repaired = repair.repair_date(repair.repair_client(rows))
+    return repaired.selectExpr(*cells, *repair.CLIENT_AND_DATE, "fecha")
 
 
 def repair_shifted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,18 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.repair_changes(Inputs(spark, data_dir).table(RAW_LOCAL))
 
 
+def repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of shifted row, how many the repair saves and how many are still lost."""
+    inputs = Inputs(spark, data_dir)
+    return audit.repair_outcomes(inputs.table(RAW_LOCAL), inputs.table(ASSETS))
+
+
+def uncatalogued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored peso rows that vanish from the portfolio, with the asset they probably hold."""
+    inputs = Inputs(spark, data_dir)
+    return audit.uncatalogued_rows(inputs.table(LOCAL), inputs.table(ASSETS))
+
+
 def unmatched_catalog_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that no catalog knows, with the rows and money that vanish or lose their label."""
     inputs = Inputs(spark, data_dir)

@@ -15,11 +15,12 @@ from holdings_spark.schemas import (
     RAW_INTERNATIONAL,
     RAW_LOCAL,
 )
-from holdings_spark.session import concurrently
 from holdings_spark.sources.deliveries import Deliveries, read_delivery_folders
 from holdings_spark.sources.scratch import stage
 from holdings_spark.sources.store import Store
 
+DELIVERY = ["id_entrega"]
+
 REPORT = "load_report"
 QUARANTINE = "quarantine"
 PENDING_QUARANTINE = "pending_quarantine"
@@ -90,8 +91,8 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     if store.has(REPORT):
         earlier = store.read(REPORT)
         done = _loaded_deliveries(earlier)
-        settled = earlier.join(done, "id_entrega", "left_semi")
-        lines = join_lookup(lines, done, ["id_entrega"], "left_anti")
+        settled = earlier.join(done, DELIVERY, "left_semi")
+        lines = join_lookup(lines, done, DELIVERY, "left_anti")
 
     deliveries = Deliveries.read(lines, EXTRACT_FILES.values())
     bad_lines = stage(deliveries.bad_lines())
@@ -100,16 +101,10 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
         report = commit.replace(REPORT, report if settled is None else report.unionByName(settled))
         loaded = _loaded_deliveries(report)
         accepted = deliveries.only(loaded)
-
-        def write(table: str) -> None:
-            if table == QUARANTINE:
-                commit.append(table, join_lookup(bad_lines, loaded, ["id_entrega"], "left_semi"))
-            elif table == PENDING_QUARANTINE:
-                commit.replace(table, join_lookup(bad_lines, loaded, ["id_entrega"], "left_anti"))
-            else:
-                commit.append(table, accepted.rows(table).drop("num_linea"))
-
-        concurrently(store.spark, write, [*EXTRACT_FILES.values(), QUARANTINE, PENDING_QUARANTINE])
+        tables = {table: accepted.rows(table).drop("num_linea") for table in EXTRACT_FILES.values()}
+        tables[QUARANTINE] = join_lookup(bad_lines, loaded, DELIVERY, "left_semi")
+        commit.append_all(tables)
+        commit.replace(PENDING_QUARANTINE, join_lookup(bad_lines, loaded, DELIVERY, "left_anti"))
 
     problems = report.where("status IN ('absent', 'refused')").groupBy("archivo", "status").count()
     for file, status, n_deliveries in sorted(problems.collect()):
@@ -122,4 +117,4 @@ def _deliveries(spark: SparkSession, data_dir: str, *tables: str) -> Deliveries:
 
 
 def _loaded_deliveries(report: DataFrame) -> DataFrame:
-    return report.where("status = 'loaded'").select("id_entrega").distinct()
+    return report.where("status = 'loaded'").select(DELIVERY).distinct()

@@ -39,13 +39,14 @@ def _merge(inputs: Inputs, commit: Commit, feed: Feed) -> tuple[DataFrame, DataF
     commit.replace(feed.rejects_table, typed.rejects)
     new = typed.accepted
 
-    if commit.store.has(feed.table):
-        stored = commit.store.read(feed.table)
-        # At most one row per calendar day. As constants, the dates prune the stored partitions.
-        dates = [date_literal(row.fecha) for row in new.select("fecha").distinct().collect()]
-        touched = stored.where(F.col("fecha").isin(dates))
-        commit.replace_dates(feed.table, merging.replace_snapshots(touched, new))
+    is_first_run = not commit.store.has(feed.table)
+    stored = inputs.table(feed.table) if is_first_run else commit.store.read(feed.table)
+    # At most one row per calendar day. As constants, the dates prune the stored partitions.
+    dates = [date_literal(row.fecha) for row in new.select("fecha").distinct().collect()]
+    is_touched = F.col("fecha").isin(dates)
+    merged = merging.replace_snapshots(stored.where(is_touched), new)
+    if is_first_run:
+        commit.replace(feed.table, merged.unionByName(stored.where(~is_touched)))
     else:
-        stored = inputs.table(feed.table)
-        commit.replace(feed.table, merging.replace_snapshots(stored, new))
+        commit.replace_dates(feed.table, merged)
     return stored, new

@@ -56,8 +56,8 @@ def refresh(
 
     def layer(name: str, build: Callable[..., None], *inputs) -> Commit:
         store = Store(spark, f"{output.rstrip('/')}/{name}")
-        commit = store.latest()
-        if commit is None or commit.notes.get("source") != source:
+        commit = store.latest("source")
+        if commit is None or commit.notes["source"] != source:
             with store.commit(source=source) as commit:
                 build(commit, *inputs)
         commit.register(database_prefix + name)

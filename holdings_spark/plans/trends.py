@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.operators import sketches, trends
 from holdings_spark.plans.workspace import Inputs
-from holdings_spark.schemas import LOCAL, PROFILES
+from holdings_spark.schemas import INTERNATIONAL, LOCAL, PROFILES
 
 
 def client_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,11 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.position_changes(Inputs(spark, data_dir).positions())
 
 
+def usd_price_and_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's latest change in dollar value, split into price moves and trading."""
+    return trends.price_and_flow(Inputs(spark, data_dir).table(INTERNATIONAL))
+
+
 def lapsed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients missing from the current portfolio in a currency, with their last known balance."""
     return trends.lapsed_clients(Inputs(spark, data_dir).positions())

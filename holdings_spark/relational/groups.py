@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdings_spark.relational import joins
+from holdings_spark.relational.joins import join_null_safe
+from holdings_spark.relational.skew import hottest
 from holdings_spark.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -42,7 +43,7 @@ def numbered(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     within_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order))
     ranked = sliced.withColumn("place", within_slice)
     return (
-        joins.join_null_safe(ranked, F.broadcast(offsets), [*by, "_slice"], "left")
+        join_null_safe(ranked, F.broadcast(offsets), [*by, "_slice"], "left")
         .withColumn("place", F.col("place") + F.coalesce("_offset", F.lit(0)))
         .drop("_whole", "_slice", "_offset")
     )
@@ -54,17 +55,11 @@ def with_group_total(df: DataFrame, by: Sequence[str], value: str, name: str) ->
     Ordinary groups use a window. The totals of the hot groups, of which there is a fixed maximum,
     are aggregated and broadcast instead, and their rows are scattered over the window's tasks.
     """
-    hot = (
-        df.groupBy(*by)
-        .agg(F.sum(value).alias("_hot_total"), F.count("*").alias("_hot_rows"))
-        .where(F.col("_hot_rows") > joins.HOT_KEY_ROWS)
-        .orderBy(F.desc("_hot_rows"))
-        .limit(joins.MAX_HOT_KEYS)
-    )
+    totals = df.groupBy(*by).agg(F.sum(value).alias("_hot_total"), F.count("*").alias("_hot_rows"))
     is_hot = F.col("_hot_rows").isNotNull()
     window = Window.partitionBy(*by, F.when(is_hot, F.hash(*df.columns)))
     group_total = F.when(is_hot, F.col("_hot_total")).otherwise(F.sum(value).over(window))
-    marked = joins.join_null_safe(df, F.broadcast(hot), by, "left")
+    marked = join_null_safe(df, F.broadcast(hottest(totals, "_hot_rows")), by, "left")
     return marked.select(*df.columns, group_total.alias(name))
 
 

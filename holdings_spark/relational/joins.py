@@ -1,6 +1,5 @@
 """Joins of a large table to a lookup, and unions."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -8,11 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot above this many rows. Only the largest keys are treated as such: each of the others
-# then holds less than one part in MAX_HOT_KEYS of the table.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1000
-MAX_SLICES = 32_768
+from holdings_spark.relational.skew import find_hot_keys
 
 MAX_CATALOG_BYTES = 16 * 1024 * 1024
 
@@ -45,17 +40,17 @@ def join_lookup(
         row_counts: a column of the lookup that tells how many rows carry each key. It saves a pass
             over ``rows`` and is left out of the result.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = {}
-    if _size_in_bytes(lookup) > threshold:
-        hot = _hot_keys(rows, lookup, keys, row_counts)
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    hot = None
+    if _size_in_bytes(lookup) > conf.autoBroadcastJoinThreshold():
+        hot = find_hot_keys(lookup if row_counts else rows, keys, row_counts)
     if row_counts:
         lookup = lookup.drop(row_counts)
-    if not hot:
+    if hot is None:
         return join_null_safe(rows, lookup, keys, how)
 
-    slices = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SLICES)
-    n_slices = F.when(F.xxhash64(*keys).isin(*hot), slices).otherwise(1)
+    # Beyond a few slices per task, more copies would not balance the tasks any better.
+    n_slices = F.when(hot.matches, min(hot.slices, 4 * conf.numShufflePartitions())).otherwise(1)
     # The input partition separates identical rows too, and is the same when a task is retried.
     dealt = rows.withColumn("_slice", F.spark_partition_id() % n_slices)
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
@@ -70,19 +65,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def _hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_counts: str | None
-) -> dict[int, int]:
-    """The number of rows of each hot key, by the key's hash."""
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    if row_counts:
-        sizes = lookup.select(key_hash, F.col(row_counts).alias("count"))
-    else:
-        sizes = rows.groupBy(key_hash).count()
-    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return dict(largest.take(MAX_HOT_KEYS))
-
-
 def _size_in_bytes(df: DataFrame) -> int:
     """The optimizer's size of a frame: for a stored table, the size of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,10 +7,10 @@ class Folder:
     """A folder on any file system that the session can reach: HDFS, an object store or a disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
+        self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(self._root).toString()
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""

@@ -61,6 +61,10 @@ class Commit:
         """Add ``df`` to the table."""
         return self._write(table, df, mode="append")
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add to several independent tables at once."""
+        concurrently(self.store.spark, lambda item: self.append(*item), tables.items())
+
     def replace_dates(self, table: str, df: DataFrame) -> DataFrame:
         """Replace the dates that occur in ``df``. The files of other dates are not touched."""
         return self._write(table, df, mode="replace_dates")
@@ -129,8 +133,9 @@ class Store:
             if self._folder.contains(f"{name}/{MANIFEST}"):
                 yield Commit(self, name, **json.loads(self._folder.read_text(f"{name}/{MANIFEST}")))
 
-    def latest(self) -> Commit | None:
-        return next(self.commits(), None)
+    def latest(self, note: str | None = None) -> Commit | None:
+        """The newest commit, or the newest that carries the given note."""
+        return next((c for c in self.commits() if note is None or note in c.notes), None)
 
     def commits_of(self, table: str) -> list[Commit]:
         """The commits that make up a table, newest first; none if it was never written."""
@@ -161,6 +166,14 @@ class Store:
                 parts[older] = parts[older].where(~F.col("fecha").cast("string").isin(*replaced))
         return reduce(DataFrame.unionByName, parts)
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more, including those of jobs that stopped."""
+        tables = {table for commit in self.commits() for table in commit.tables}
+        needed = {commit.name for table in tables for commit in self.commits_of(table)}
+        latest = self.latest()
+        earlier = [name for name in self._commit_names() if latest and name < latest.name]
+        return [f"{self.location}/{name}" for name in earlier if name not in needed]
+
     def _commit_names(self) -> list[str]:
         return [name for name in self._folder.names() if _COMMIT_NAME.fullmatch(name)]
 

@@ -68,7 +68,7 @@ def current_metrics(positions: DataFrame, output: str, every: str | None = None)
         )
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        previous = commit.store.latest()
+        previous = commit.store.latest("fecha")
         stored_date = date.fromisoformat(previous.notes["fecha"]) if previous else None
         batch_date = batch.agg(F.max("fecha")).first()[0] or date.min
         commit.notes["fecha"] = max(batch_date, stored_date or date.min).isoformat()

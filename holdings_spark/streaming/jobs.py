@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdings_spark.operators.portfolio import all_positions
 from holdings_spark.schemas import ASSETS, INTERNATIONAL, LOCAL, RAW_INTERNATIONAL, RAW_LOCAL
+from holdings_spark.session import overriding
 from holdings_spark.sources.store import Store
 from holdings_spark.sources.tables import read_table
 from holdings_spark.streaming import balances, cleaning
@@ -43,6 +44,7 @@ def follow(
     catalog_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run a stream over the Parquet files in ``landing_dir/<table>/``, and return its table.
 
@@ -50,6 +52,8 @@ def follow(
         catalog_dir: the data folder with the asset catalog; ``landing_dir`` by default.
         every: keep looking for new files at this interval. By default the stream reads the files
             that have arrived since its last run, and ends.
+        partitions: the stream's shuffle partitions, by default the session's. Its state keeps the
+            number of its first run for good.
     """
     job = STREAMS[stream]
     feeds = [read_feed(spark, f"{landing_dir}/{name}", name, files_per_batch) for name in job.feeds]
@@ -57,5 +61,7 @@ def follow(
         rows = all_positions(*feeds, read_table(spark, catalog_dir or landing_dir, ASSETS))
     else:
         [rows] = feeds
-    job.start(rows, output, every).awaitTermination()
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        query = job.start(rows, output, every)
+    query.awaitTermination()
     return Store(spark, output).read(job.table)

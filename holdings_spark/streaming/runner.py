@@ -1,12 +1,12 @@
 """Reading a landing folder as a stream, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdings_spark.schemas import SCHEMAS
+from holdings_spark.session import overriding
 from holdings_spark.sources.store import Commit, Store
 
 # State that can outgrow the heap belongs in RocksDB. A session's own choices take precedence.
@@ -44,11 +44,12 @@ def start(
     Args:
         every: the interval at which to look for new files, such as ``"1 minute"``. By default the
             stream reads what has arrived and then ends.
+        large_state: whether the stream's state grows with its rows.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        latest = store.latest()
+        latest = store.latest("batch")
         if latest is not None and latest.notes["batch"] >= batch_id:
             batch.write.format("noop").mode("append").save()
             return
@@ -61,18 +62,7 @@ def start(
         .option("checkpointLocation", f"{output.rstrip('/')}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+    spark, defaults = stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}
+    # A stream copies the session's settings as it starts.
+    with overriding(spark, {name: spark.conf.get(name, defaults[name]) for name in defaults}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

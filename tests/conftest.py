@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from holdings_spark.relational import joins
-from holdings_spark.session import build_session
+from holdings_spark.relational import joins, skew
+from holdings_spark.session import build_session, overriding
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Many short queries finish before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -64,12 +63,12 @@ def data_dir(request) -> str:
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Take the paths of a large table: no lookup is broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(joins, "MAX_CATALOG_BYTES", -1)
     unbroadcast = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, unbroadcast):
+    with overriding(spark, unbroadcast):
         yield

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from holdings_spark.equivalent_sql import statement
 from holdings_spark.schemas import SCHEMAS
+from holdings_spark.session import overriding
 from holdings_spark.sources.folders import Folder
 
 
@@ -117,22 +118,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overriding(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _is_close(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, (int, float)):
         both_nan = math.isnan(value) and math.isnan(other)

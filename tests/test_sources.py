@@ -9,12 +9,13 @@ import pytest
 
 from holdings_spark.errors import DataQualityError
 from holdings_spark.schemas import ASSETS, BANKS, CLIENT, LOCAL
+from holdings_spark.session import overriding
 from holdings_spark.sources import scratch, store
 from holdings_spark.sources.csv_files import read_csv, write_csv
 from holdings_spark.sources.deliveries import read_delivery_folders
 from holdings_spark.sources.store import Store
 from holdings_spark.sources.tables import read_table
-from tests.support import assert_same_rows, frame, peso_lot, settings, stopping_before_commit
+from tests.support import assert_same_rows, frame, peso_lot, stopping_before_commit
 
 
 @pytest.fixture
@@ -35,6 +36,7 @@ def test_tables_of_a_commit_appear_together_or_not_at_all(spark, output):
     with output.commit() as commit:
         commit.append("a", spark.range(2))
     assert_same_rows(output.read("a"), [(0,), (0,), (1,)])
+    assert output.superseded() == [f"{output.location}/commit-0000000002"]
 
 
 def test_upserts_keep_the_newest_row_and_are_folded_together(spark, output, monkeypatch):
@@ -112,7 +114,7 @@ def test_delivered_files_become_numbered_lines_even_when_split(spark, tmp_path:
     for folder in ("12", "13", "notes"):
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "a.csv").write_bytes(b"\r\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = read_delivery_folders(spark, str(tmp_path))
     expected = [(n, "a.csv", *line) for n in (12, 13) for line in enumerate(lines, start=1)]
     assert_same_rows(found, expected)
