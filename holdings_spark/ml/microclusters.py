@@ -48,11 +48,13 @@ def summarize(points: DataFrame, columns: Sequence[str], by: Sequence[str], size
             yield from condense(held)
 
     singles = points.selectExpr(*keys, *columns, "1D AS weight", "0D AS spread")
-    summary = singles.mapInPandas(condense_task, singles.schema)
-    if singles.rdd.getNumPartitions() > MERGE_GROUPS:
-        merge_group = F.spark_partition_id() % MERGE_GROUPS
-        summary = summary.repartition(*keys, merge_group).mapInPandas(condense_task, singles.schema)
-    return summary.groupBy(*keys).applyInPandas(condense_group, singles.schema)
+    return (
+        singles.mapInPandas(condense_task, singles.schema)
+        .repartition(*keys, F.spark_partition_id() % MERGE_GROUPS)
+        .mapInPandas(condense_task, singles.schema)
+        .groupBy(*keys)
+        .applyInPandas(condense_group, singles.schema)
+    )
 
 
 def _condense(clusters: np.ndarray, size: int) -> np.ndarray:

@@ -87,7 +87,7 @@ def column_profile(tables: Tables) -> DataFrame:
         "n_columns",
         "non_null",
         "n_rows - non_null AS n_missing",
-        "CASE generality WHEN 0 THEN 'integer' WHEN 1 THEN 'float' ELSE 'text' END AS inferred_type",
+        "decode(generality, 0, 'integer', 1, 'float', 'text') AS inferred_type",
     )
 
 

@@ -35,12 +35,8 @@ REFINE_TOLERANCE = 1e-4
 
 OUTLIERS_PER_SEGMENT = 20
 
-_SWEEP_COLUMNS = {
-    "k": "int",
-    "segmento": "int",
-    "n_clients": "long",
-    **dict.fromkeys([*AXES, "inercia", "silhouette"], "double"),
-}
+_SWEEP_SCHEMA = f"""k int, segmento int, n_clients long, {" double, ".join(AXES)} double,
+    inercia double, silhouette double"""
 
 
 def with_features(clients: DataFrame) -> DataFrame:
@@ -84,8 +80,7 @@ def sweep(
     n_distinct = _distinct_points(points, at_most=max(ks) + 1)
     fits = kmeans.fit(points, AXES, [k for k in ks if k < n_distinct], starts, seed)
     if not fits:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _SWEEP_COLUMNS.items())
-        return points.limit(0).selectExpr(*nulls)
+        return points.sparkSession.createDataFrame([], _SWEEP_SCHEMA)
 
     centers = {k: _numbered(fit.centers, by=fit.centers) for k, fit in fits.items()}
     labels = F.array(*(nearest_center(AXES, centers[k])["label"] for k in fits))

@@ -1,5 +1,7 @@
 """A first look at the input tables, before any cleaning."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.operators import profiling, sketches
@@ -23,6 +25,8 @@ TELLING_COLUMNS = {
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
 
+log = logging.getLogger(__name__)
+
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw history, as a control figure for a load."""
@@ -59,7 +63,8 @@ def sample_rows(
 def profile_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the five input tables and return the size, gaps and apparent type of each column.
 
-    Publishes ``profile``, ``value_counts``, ``catalog_previews`` and ``history_samples``.
+    Publishes ``profile``, ``value_counts``, ``catalog_previews`` and ``history_samples``. The last
+    two hold five rows of each table, and are logged as well.
     """
     inputs = Inputs(spark, data_dir)
 
@@ -73,7 +78,11 @@ def profile_inputs(spark: SparkSession, data_dir: str, output: str | None = None
         "history_samples": sample_rows(spark, data_dir),
     }
     with output_store(spark, output, "profile").commit() as commit:
-        return commit.replace_all(tables)["profile"]
+        written = commit.replace_all(tables)
+    if log.isEnabledFor(logging.INFO):
+        for row in written["catalog_previews"].collect() + written["history_samples"].collect():
+            log.info("%s", {name: cell for name, cell in row.asDict().items() if cell is not None})
+    return written["profile"]
 
 
 def _telling_columns(inputs: Inputs) -> dict[str, DataFrame]:

@@ -140,3 +140,9 @@ SCHEMAS = {
 def columns_of(table: str) -> list[str]:
     """The column names of a table, in order."""
     return SCHEMAS[table].fieldNames()
+
+
+def select_nothing(schema: StructType) -> str:
+    """A query with the given columns and no rows."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return f"SELECT {', '.join(nulls)} WHERE false"

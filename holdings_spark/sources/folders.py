@@ -29,14 +29,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Write a small new file, which appears under its name only when it is complete."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        """Write a small file, which must be new."""
+        stream = self._fs.create(self._entry(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._entry(name)):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small new file that appears under its name only when it is complete."""
+        self.create_text(f"{name}.draft", text)
+        if not self._fs.rename(self._entry(f"{name}.draft"), self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     def create_temporary(self) -> None:

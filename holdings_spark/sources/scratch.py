@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -36,19 +35,13 @@ def stage(df: DataFrame) -> DataFrame:
     read only the columns they need.
     """
     spark = df.sparkSession
-    path = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = Folder(spark, new_location(spark, "staged"))
+    folder.create_temporary()
+    df.write.mode("append").parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage. Quicker than ``stage`` to write and read whole."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-@cache
-def _staging_folder(spark: SparkSession, shared: str) -> str:
-    folder = Folder(spark, f"{shared}/staging-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path

@@ -1,86 +1,85 @@
 """All-or-nothing output on plain Parquet.
 
-A job writes its tables into a new numbered folder and adds a manifest last. Readers ignore a folder
-without a manifest, so the tables appear together or not at all, and a job that stops leaves the
-earlier output whole. Nothing is overwritten or deleted. A location has one writer at a time.
+A job writes each of its tables to a new folder ``<table>/commit=<n>`` and adds the manifest
+``_commits/<n>.json`` last. Readers ignore folders without a manifest, so the tables appear together
+or not at all, and a job that stops leaves the earlier output whole. Nothing is overwritten or
+deleted. A location has one writer at a time.
 """
 
 import json
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdings_spark.schemas import DATED_TABLES
+from holdings_spark.schemas import DATED_TABLES, select_nothing
 from holdings_spark.session import concurrently
 from holdings_spark.sources.folders import Folder
 
-MANIFEST = "_manifest.json"
-
 # After this many upserts a table is written out in full, so that reading it stays cheap.
 MAX_PENDING_UPSERTS = 8
 
-_COMMIT_NAME = re.compile(r"commit-(\d{10})")
-_DATE_FOLDER = "fecha="
-
 
+@dataclass
 class Commit:
     """Tables that become visible together, and a job's own notes about them.
 
-    The methods that write return the given rows as read back from their new files.
+    Where a method that writes returns rows, they are read back from their new files.
     """
 
-    def __init__(self, store: "Store", name: str, notes: dict, tables: dict):
-        self.store = store
-        self.name = name
-        self.notes = notes
-        self.tables = tables
+    store: "Store"
+    number: int
+    notes: dict
+    tables: dict
 
     def path(self, table: str) -> str:
-        return f"{self.store.location}/{self.name}/{table}"
+        return f"{self.store.location}/{table}/commit={self.number}"
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
 
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote."""
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        return self.store.spark.read.schema(schema).parquet(self.path(table))
+        return self.store.spark.read.schema(self.schema(table)).parquet(self.path(table))
+
+    def date_folders(self, table: str) -> list[str]:
+        """The partitions that this commit wrote, such as ``fecha=2024-05-15``."""
+        names = Folder(self.store.spark, self.path(table)).names()
+        return [name for name in names if name.startswith("fecha=")]
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table."""
-        return self._write(table, df, mode="replace")
+        self._write(table, df, mode="replace")
+        return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once."""
         written = concurrently(self.store.spark, lambda item: self.replace(*item), tables.items())
         return dict(zip(tables, written))
 
-    def append(self, table: str, df: DataFrame) -> DataFrame:
+    def append(self, table: str, df: DataFrame) -> None:
         """Add ``df`` to the table."""
-        return self._write(table, df, mode="append")
+        self._write(table, df, mode="append")
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add to several independent tables at once."""
         concurrently(self.store.spark, lambda item: self.append(*item), tables.items())
 
-    def replace_dates(self, table: str, df: DataFrame) -> DataFrame:
+    def replace_dates(self, table: str, df: DataFrame) -> None:
         """Replace the dates that occur in ``df``. The files of other dates are not touched."""
-        return self._write(table, df, mode="replace_dates")
+        self._write(table, df, mode="replace_dates")
 
     def upsert(self, table: str, df: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows of ``df``, whose keys are unique, over any with the same keys."""
-        earlier = self.store.commits_of(table)
-        if len(earlier) <= MAX_PENDING_UPSERTS:
+        if len(self.store.commits_of(table)) <= MAX_PENDING_UPSERTS:
             self._write(table, df, mode="upsert", keys=list(keys))
         else:
-            self.replace(table, _newest([df, *(commit.read(table) for commit in earlier)], keys))
-
-    def dates(self, table: str) -> list[str]:
-        """The dates for which this commit wrote rows of a partitioned table."""
-        names = Folder(self.store.spark, self.path(table)).names()
-        return [name.removeprefix(_DATE_FOLDER) for name in names if name.startswith(_DATE_FOLDER)]
+            stored = self.store.read(table).withColumn("commit", F.lit(0))
+            both = stored.unionByName(df.withColumn("commit", F.lit(self.number)))
+            self._write(table, _newest(both, keys).drop("commit"), mode="replace")
 
     def register(self, database: str) -> None:
         """Point one catalog view per table at this commit's files, creating the database."""
@@ -88,25 +87,24 @@ class Commit:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
 
         def define(table: str) -> None:
-            files = f"parquet.`{self.path(table).replace('`', '``')}`"
-            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS SELECT * FROM {files}")
+            query = f"SELECT * FROM parquet.`{self.path(table).replace('`', '``')}`"
+            if table in DATED_TABLES and not self.date_folders(table):
+                # A partitioned write of no rows leaves no file from which to learn the schema.
+                query = select_nothing(self.schema(table))
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {query}")
 
         concurrently(spark, define, self.tables)
 
-    def _write(self, table: str, df: DataFrame, **entry) -> DataFrame:
+    def _write(self, table: str, df: DataFrame, **entry) -> None:
         if table in DATED_TABLES:
             # Rebalancing gives a small date one file and splits a large date over many tasks. It
             # needs adaptive execution, which a stateful stream turns off.
             if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
                 df = df.hint("rebalance", "fecha")
             df.write.partitionBy("fecha").parquet(self.path(table))
-            if not self.dates(table):
-                # A partitioned write of no rows leaves no file from which to learn the schema.
-                df.limit(0).write.mode("append").parquet(self.path(table))
         else:
             df.write.parquet(self.path(table))
         self.tables[table] = {**entry, "schema": df.schema.jsonValue()}
-        return self.read(table)
 
 
 class Store:
@@ -114,24 +112,23 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = Folder(spark, location)
-        self.location = self._folder.path
+        self._manifests = Folder(spark, f"{location}/_commits")
+        self.location = self._manifests.path.rpartition("/")[0]
 
     @contextmanager
     def commit(self, **notes) -> Iterator[Commit]:
         """Start a commit, which is published if the block ends without an error."""
-        names = self._commit_names()
-        number = int(_COMMIT_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        commit = Commit(self, f"commit-{number:010d}", notes, {})
+        commit = Commit(self, max(self._numbers(".started"), default=0) + 1, notes, {})
+        # This keeps a later run from reusing the number, and with it any half-written folders.
+        self._manifests.create_text(f"{commit.number}.started", "")
         yield commit
         manifest = json.dumps({"notes": commit.notes, "tables": commit.tables})
-        self._folder.create_text(f"{commit.name}/{MANIFEST}", manifest)
+        self._manifests.publish_text(f"{commit.number}.json", manifest)
 
     def commits(self) -> Iterator[Commit]:
         """The published commits, newest first."""
-        for name in reversed(self._commit_names()):
-            if self._folder.contains(f"{name}/{MANIFEST}"):
-                yield Commit(self, name, **json.loads(self._folder.read_text(f"{name}/{MANIFEST}")))
+        for number in sorted(self._numbers(".json"), reverse=True):
+            yield Commit(self, number, **json.loads(self._manifests.read_text(f"{number}.json")))
 
     def latest(self, note: str | None = None) -> Commit | None:
         """The newest commit, or the newest that carries the given note."""
@@ -151,38 +148,36 @@ class Store:
         return any(table in commit.tables for commit in self.commits())
 
     def read(self, table: str) -> DataFrame:
-        """The table as it stands now. Later commits do not change the returned frame."""
+        """The table as it stands now, in one scan. Later commits do not change the result."""
         commits = self.commits_of(table)
         if not commits:
             raise FileNotFoundError(f"no table {table} was published in {self.location}")
-        parts = [commit.read(table) for commit in commits]
-        entry = commits[0].tables[table]
-        if entry["mode"] == "upsert":
-            return _newest(parts, entry["keys"])
+        entry, schema = commits[0].tables[table], commits[0].schema(table)
+        paths = [commit.path(table) for commit in commits]
         if entry["mode"] == "replace_dates":
-            replaced: set[str] = set()
-            for older, newer in enumerate(commits[:-1], start=1):
-                replaced.update(newer.dates(table))
-                parts[older] = parts[older].where(~F.col("fecha").cast("string").isin(*replaced))
-        return reduce(DataFrame.unionByName, parts)
-
-    def superseded(self) -> list[str]:
-        """The folders that no table needs any more, including those of jobs that stopped."""
-        tables = {table for commit in self.commits() for table in commit.tables}
-        needed = {commit.name for table in tables for commit in self.commits_of(table)}
-        latest = self.latest()
-        earlier = [name for name in self._commit_names() if latest and name < latest.name]
-        return [f"{self.location}/{name}" for name in earlier if name not in needed]
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._folder.names() if _COMMIT_NAME.fullmatch(name)]
-
-
-def _newest(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, its row in the first of the parts that has one."""
-    if len(parts) == 1:
-        return parts[0]
-    aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
-    ranked = reduce(DataFrame.unionByName, aged).withColumn("_rank", rank)
-    return ranked.where("_rank = 1").drop("_age", "_rank")
+            holders = {day: c for c in reversed(commits) for day in c.date_folders(table)}
+            paths = [f"{commit.path(table)}/{day}" for day, commit in holders.items()] or paths
+
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
+        rows = reader.parquet(*paths)
+        if entry["mode"] == "upsert" and len(commits) > 1:
+            rows = _newest(rows, entry["keys"])
+        return rows.drop("commit")
+
+    def superseded(self, table: str) -> list[str]:
+        """A table's folders that no reader needs any more, including those of jobs that stopped."""
+        needed = [commit.number for commit in self.commits_of(table)]
+        folder = Folder(self.spark, f"{self.location}/{table}")
+        numbers = [int(name.removeprefix("commit=")) for name in folder.names()]
+        unused = [n for n in sorted(numbers) if n not in needed and n < max(needed, default=0)]
+        return [f"{folder.path}/commit={number}" for number in unused]
+
+    def _numbers(self, suffix: str) -> list[int]:
+        names = self._manifests.names()
+        return [int(name.removesuffix(suffix)) for name in names if name.endswith(suffix)]
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row with the highest ``commit``."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit")))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdings_spark.schemas import SCHEMAS
+from holdings_spark.schemas import SCHEMAS, select_nothing
 from holdings_spark.sources.folders import Folder
 from holdings_spark.sources.store import Store
 
@@ -21,5 +21,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A table's schema without any row."""
-    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in SCHEMAS[table])
-    return spark.range(0).selectExpr(*nulls)
+    return spark.sql(select_nothing(SCHEMAS[table]))

@@ -72,14 +72,14 @@ def dollar_lot(client: int, day: date, amount: int, name: str = "Bond X") -> tup
 @contextmanager
 def stopping_before_commit(folder_name: str = "", skip: int = 0):
     """Expect the block to fail, by making a commit under such a folder lose its manifest."""
-    publish, seen = Folder.create_text, itertools.count()
+    publish, seen = Folder.publish_text, itertools.count()
 
     def fail(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(folder_name) and next(seen) == skip:
+        if folder.path.endswith(f"{folder_name}/_commits") and next(seen) == skip:
             raise OSError("stopped for the test")
         publish(folder, name, text)
 
-    with mock.patch.object(Folder, "create_text", fail), pytest.raises(Exception, match="stopped"):
+    with mock.patch.object(Folder, "publish_text", fail), pytest.raises(Exception, match="stopped"):
         yield
 
 

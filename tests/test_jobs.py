@@ -153,7 +153,7 @@ def test_merging_again_rewrites_only_the_dates_sent_and_changes_nothing(spark, t
             store.read(LOCAL).select(CLIENT, "fecha", "aba"),
             [(1, april, 1), (1, may, 4), (2, may, 3), (2, may, 3), (1, june, 5)],
         )
-    assert store.latest().dates(LOCAL) == ["2024-05-15", "2024-06-15"]
+    assert store.latest().date_folders(LOCAL) == ["fecha=2024-05-15", "fecha=2024-06-15"]
 
 
 def test_command_line_offers_jobs_queries_and_streams():

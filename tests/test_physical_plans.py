@@ -47,9 +47,9 @@ def test_queries_on_one_date_do_not_open_the_files_of_other_dates(spark, tmp_pat
         commit.replace(ASSETS, frame(spark, ASSETS, [("1007", "Fondo A")]))
         for table, lot in ((LOCAL, peso_lot), (INTERNATIONAL, dollar_lot)):
             commit.replace(table, frame(spark, table, [lot(1, APRIL, 1), lot(1, MAY, 2)]))
-    # Corrupted on purpose, so that opening one of them fails the query.
-    for file in tmp_path.glob(f"*/{LOCAL}/fecha={APRIL}/*.parquet"):
-        file.write_bytes(b"x" * file.stat().st_size)
+    # Corrupted on purpose, so that opening it fails the query.
+    [file] = tmp_path.glob(f"{LOCAL}/*/fecha={APRIL}/*.parquet")
+    file.write_bytes(b"x" * file.stat().st_size)
 
     summary = views.client_summary(spark, str(tmp_path))
     assert_same_rows(summary, [(1, "COP", 1, 2), (1, "USD", 1, 2)])

@@ -36,7 +36,7 @@ def test_tables_of_a_commit_appear_together_or_not_at_all(spark, output):
     with output.commit() as commit:
         commit.append("a", spark.range(2))
     assert_same_rows(output.read("a"), [(0,), (0,), (1,)])
-    assert output.superseded() == [f"{output.location}/commit-0000000002"]
+    assert output.superseded("a") == [f"{output.location}/a/commit=2"]
 
 
 def test_upserts_keep_the_newest_row_and_are_folded_together(spark, output, monkeypatch):
