@@ -22,7 +22,7 @@ MAX_ITERATIONS = 300
 # A fit has converged when its centers' squared moves are this part of its inertia per point.
 RELATIVE_TOLERANCE = 1e-5
 
-SUMMARY_SIZE = 1000
+SUMMARY_SIZE = 5000
 SEEDINGS_PER_START = 3
 
 
@@ -90,22 +90,23 @@ def _starting_centers(
         return []
     axes = list(columns)
 
-    def run_start(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
-        k, start = key
+    def run_start(summary: pd.DataFrame) -> pd.DataFrame:
         summary = summary.sort_values(axes)
         centroids, weights = summary[axes].to_numpy(), summary["weight"].to_numpy()
-        random = np.random.default_rng([seed, k, start])
-        seedings = (_seed(centroids, weights, k, random) for _ in range(SEEDINGS_PER_START))
-        settled = (_settle(centroids, weights, centers) for centers in seedings)
-        best = min(settled, key=lambda run: run.inertia)
-        return pd.DataFrame({"centers": [np.ravel(sorted(best.means.tolist()))]})
+        results = []
+        for k in ks:
+            random = np.random.default_rng([seed, k, summary["start"].iloc[0]])
+            seedings = (_seed(centroids, weights, k, random) for _ in range(SEEDINGS_PER_START))
+            settled = (_settle(centroids, weights, centers) for centers in seedings)
+            best = min(settled, key=lambda run: run.inertia)
+            results.append(np.ravel(sorted(best.means.tolist())))
+        return pd.DataFrame({"centers": results})
 
     found = (
         summarize(points, columns, by=[], size=max(SUMMARY_SIZE, 20 * max(ks)))
-        .withColumn("k", F.explode(F.lit(ks)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, "k", "start")
-        .groupBy("k", "start")
+        .repartitionById(starts, "start")
+        .groupBy("start")
         .applyInPandas(run_start, "centers array<double>")
     )
     distinct = sorted({tuple(row.centers) for row in found.collect()})

@@ -84,15 +84,16 @@ def _search(points: DataFrame, axes: list[str], k: int) -> DataFrame:
         pairs = pd.concat(_pairs_in_reach(visitors, residents, axes, k))
         return pairs.sort_values(["distance", "peer_id"]).groupby("point_id").head(k)
 
-    schema = f"point_id long, {' double, '.join(axes)} double, radius double, cell long"
-    housed = stage(points.mapInPandas(locate, schema)).repartition(n_cells, "cell")
-    visits = housed.groupBy("cell").applyInPandas(send_out, schema).repartition(n_cells, "cell")
-    meetings = visits.groupBy("cell").cogroup(housed.groupBy("cell"))
+    schema = f"point_id long, {' double, '.join(axes)} double, radius double, cell int"
+    housed = stage(points.mapInPandas(locate, schema)).repartitionById(n_cells, "cell")
+    by_cell = housed.groupBy("cell")
+    visits = by_cell.applyInPandas(send_out, schema).repartitionById(n_cells, "cell")
+    meetings = visits.groupBy("cell").cogroup(by_cell)
     return meetings.applyInPandas(receive, "point_id long, peer_id long, distance double")
 
 
 def _cut_into_cells(points: DataFrame, axes: list[str], k: int) -> tuple[Cut | int, int]:
-    """The cuts, and about how many cells they make. The sample only balances the work."""
+    """The cuts, and how many cells they make. The sample only balances the work."""
     n_points = points.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
     cell_points = min(max(n_points / cores, BLOCK_POINTS), CELL_POINTS)
@@ -101,7 +102,8 @@ def _cut_into_cells(points: DataFrame, axes: list[str], k: int) -> tuple[Cut | i
         return 0, 1
     share = min(n_cells * SAMPLE_PER_CELL / n_points, 1.0)
     sample = points.select(axes).sample(share, seed=0).toArrow().to_pandas().to_numpy()
-    return _cut(sample, SAMPLE_PER_CELL, min(k + 1, SAMPLE_PER_CELL // 4), count()), n_cells
+    numbers = count()
+    return _cut(sample, SAMPLE_PER_CELL, min(k + 1, SAMPLE_PER_CELL // 4), numbers), next(numbers)
 
 
 def _safe_radii(points: np.ndarray, k: int) -> np.ndarray:

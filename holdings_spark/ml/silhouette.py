@@ -60,7 +60,7 @@ def silhouettes(
     schema = "clustering int, label int, n_points long, silhouette double, silhouette_total double"
     return (
         summarize(points, columns, ["clustering", "label"], size)
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, "clustering")
+        .repartitionById(points.sparkSession.sparkContext.defaultParallelism, "clustering")
         .groupBy("clustering")
         .applyInPandas(score, schema)
     )

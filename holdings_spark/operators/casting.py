@@ -75,11 +75,11 @@ def convert(rows: DataFrame, conversions: Sequence[Conversion], once: bool = Fal
         reason = [F.lit(step.column).alias("failed_column"), step.text.alias("failed_text")]
         return F.when(failed, F.struct(*reason))
 
-    judged = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
+    outcome = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
     if once:
-        judged = checkpoint(judged)
-    accepted = judged.where("_failure IS NULL").drop("_failure", *names)
+        outcome = checkpoint(outcome)
+    accepted = outcome.where("_failure IS NULL").drop("_failure", *names)
     return Typed(
-        checked=judged.selectExpr(*rows.columns, "_failure.*"),
+        checked=outcome.selectExpr(*rows.columns, "_failure.*"),
         accepted=accepted.withColumnsRenamed({typed: column for column, typed in names.items()}),
     )

@@ -2,7 +2,7 @@
 
 A multinomial logistic regression competes with a simple rule: give each client the commonest
 profile among those with the same main asset class. The regression is used only if it clearly wins
-on training clients that it has not seen. Test clients influence nothing; they measure the result.
+on training clients that it has not seen. The labels of test clients only measure the result.
 """
 
 import math

@@ -12,7 +12,7 @@ from holdings_spark.functions.money import or_zero, percent, total, total_or_zer
 from holdings_spark.operators.metrics import measures
 from holdings_spark.operators.portfolio import current_date, with_profile
 from holdings_spark.operators.report import UNCLASSIFIED
-from holdings_spark.relational.groups import commonest, top_per_group, with_group_total
+from holdings_spark.relational.groups import commonest, with_group_total
 from holdings_spark.schemas import CLIENT, DOLLARS
 
 ACCOUNT = (CLIENT, "moneda")
@@ -92,8 +92,8 @@ def position_changes(positions: DataFrame) -> DataFrame:
         .when(change < 0, "down")
         .otherwise("same")
     )
-    judged = holdings.withColumns({"change": change, "status": status})
-    return judged.drop("held_before", "held_after")
+    compared = holdings.withColumns({"change": change, "status": status})
+    return compared.drop("held_before", "held_after")
 
 
 def price_and_flow(international: DataFrame) -> DataFrame:
@@ -183,12 +183,13 @@ def class_mix_by_profile(local_positions: DataFrame, profiles: DataFrame) -> Dat
 
 def _on_last_two_dates(rows: DataFrame) -> DataFrame:
     """The rows of each currency's last two dates, with ``is_after`` true on the later one."""
-    dates = rows.select("moneda", "fecha").distinct()
+    newest_first = F.sort_array(F.collect_set("fecha"), asc=False)
+    per_currency = rows.groupBy("moneda").agg(F.slice(newest_first, 1, 2).alias("days"))
     # Two dates for each of two currencies. As constants they prune the scan to those dates.
-    last_two = top_per_group(dates, ["moneda"], [F.desc("fecha")], 2).collect()
+    last_two = per_currency.select("moneda", F.posexplode("days").alias("age", "day")).collect()
     is_after = F.lit(None).cast("boolean")
-    for currency, day, place in last_two:
+    for currency, age, day in last_two:
         on_day = (F.col("moneda") == currency) & (F.col("fecha") == date_literal(day))
-        is_after = F.when(on_day, place == 1).otherwise(is_after)
-    recent = rows.where(F.col("fecha").isin([date_literal(row.fecha) for row in last_two]))
+        is_after = F.when(on_day, age == 0).otherwise(is_after)
+    recent = rows.where(F.col("fecha").isin([date_literal(row.day) for row in last_two]))
     return recent.withColumn("is_after", is_after).where("is_after IS NOT NULL")

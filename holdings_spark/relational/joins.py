@@ -51,8 +51,9 @@ def join_lookup(
 
     # Beyond a few slices per task, more copies would not balance the tasks any better.
     n_slices = F.when(hot.matches, min(hot.slices, 4 * conf.numShufflePartitions())).otherwise(1)
-    # The input partition separates identical rows too, and is the same when a task is retried.
-    dealt = rows.withColumn("_slice", F.spark_partition_id() % n_slices)
+    # The input partition separates even identical rows. Unlike a random number, it is the same when
+    # a lost task is run again.
+    dealt = rows.withColumn("_slice", F.pmod(F.expr("hash(spark_partition_id(), *)"), n_slices))
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice")
 

@@ -27,16 +27,14 @@ def repair_local(raw: DataFrame, output: str, every: str | None = None) -> Strea
 
 
 def clean_international(raw: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct raw dollar row to ``posiciones_usd``, typed, or to ``rechazos_usd``."""
+    """Append each distinct raw dollar row to the three tables that the batch job writes.
+
+    Its text goes to ``limpio_usd``, and the row then to ``posiciones_usd`` or ``rechazos_usd``.
+    """
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        # Cached, so that the second table does not run the batch through the state again.
-        batch.persist()
-        try:
-            for table, rows in DOLLAR_FEED.typed_tables(batch).items():
-                commit.append(table, rows)
-        finally:
-            batch.unpersist()
+        commit.append(DOLLAR_FEED.clean_table, batch)
+        commit.append_all(DOLLAR_FEED.typed_tables(commit.read(DOLLAR_FEED.clean_table)))
 
     clean = cleaning.clean_international(raw, first_arrivals)
     return start(clean, output, write, every, large_state=True)

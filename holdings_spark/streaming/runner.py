@@ -46,9 +46,10 @@ def start(
             stream reads what has arrived and then ends.
         large_state: whether the stream's state grows with its rows.
     """
+    spark = stream.sparkSession
+    store = Store(spark, output)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, output)
         latest = store.latest("batch")
         if latest is not None and latest.notes["batch"] >= batch_id:
             batch.write.format("noop").mode("append").save()
@@ -62,7 +63,7 @@ def start(
         .option("checkpointLocation", f"{output.rstrip('/')}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    spark, defaults = stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}
+    defaults = LARGE_STATE_SETTINGS if large_state else {}
     # A stream copies the session's settings as it starts.
     with overriding(spark, {name: spark.conf.get(name, defaults[name]) for name in defaults}):
         return writer.start()

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from holdings_spark.plans import reports, views
+from holdings_spark.plans import reports, trends, views
 from holdings_spark.schemas import ASSETS, BANKS, CLIENT, INTERNATIONAL, LOCAL, PROFILES
 from holdings_spark.sources.store import Store
 from tests.support import assert_same_rows, dollar_lot, peso_lot, write_tables
@@ -84,6 +84,14 @@ def test_positions_can_be_narrowed_to_a_client_day_and_currency(spark, book_dir)
     assert_same_rows(found, [(1, MAY, "USD", "Bond X", None, 400)])
 
 
+def test_a_change_in_value_splits_into_price_and_trading(spark, tmp_path):
+    # Every lot is one unit. The bond goes from 100 to 110, one more is bought, and a fund is sold.
+    lots = [dollar_lot(1, APRIL, 100), dollar_lot(1, APRIL, 30, "Fund")]
+    lots += [dollar_lot(1, MAY, 110)] * 2
+    found = trends.usd_price_and_flow(spark, write_tables(tmp_path, {INTERNATIONAL: lots}))
+    assert_same_rows(found, [(1, 130, 220, 10, 80)])
+
+
 def test_sql_parameters_are_bound_and_not_pasted(spark, book_dir):
     sql = "SELECT valor FROM vw_composicion_activos WHERE nombre_activo IN (:first, :second)"
     parameters = {"first": "Acción B", "second": "x') OR (true"}

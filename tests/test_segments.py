@@ -129,6 +129,13 @@ def test_no_clients_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_without_stored_segments_clients_are_upserted_unsegmented(spark, tmp_path):
+    unsegmented = (2, None, None, 3, None, None)
+    tables = {LOCAL: [peso_lot(1, DAY, 8)], ASSETS: [("1007", "A")], SEGMENTS: [unsegmented]}
+    table = segments.upsert_client_segments(spark, write_tables(tmp_path, tables))
+    assert_same_rows(table, [(1, None, 8, 1, 100, 0), unsegmented])
+
+
 @pytest.mark.parametrize("keys, problem", [([1, 1], "repeated"), ([1, None], "null")])
 def test_upsert_refuses_a_batch_with_a_bad_key(spark, keys, problem):
     batch = frame(spark, "k int", [(key,) for key in keys])
