@@ -43,9 +43,7 @@ OPTIONS = {
     **dict.fromkeys(["files_per_batch", "partitions"], {"type": int}),
     **dict.fromkeys(["clients", "ks"], {"type": int, "nargs": "+"}),
     **dict.fromkeys(["start", "end"], {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
-    **dict.fromkeys(
-        ["strict", "overwrite", "multiline"], {"action": argparse.BooleanOptionalAction}
-    ),
+    **dict.fromkeys(["strict", "overwrite"], {"action": argparse.BooleanOptionalAction}),
     **dict.fromkeys(
         ["parameters", "encodings"], {"type": _assignment, "nargs": "+", "metavar": "NAME=VALUE"}
     ),

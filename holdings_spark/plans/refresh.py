@@ -32,7 +32,6 @@ def refresh(
     input_dir: str,
     output: str,
     encodings: Mapping[str, str] | None = None,
-    multiline: bool = True,
     database_prefix: str = "",
 ) -> DataFrame:
     """Rebuild all layers from a folder of CSV files, and return each client's current metrics.
@@ -42,14 +41,13 @@ def refresh(
 
     Args:
         encodings: the encoding of each file that is not UTF-8, by file name.
-        multiline: whether cells may hold line breaks; see ``read_csv``.
         database_prefix: put before the layers' database names, to keep several refreshes apart.
 
     Raises:
         DataQualityError: a file has an unknown column, or a catalog has a null or repeated code or
             a null label. An absent file only draws a warning, and its table is empty.
     """
-    extracts = ExtractFolder(spark, input_dir, encodings or {}, multiline)
+    extracts = ExtractFolder(spark, input_dir, encodings or {})
     for file in extracts.absent_files:
         log.warning("%s is absent from %s and is skipped", file, input_dir)
     source = extracts.fingerprint()

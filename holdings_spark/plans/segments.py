@@ -29,15 +29,19 @@ def segment_clients(
     k: int = segments.N_SEGMENTS,
     seed: int = segments.SEED,
     starts: int = segments.STARTS,
+    database: str | None = None,
 ) -> DataFrame:
     """Segment the current clients by k-means, and return their segments and features.
 
-    Publishes ``cliente_segmento`` with these clients upserted, and ``segment_profile``.
+    Publishes ``cliente_segmento`` with these clients upserted, and ``segment_profile``. With a
+    ``database``, such as ``final``, SQL users find both there.
     """
     segmented = segments.segment(_current_points(spark, data_dir), k, starts, seed)
     with output_store(spark, output, "segments").commit() as commit:
         save_segments(Inputs(spark, data_dir), commit, segmented)
         profile = commit.replace("segment_profile", segments.profile(segmented))
+    if database:
+        commit.register(database)
     for row in sorted(profile.take(k)):
         log.info("segment %s", row.asDict())
     return segmented

@@ -61,8 +61,8 @@ def test_segments_are_a_good_and_ordered_split_and_get_saved(spark, filled_dir,
 def test_few_distinct_clients_give_few_segments_and_a_new_table(spark, tmp_path):
     lots = [peso_lot(client, DAY, 10 ** (client % 3)) for client in range(12)]
     data_dir = write_tables(tmp_path / "data", {LOCAL: lots, ASSETS: [("1007", "A")]}, [SEGMENTS])
-    segments.segment_clients(spark, data_dir, str(tmp_path / "out"))
-    saved = Store(spark, str(tmp_path / "out")).read(SEGMENTS).select(CLIENT, "segmento")
+    segments.segment_clients(spark, data_dir, str(tmp_path / "out"), database="few")
+    saved = spark.table(f"few.{SEGMENTS}").select(CLIENT, "segmento")
     assert_same_rows(saved, [(client, client % 3) for client in range(12)])
     swept = segments.segment_count_sweep(spark, data_dir).select("k", "segmento", "n_clients")
     assert_same_rows(swept, [(2, 0, 8), (2, 1, 4)])

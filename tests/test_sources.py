@@ -71,8 +71,9 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_any_text_survives_being_written_and_read_as_csv(spark, tmp_path):
-    draw, letters = random.Random(6), ' ,""\\\n\r\t#añ😀\0\N{BOM}'
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_text_survives_being_written_and_read_as_csv(spark, tmp_path, line_breaks):
+    draw, letters = random.Random(6), ' ,""\\\t#añ😀\0\N{BOM}' + line_breaks
     texts = ["".join(draw.choices(letters, k=draw.randrange(6))) for _ in range(3000)]
     texts += [None, "", "NA", "null", "x" * 100_000]
     rows = list(zip(texts, draw.sample(texts, len(texts)))) + [(None, None)]
@@ -80,19 +81,21 @@ def test_any_text_survives_being_written_and_read_as_csv(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), BANKS), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
     "content, encoding, rows",
     [
         ("Activo , COD_ACTIVO\nAcción,1\nSolo\n", "ISO-8859-1", [("1", "Acción"), (None, "Solo")]),
         ('\N{BOM}"cod_activo"\r\n7\r\n', "UTF-8", [("7", None)]),
+        ('activo,cod_activo\n"ó\nb",1\nSolo\n', "ISO-8859-1", [("1", "ó\nb"), (None, "Solo")]),
+        ('\N{BOM}activo\r\n"a\nb"\r\n', "UTF-8", [(None, "a\nb")]),
+        ("\N{BOM}activo\r\na\r\n", "UTF-8", [(None, "a")]),
         ("cod_activo,activo\n", "UTF-8", []),
         ("", "UTF-8", []),
     ],
 )
-def test_csv_columns_are_matched_by_name(spark, tmp_path, content, encoding, rows, multiline):
+def test_csv_columns_are_matched_by_name(spark, tmp_path, content, encoding, rows):
     (tmp_path / "t.csv").write_bytes(content.encode(encoding))
-    assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), ASSETS, encoding, multiline), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), ASSETS, encoding), rows)
 
 
 @pytest.mark.parametrize("header", ["activo,extra", "activo,ACTIVO", "activo, activo"])
@@ -102,11 +105,20 @@ def test_csv_with_an_unknown_or_repeated_column_is_refused(spark, tmp_path, head
         read_csv(spark, str(tmp_path / "t.csv"), ASSETS)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_record_with_too_many_fields_is_not_cut_short(spark, tmp_path, multiline):
-    (tmp_path / "t.csv").write_text("cod_activo,activo\n1,Fondo\n2,Fondo, clase A\n3,Bono\n")
+@pytest.mark.parametrize("name", ["Fondo", '"Fondo\nA"'])
+def test_csv_record_with_too_many_fields_is_not_cut_short(spark, tmp_path, name):
+    (tmp_path / "t.csv").write_text(f"cod_activo,activo\n1,{name}\n2,Fondo, clase A\n3,Bono\n")
     with pytest.raises(Exception, match="too many fields"):
-        read_csv(spark, str(tmp_path / "t.csv"), ASSETS, multiline=multiline).collect()
+        read_csv(spark, str(tmp_path / "t.csv"), ASSETS).collect()
+
+
+def test_large_csv_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(str(code), "a, b") for code in range(500)]
+    (tmp_path / "t.csv").write_text("cod_activo,activo\n" + "".join('%s,"%s"\n' % r for r in rows))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_csv(spark, str(tmp_path / "t.csv"), ASSETS)
+        assert found.rdd.getNumPartitions() > 4
+        assert_same_rows(found, rows)
 
 
 def test_delivered_files_become_numbered_lines_even_when_split(spark, tmp_path: Path):
