@@ -4,10 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.plans import (
     book,
@@ -89,15 +89,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one command, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    name, destination = options.pop("command"), options.pop("save")
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-
-    result = commands()[name](build_session(f"holdings-spark {name}"), **options)
+    options = dict(vars(arguments))
+    command, destination = commands()[options.pop("command")], options.pop("save")
+    result = command(spark, **options)
     if destination:
         result.write.parquet(destination)
     else:
         result.show(truncate=40)
+
+
+def main() -> None:
+    arguments = build_parser().parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    with build_session(f"holdings-spark {arguments.command}") as spark:
+        run(spark, arguments)

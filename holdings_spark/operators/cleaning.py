@@ -36,6 +36,7 @@ from holdings_spark.sources.scratch import checkpoint
 UNKNOWN_SYMBOL = "Desconocido"
 DATE_IN_COUPON = "[0-9]/[0-9]{2}/[0-9]{4}"
 
+# A stream has its own way of recognizing a row that it has seen before.
 Deduplicate = Callable[[DataFrame], DataFrame]
 
 
@@ -61,10 +62,15 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def comparable_local(raw: DataFrame) -> DataFrame:
+    """Peso rows as deduplication compares them: normalized, and with the month filled in."""
+    month = F.coalesce("ingestion_month", "month")
+    return repairable_rows(raw).withColumn("ingestion_month", month)
+
+
 def distinct_repaired_local(raw: DataFrame, deduplicate: Deduplicate = _distinct) -> DataFrame:
     """One of each peso row, with its raw and its repaired cells side by side."""
-    month = F.coalesce("ingestion_month", "month")
-    return repair(deduplicate(repairable_rows(raw).withColumn("ingestion_month", month)))
+    return repair(deduplicate(comparable_local(raw)))
 
 
 def clean_local(raw: DataFrame, overwrite: bool = True) -> DataFrame:
@@ -134,12 +140,13 @@ def type_international(clean: DataFrame, once: bool = False) -> casting.Typed:
 
 def local_rejects(raw: DataFrame) -> DataFrame:
     """Just the peso rows that typing would reject. Only they are shuffled, and none is imputed."""
-    return type_local(distinct_repaired_local(raw, lambda rows: rows)).rejects.distinct()
+    return type_local(repair(comparable_local(raw)).drop("fecha")).rejects.distinct()
 
 
 def international_rejects(raw: DataFrame) -> DataFrame:
     """Just the dollar rows that typing would reject. Only they are shuffled."""
-    return clean_international(raw, lambda rows: type_international(rows).rejects.distinct())
+    rejects = type_international(unshifted_international(raw)).rejects
+    return rejects.distinct().fillna({"simbol": UNKNOWN_SYMBOL})
 
 
 def reject_reasons(local: DataFrame, international: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdings_spark.relational.groups import commonest, tally, winner
 from holdings_spark.relational.joins import join_lookup
-from holdings_spark.sources.scratch import stage
+from holdings_spark.sources.scratch import checkpoint, stage
 
 # The risk profile code of a client who was never profiled.
 DEFAULT_PROFILE = "1466"
@@ -52,7 +52,7 @@ def _winners(repaired: DataFrame) -> DataFrame:
 
     Equal ballots are counted before the shuffle, which shrinks even a huge client to a few rows.
     """
-    ballots = (
+    ballots = checkpoint(
         repaired.groupBy(
             *_HOLDING,
             _unless_blank("new_macroactivo").alias("usual_class"),
@@ -68,7 +68,8 @@ def _winners(repaired: DataFrame) -> DataFrame:
         .agg(winner("usual_class"), F.sum("votes").alias("n_rows"))
     )
     questions = ["usual_profile", "usual_bank", "usual_asset"]
-    return per_holding.join(commonest(ballots, _CLIENT, questions, weight="count"), _CLIENT)
+    per_client = commonest(ballots, _CLIENT, questions, weight="count")
+    return join_lookup(per_holding, per_client, _CLIENT)
 
 
 def _unless_blank(column: str) -> Column:

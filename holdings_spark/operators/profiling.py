@@ -71,6 +71,7 @@ def column_profile(tables: Tables) -> DataFrame:
     """
 
     def counts(column: str) -> str:
+        # 0 for an integer, 1 for another number or a missing cell, 2 for text.
         generality = f"""CASE WHEN {column} RLIKE r'{INTEGER}' THEN 0
                               WHEN {column} NOT RLIKE r'{NUMBER}' THEN 2 ELSE 1 END"""
         return f"count({column}) AS non_null, max({generality}) AS generality"

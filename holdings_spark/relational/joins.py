@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.relational.skew import find_hot_keys
@@ -61,7 +61,7 @@ def join_lookup(
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches: list[Column] = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys]
+    matches = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(and_, matches), how)
     return joined.drop(*aliases.values())
 

@@ -51,7 +51,10 @@ def start(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         latest = store.latest("batch")
-        if latest is not None and latest.notes["batch"] >= batch_id:
+        committed = latest.notes["batch"] if latest else -1
+        if committed > batch_id:
+            raise RuntimeError(f"the tables in {output} are ahead of its stream checkpoint")
+        if committed == batch_id:
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(batch=batch_id) as commit:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from holdings_spark.cli import build_parser, commands, main
+from holdings_spark.cli import build_parser, commands, run
 from holdings_spark.errors import DataQualityError
 from holdings_spark.plans import cleaning, ingest, merge, views
 from holdings_spark.plans.refresh import refresh
@@ -166,5 +166,5 @@ def test_command_line_offers_jobs_queries_and_streams():
 def test_command_line_runs_sql_and_saves_the_result(spark, awkward_dir, tmp_path):
     sql = "SELECT DISTINCT moneda, :n + 1 AS n FROM vw_portafolio_total WHERE moneda = :currency"
     options = ["--sql", sql, "--parameters", "n=1", "currency=USD", "--save", str(tmp_path / "r")]
-    main(["query_published_views", awkward_dir, *options])
+    run(spark, build_parser().parse_args(["query_published_views", awkward_dir, *options]))
     assert_same_rows(spark.read.parquet(str(tmp_path / "r")), [("USD", 2)])
