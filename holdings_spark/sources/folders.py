@@ -1,5 +1,8 @@
 """The few file operations that Spark's reader and writer lack."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -38,16 +41,21 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new file that appears under its name only when it is complete."""
-        self.create_text(f"{name}.draft", text)
-        if not self._fs.rename(self._entry(f"{name}.draft"), self._entry(name)):
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.create_text(draft, text)
+        if not self._fs.rename(self._entry(draft), self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create the folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self._fs.exists(self._root):
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+        return lambda: self._fs.delete(self._root, True)
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

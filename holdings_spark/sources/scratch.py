@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdings_spark.session import overriding
 from holdings_spark.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stager = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -17,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="holdings-")
+        folder = f"{tempfile.gettempdir()}/holdings-{uuid.uuid4().hex}"
+        Folder(spark, folder).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -28,7 +34,7 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute a result once, as a Parquet table that lasts until the application ends.
 
     Best for a lookup, or a table read often: the optimizer knows its true size, and later steps
@@ -37,11 +43,35 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = Folder(spark, new_location(spark, "staged"))
     folder.create_temporary()
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return _write(df, folder.path, compression)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stager]:
+    """Give a function like ``stage`` whose tables are removed at the end of the block.
+
+    Within the block, shuffle files are also removed as soon as their action ends, so a job of many
+    steps needs the disk of its largest step and not that of all of them.
+    """
+    folder = Folder(spark, new_location(spark, "staged"))
+    remove = folder.create_temporary()
+
+    def stage_here(df: DataFrame, compression: str = "snappy") -> DataFrame:
+        return _write(df, f"{folder.path}/{uuid.uuid4().hex}", compression)
+
+    try:
+        with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield stage_here
+    finally:
+        remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage. Quicker than ``stage`` to write and read whole."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _write(df: DataFrame, path: str, compression: str) -> DataFrame:
+    df.write.parquet(path, mode="append", compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
