@@ -1,8 +1,10 @@
 WITH outcomes AS (
     SELECT
-        CASE WHEN regexp_full_match(macroactivo, '[0-9]{6,}') THEN 'split_id'
-             WHEN regexp_matches(id_sistema_cliente, '(?s)^[0-9].*[A-Za-z]')
-              AND NOT regexp_matches(id_sistema_cliente, '[Ee]\+') THEN 'glued_id'
+        CASE WHEN len(macroactivo) >= 6 AND regexp_full_match(macroactivo, '[0-9]+') THEN 'split_id'
+             WHEN regexp_matches(id_sistema_cliente, '^[0-9]')
+              AND regexp_matches(id_sistema_cliente, '[A-Za-z]')
+              AND NOT contains(id_sistema_cliente, 'E+')
+              AND NOT contains(id_sistema_cliente, 'e+') THEN 'glued_id'
              WHEN len(ingestion_day) > 2 THEN 'id_in_day'
              ELSE 'none' END AS damage,
         CASE WHEN {{client_number}} IS NULL OR fecha IS NULL THEN 'rejected'

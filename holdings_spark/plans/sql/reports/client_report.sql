@@ -1,16 +1,2 @@
-WITH selected AS (
-    SELECT * REPLACE (NULL AS fecha) FROM {{portfolio_total}}
-), figures AS (
-    SELECT id_sistema_cliente, coalesce(COLUMNS('^aum_'), 0), num_activos AS n_activos,
-           coalesce(pct_mayor_posicion, 0) AS pct_mayor_posicion,
-           coalesce(pct_exposicion_usd, 0) AS pct_usd,
-           coalesce(nullif(COLUMNS(['perfil_riesgo', 'banca']), ''), '—')
-    FROM {{measures_of_selected}}
-)
--- An amount that lies half a unit above an even number goes down, any other half goes up.
-SELECT *,
-    format('$ {}{:,}', if(aum_cop < 0, '-', ''),
-           round(abs(aum_cop))::HUGEINT - (abs(aum_cop) % 2 = 0.5)::INT) AS aum_cop_text,
-    format('$ {}{:,}', if(aum_usd < 0, '-', ''),
-           round(abs(aum_usd))::HUGEINT - (abs(aum_usd) % 2 = 0.5)::INT) AS aum_usd_text
-FROM figures
+WITH selected AS (SELECT * REPLACE (NULL AS fecha) FROM {{portfolio_total}})
+SELECT * FROM {{headline_of_selected}}

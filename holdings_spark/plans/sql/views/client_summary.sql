@@ -1,4 +1,4 @@
 SELECT id_sistema_cliente, moneda,
-       list_unique(list(nombre_activo))::BIGINT AS num_activos, sum(valor) AS total_portafolio
+       count(DISTINCT nombre_activo) AS num_activos, sum(valor) AS total_portafolio
 FROM {{portfolio_current}}
 GROUP BY ALL

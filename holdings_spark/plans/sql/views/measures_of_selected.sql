@@ -10,9 +10,9 @@ SELECT id_sistema_cliente, fecha,
        sum(if(moneda = 'COP', valor, 0)) AS aum_cop,
        sum(if(moneda = 'USD', valor, 0)) AS aum_usd,
        sum(valor) AS aum_total,
-       list_unique(list(nombre_activo))::BIGINT AS num_activos,
-       list_unique(list(macroactivo))::BIGINT AS num_macroactivos,
-       list_unique(list(moneda))::BIGINT AS num_monedas,
+       count(DISTINCT nombre_activo) AS num_activos,
+       count(DISTINCT macroactivo) AS num_macroactivos,
+       count(DISTINCT moneda) AS num_monedas,
        100 * max(valor)::DOUBLE / nullif(aum_total, 0) AS pct_mayor_posicion,
        100 * aum_usd::DOUBLE / nullif(aum_total, 0) AS pct_exposicion_usd,
        first(perfil_riesgo ORDER BY profiles DESC, perfil_riesgo) AS perfil_riesgo,
