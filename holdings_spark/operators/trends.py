@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from holdings_spark.functions.cells import date_literal
 from holdings_spark.functions.money import or_zero, percent, total, total_or_zero
+from holdings_spark.operators.book import security_groups
 from holdings_spark.operators.metrics import measures
 from holdings_spark.operators.portfolio import current_date, with_profile
 from holdings_spark.operators.report import UNCLASSIFIED
 from holdings_spark.relational.groups import commonest, with_group_total
+from holdings_spark.relational.joins import join_lookup
 from holdings_spark.schemas import CLIENT, DOLLARS
+from holdings_spark.sources.scratch import stage
 
 ACCOUNT = (CLIENT, "moneda")
 
@@ -101,6 +104,9 @@ def price_and_flow(international: DataFrame) -> DataFrame:
 
     ``price_effect`` is what the earlier quantities gained or lost at the later prices. The rest is
     ``net_flow``: purchases less sales, which includes any holding without a price on both dates.
+
+    A security is known by its group of linked cusips and isins, so it may change its name or one of
+    them. Only a lot with neither goes by its name, and one without a name too has no price.
     """
     sums = [
         F.expr(f"sum(IF({on_date} AND valor_mercado IS NOT NULL, {column}, 0))").alias(name)
@@ -113,9 +119,14 @@ def price_and_flow(international: DataFrame) -> DataFrame:
     ]
     is_counted = F.expr("bool_and(cantidad IS NOT NULL OR valor_mercado IS NULL) AS is_counted")
     lots = _on_last_two_dates(international.withColumn("moneda", F.lit(DOLLARS)))
-    holdings = lots.groupBy(CLIENT, "nombre_activo").agg(*sums, is_counted)
-
-    gain = """IF(is_counted AND units_before > 0 AND units_after > 0,
+    identified = lots.withColumn("id", F.expr("coalesce('cusip:' || cusip, 'isin:' || isin)"))
+    groups = security_groups(international)
+    ids = groups.selectExpr("id_type || ':' || identifier AS id", "group_id")
+    security = F.expr("coalesce(group_id, 'name:' || nombre_activo) AS security")
+    grouped = join_lookup(identified, stage(ids), ["id"]).groupBy(CLIENT, security)
+    holdings = grouped.agg(*sums, is_counted)
+
+    gain = """IF(security IS NOT NULL AND is_counted AND units_before > 0 AND units_after > 0,
                  double(units_before) / units_after * valor_after - valor_before, 0)"""
     clients = holdings.groupBy(CLIENT).agg(
         total("valor_before").alias("valor_before"),

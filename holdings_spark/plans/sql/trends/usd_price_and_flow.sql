@@ -1,14 +1,20 @@
-WITH daily AS (
-    SELECT id_sistema_cliente, nombre_activo, dense_rank() OVER (ORDER BY fecha DESC) AS age,
+WITH lots AS (
+    SELECT *, coalesce(group_id, 'name:' || nombre_activo) AS security
+    FROM posiciones_usd
+    LEFT JOIN {{security_identity_groups}}
+        ON id_type = if(cusip IS NULL, 'isin', 'cusip') AND identifier = coalesce(cusip, isin)
+), daily AS (
+    SELECT id_sistema_cliente, security, dense_rank() OVER (ORDER BY fecha DESC) AS age,
            sum(valor_mercado) AS worth,
            sum(cantidad) FILTER (valor_mercado IS NOT NULL) AS units,
-           if(units > 0 AND count(valor_mercado) FILTER (cantidad IS NULL) = 0,
+           if(security IS NOT NULL AND units > 0
+                  AND count(valor_mercado) FILTER (cantidad IS NULL) = 0,
               worth / units, NULL) AS price
-    FROM posiciones_usd
-    GROUP BY id_sistema_cliente, nombre_activo, fecha
+    FROM lots
+    GROUP BY id_sistema_cliente, security, fecha
     QUALIFY age <= 2
 ), repriced AS (
-    SELECT *, lag(price) OVER (PARTITION BY id_sistema_cliente, nombre_activo ORDER BY age) AS later
+    SELECT *, lag(price) OVER (PARTITION BY id_sistema_cliente, security ORDER BY age) AS later
     FROM daily
 )
 SELECT id_sistema_cliente,
