@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdings_spark.operators.risk_model import MODELS
 from holdings_spark.plans import (
     book,
     cleaning,
+    folders,
     ingest,
     merge,
     profiling,
@@ -25,7 +27,8 @@ from holdings_spark.schemas import DOLLARS, PESOS
 from holdings_spark.session import build_session
 from holdings_spark.streaming import jobs
 
-PLANS = (refresh, ingest, profiling, cleaning, merge, views, reports, trends, book, segments)
+LOADS = (refresh, folders, ingest)
+PLANS = (*LOADS, profiling, cleaning, merge, views, reports, trends, book, segments)
 
 
 def _assignment(text: str) -> tuple[str, object]:
@@ -47,7 +50,8 @@ OPTIONS = {
     **dict.fromkeys(
         ["parameters", "encodings"], {"type": _assignment, "nargs": "+", "metavar": "NAME=VALUE"}
     ),
-    "share": {"type": float},
+    **dict.fromkeys(["share", "tolerance", "lead"], {"type": float}),
+    "model": {"choices": MODELS},
     "currency": {"choices": [PESOS, DOLLARS]},
     "stream": {"choices": list(jobs.STREAMS)},
 }

@@ -14,6 +14,8 @@ MAX_CENTERS = 10_000
 
 # Values that differ by less than this part of their size differ by floating-point error only.
 _NOISE = 1e-15
+# The squares of huge values overflow, so their moments are taken in this unit, a power of two.
+_HUGE, _HUGE_UNIT = 1e100, 2.0**600
 
 
 @dataclass(frozen=True)
@@ -21,29 +23,36 @@ class Scaler:
     """Z-scores by the population deviation. MLlib's scaler uses the sample deviation instead.
 
     Attributes:
-        scales: mean and deviation by column; None for a constant column, whose z-score is 0.
+        scales: by column, a unit with the mean and deviation in it; None for a constant column,
+            whose z-score is 0.
     """
 
-    scales: Mapping[str, tuple[float, float] | None]
+    scales: Mapping[str, Sequence[float] | None]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
-        stats = df.selectExpr(
-            *(f"array(avg({c}), stddev_pop({c}), min({c}), max({c})) AS {c}" for c in columns)
-        ).first()
-        scales = {}
-        for column, (mean, deviation, low, high) in stats.asDict().items():
+        def moments(column: str, unit: float) -> Column:
+            value = F.col(column) / unit
+            return F.array(F.lit(unit), *(f(value) for f in (F.avg, F.stddev_pop, F.min, F.max)))
+
+        def in_fitting_unit(column: str) -> Column:
+            is_huge = F.max(F.abs(F.col(column).cast("double"))) > _HUGE
+            return F.when(is_huge, moments(column, _HUGE_UNIT)).otherwise(moments(column, 1.0))
+
+        stats, scales = df.select(*map(in_fitting_unit, columns)).first(), {}
+        for column, (unit, mean, deviation, low, high) in zip(columns, stats):
             varies = deviation and high - low > _NOISE * max(abs(low), abs(high))
-            scales[column] = (mean, deviation) if varies else None
+            scales[column] = (unit, mean, deviation) if varies else None
         return cls(scales)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each column's z-score as ``z_<column>``."""
-        scores = (
-            f"({column} - {scale[0]!r}D) / {scale[1]!r}D" if scale else "0D"
-            for column, scale in self.scales.items()
+        return df.withColumns(
+            {
+                f"z_{c}": (F.col(c) / scale[0] - scale[1]) / scale[2] if scale else F.lit(0.0)
+                for c, scale in self.scales.items()
+            }
         )
-        return df.withColumns({f"z_{c}": F.expr(z) for c, z in zip(self.scales, scores)})
 
 
 def centers_of(points: DataFrame, columns: Sequence[str], label: Column | str) -> Centers:
@@ -59,22 +68,24 @@ def nearest_center(columns: Sequence[str], centers: Centers) -> Column:
 
     Ties go to the lowest label.
     """
-    option = f"struct({_squared_distance(columns, 'c.value')} AS squared, c.key AS label)"
-    return F.expr(f"array_min(transform(map_entries({centers_sql(centers)}), c -> {option}))")
+
+    def option(center: Column) -> Column:
+        squared = _squared_distance(columns, center["value"])
+        return F.struct(squared.alias("squared"), center["key"].alias("label"))
+
+    return F.array_min(F.transform(F.map_entries(centers_map(centers)), option))
 
 
 def distance_to_own_center(columns: Sequence[str], centers: Centers, label: str) -> Column:
     """The distance of a point to the center that its label column names."""
-    return F.expr(f"sqrt({_squared_distance(columns, f'{centers_sql(centers)}[{label}]')})")
+    return F.sqrt(_squared_distance(columns, centers_map(centers)[F.col(label)]))
 
 
-def centers_sql(centers: Centers) -> str:
+def centers_map(centers: Centers) -> Column:
     """The centers as a constant map from label to coordinates."""
-    entries = (
-        f"{label}, array({', '.join(f'{float(at)!r}D' for at in center)})"
-        for label, center in centers.items()
-    )
-    return f"CAST(map({', '.join(entries)}) AS map<int, array<double>>)"
+    entries = ((int(label), list(map(float, center))) for label, center in centers.items())
+    constants = [F.lit(part) for entry in entries for part in entry]
+    return F.create_map(*constants).cast("map<int, array<double>>")
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -86,5 +97,5 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return squares
 
 
-def _squared_distance(columns: Sequence[str], center: str) -> str:
-    return " + ".join(f"pow({name} - {center}[{axis}], 2)" for axis, name in enumerate(columns))
+def _squared_distance(columns: Sequence[str], center: Column) -> Column:
+    return sum((F.col(name) - center[axis]) ** 2 for axis, name in enumerate(columns))

@@ -5,7 +5,7 @@ A micro-cluster has a weight, a centroid and a spread, and any two merge without
 a lone outlier keeps a place of its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,10 @@ BUFFER_ROWS = 500_000
 MERGE_GROUPS = 128
 
 
-def summarize(points: DataFrame, columns: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
-    """Condense each group of points to at most ``size`` micro-clusters.
+def summarize(
+    points: DataFrame, columns: Sequence[str], by: Sequence[str], size: int | Mapping[tuple, int]
+) -> DataFrame:
+    """Condense each group of points to at most ``size`` micro-clusters, which may differ by group.
 
     Returns the ``by`` columns, the centroid under the names in ``columns``, the ``weight`` (number
     of points) and the ``spread`` (their mean squared distance from the centroid). A group of at
@@ -29,8 +31,10 @@ def summarize(points: DataFrame, columns: Sequence[str], by: Sequence[str], size
     keys, values = list(by), [*columns, "weight", "spread"]
 
     def condense_group(group: pd.DataFrame) -> pd.DataFrame:
-        condensed = pd.DataFrame(_condense(group[values].to_numpy(), size), columns=values)
-        return condensed.assign(**{key: group[key].iloc[0] for key in keys})[[*keys, *values]]
+        own = {key: group[key].iloc[0] for key in keys}
+        limit = size if isinstance(size, int) else size[tuple(own.values())]
+        condensed = pd.DataFrame(_condense(group[values].to_numpy(), limit), columns=values)
+        return condensed.assign(**own)[[*keys, *values]]
 
     def condense(frames: list[pd.DataFrame]) -> list[pd.DataFrame]:
         rows = pd.concat(frames)

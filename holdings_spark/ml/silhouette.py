@@ -1,90 +1,117 @@
 """The silhouette (Rousseeuw, 1987) with plain Euclidean distances.
 
 MLlib's evaluator squares the distances, which gives another and more flattering number. The plain
-score needs the distance between every two points, so it is computed between micro-clusters instead:
-one scan of the points, then work that does not grow with them.
+score needs the distance between every two points, so it is computed between micro-clusters instead.
+The mean distance between the points of two of them is at least that of their centroids, and at most
+the root mean square, which adds both spreads. The summary is refined until those bounds are close.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from holdings_spark.ml.geometry import squared_distances
+from holdings_spark.ml.geometry import MAX_CENTERS, squared_distances
 from holdings_spark.ml.microclusters import summarize
+from holdings_spark.relational.joins import union_all
+from holdings_spark.sources.scratch import stage
 
-# The micro-clusters of one clustering. With no more points than this, the score is exact.
+TOLERANCE = 0.02
+
+# A clustering's first summary has this many micro-clusters, which its labels share by their sizes,
+# and each label gets a few more. A micro-cluster of one point has no spread, and adds no error.
 SUMMARY_SIZE = 5000
-MIN_SIZE_PER_LABEL = 100
+EXTRA_PER_LABEL = 100
+REFINEMENT = 4
 
-# The mean distance between two micro-clusters lies between that of their centroids and the root
-# mean square, which adds both spreads in full. This share of them is close in few dimensions.
-_SPREAD_SHARE = 0.7
-_BLOCK_ROWS = 64
+_BLOCK_CELLS = 300_000
 
 
 def silhouettes(
-    points: DataFrame, columns: Sequence[str], n_points: int, n_labels: int
+    points: DataFrame, columns: Sequence[str], tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Score one or more clusterings of the same points.
 
     Args:
         points: one row per ``clustering`` and point, with its ``label``; both are integers.
-        n_points: the number of points in each clustering.
-        n_labels: the most labels that any of them has.
+        tolerance: the largest ``error`` of any label's score.
 
     Returns:
-        Per ``clustering`` and ``label``: ``n_points``, their mean ``silhouette`` and that of all
-        points, ``silhouette_total``. Both are null for a clustering with a single label.
+        Per ``clustering`` and ``label``: ``n_points``, their mean ``silhouette`` with its
+        ``error``, and the mean of all points, ``silhouette_total``. With a single label the scores
+        are null. The error is a bound if the points of a micro-cluster have the same nearest other
+        label.
     """
-    axes = list(columns)
-
-    def score(summary: pd.DataFrame) -> pd.DataFrame:
-        labels, member_of = np.unique(summary["label"], return_inverse=True)
-        weights = summary["weight"].to_numpy()
-        scores = _scores(summary[axes].to_numpy(), weights, summary["spread"].to_numpy(), member_of)
-        sizes, sums = np.bincount(member_of, weights), np.bincount(member_of, weights * scores)
-        return pd.DataFrame(
-            {
-                "clustering": summary["clustering"].iloc[0],
-                "label": labels,
-                "n_points": sizes.astype(np.int64),
-                "silhouette": sums / sizes,
-                "silhouette_total": sums.sum() / sizes.sum(),
-            }
-        )
-
-    is_exact = n_points <= SUMMARY_SIZE
-    size = SUMMARY_SIZE if is_exact else max(SUMMARY_SIZE // n_labels, MIN_SIZE_PER_LABEL)
-    schema = "clustering int, label int, n_points long, silhouette double, silhouette_total double"
+    counts = points.groupBy("clustering", "label").count()
+    whole = F.sum("count").over(Window.partitionBy("clustering"))
+    shares = counts.withColumn("share", F.col("count") / whole).take(MAX_CENTERS + 1)
+    if len(shares) > MAX_CENTERS:
+        raise ValueError(f"more than {MAX_CENTERS} clusters")
+
+    first_sizes = {row[:2]: math.ceil(SUMMARY_SIZE * row.share) + EXTRA_PER_LABEL for row in shares}
+    finished, factor = [], 1
+    while True:
+        sizes = {key: factor * size for key, size in first_sizes.items()}
+        summary = summarize(points, columns, ["clustering", "label"], sizes)
+        scores = stage(_score_labels(summary, list(columns)))
+        too_wide = scores.where(F.col("error") > max(tolerance, 1e-9))
+        [unsure] = too_wide.agg(F.collect_set("clustering")).first()
+        finished.append(scores.where(~F.col("clustering").isin(unsure)))
+        if not unsure:
+            return union_all(finished)
+        points, factor = points.where(F.col("clustering").isin(unsure)), factor * REFINEMENT
+
+
+def _score_labels(summary: DataFrame, axes: list[str]) -> DataFrame:
+    """Each task scores its share of the micro-clusters against a copy of their summary."""
+    n_tasks = summary.sparkSession.sparkContext.defaultParallelism
+
+    def score(clusters: pd.DataFrame) -> pd.DataFrame:
+        clusters = clusters.sort_values(["label", *axes, "weight", "spread"])
+        own = clusters.iloc[clusters["task"].iloc[0] :: n_tasks]
+        low, high = _score_bounds(own, clusters, axes)
+        return own[["clustering", "label", "weight"]].assign(low=low, high=high)
+
+    copies = summary.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    of_all = "OVER (PARTITION BY clustering)"
+    total = F.expr(f"sum(n_points * silhouette) {of_all} / sum(n_points) {of_all}")
     return (
-        summarize(points, columns, ["clustering", "label"], size)
-        .repartitionById(points.sparkSession.sparkContext.defaultParallelism, "clustering")
-        .groupBy("clustering")
-        .applyInPandas(score, schema)
+        copies.repartitionById(n_tasks, "task")
+        .groupBy("task", "clustering")
+        .applyInPandas(score, "clustering int, label int, weight double, low double, high double")
+        .groupBy("clustering", "label")
+        .agg(
+            F.expr("bigint(sum(weight)) AS n_points"),
+            F.expr("sum(weight * (high + low) / 2) / sum(weight) AS silhouette"),
+            F.expr("sum(weight * (high - low) / 2) / sum(weight) AS error"),
+        )
+        .withColumn("silhouette_total", total)
     )
 
 
-def _scores(
-    centroids: np.ndarray, weights: np.ndarray, spreads: np.ndarray, member_of: np.ndarray
-) -> np.ndarray:
-    """The silhouette of each micro-cluster's points; NaN if there is only one label."""
-    sizes = np.bincount(member_of, weights)
-    if len(sizes) < 2:
-        return np.full(len(weights), np.nan)
-    is_own = member_of[:, None] == np.arange(len(sizes))
-    weights_by_label, blur = is_own * weights[:, None], _SPREAD_SHARE * spreads
-
-    sums = np.empty(is_own.shape)
-    for first in range(0, len(weights), _BLOCK_ROWS):
-        block = slice(first, first + _BLOCK_ROWS)
-        squares = squared_distances(centroids[block], centroids) + blur + blur[block, None]
-        sums[block] = np.sqrt(squares) @ weights_by_label
-
-    fellows = sizes[member_of] - 1
-    within = sums[is_own] / np.maximum(fellows, 1)
-    between = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-    scale = np.maximum(within, between)
-    is_defined = (fellows > 0) & (scale > 0)
-    return np.divide(between - within, scale, out=np.zeros(len(weights)), where=is_defined)
+def _score_bounds(own: pd.DataFrame, clusters: pd.DataFrame, axes: list[str]) -> np.ndarray:
+    """The least and greatest mean score of some micro-clusters, among all in order of label."""
+    labels, firsts = np.unique(clusters["label"], return_index=True)
+    if len(labels) < 2:
+        return np.full((2, len(own)), np.nan)
+    centroids, weights, spreads = (clusters[c].to_numpy() for c in (axes, "weight", "spread"))
+    own_centroids, own_spreads = own[axes].to_numpy(), own["spread"].to_numpy()
+
+    sums, step = np.empty((2, len(own), len(labels))), _BLOCK_CELLS // len(clusters) + 1
+    for block in (slice(first, first + step) for first in range(0, len(own), step)):
+        squares = squared_distances(own_centroids[block], centroids)
+        for bound, squared in zip(sums, (squares, squares + spreads + own_spreads[block, None])):
+            bound[block] = np.add.reduceat(np.sqrt(squared) * weights, firsts, axis=1)
+
+    sizes, is_own = np.add.reduceat(weights, firsts), own["label"].to_numpy()[:, None] == labels
+    fellows = is_own @ sizes - 1
+    # A score is least where the own label is farthest and the next one nearest.
+    within = sums[::-1, is_own] / np.maximum(fellows, 1)
+    between = np.where(is_own, np.inf, sums / sizes).min(axis=2)
+    scale = np.maximum(np.maximum(within, between), 1e-150)
+    # A score is not linear in the distances, which vary within a micro-cluster by its spread.
+    curvature = np.array([[-2], [2]]) * own_spreads / scale**2
+    return np.clip((between - within) / scale + curvature, -1, 1) * (fellows > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from holdings_spark.functions import cells
-from holdings_spark.sources.scratch import checkpoint
+from holdings_spark.sources.scratch import Stager
 
 
 class Conversion(NamedTuple):
@@ -44,22 +44,32 @@ class Typed(NamedTuple):
     Attributes:
         checked: every row with its cells, plus ``failed_column`` and ``failed_text``, which are
             null for a row that converts.
-        accepted: the rows that convert, with their typed values.
+        outcomes: every row's typed columns, and in ``_reject`` all of the above if it failed.
     """
 
     checked: DataFrame
-    accepted: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.outcomes.where("_reject IS NULL").drop("_reject")
 
     @property
     def rejects(self) -> DataFrame:
         return self.checked.where("failed_column IS NOT NULL")
 
+    def split(self, stage: Stager) -> tuple[DataFrame, DataFrame]:
+        """The accepted and the rejected rows, from one conversion of each."""
+        stored = stage(self.outcomes.withColumn("_failed", F.col("_reject").isNotNull()))
+        accepted = stored.where("NOT _failed").drop("_reject", "_failed")
+        return accepted, stored.where("_failed").select("_reject.*")
+
 
-def convert(rows: DataFrame, conversions: Sequence[Conversion], once: bool = False) -> Typed:
+def convert(rows: DataFrame, conversions: Sequence[Conversion], columns: Sequence[str]) -> Typed:
     """Apply conversions, whose order decides which failure a rejected row names.
 
     Args:
-        once: checkpoint the outcome, for rows that are too costly to compute for each of its uses.
+        columns: the typed table, as SQL expressions over the converted and the other columns.
     """
     names = {step.column: f"_typed_{step.column}" for step in conversions}
     converted = rows
@@ -76,10 +86,8 @@ def convert(rows: DataFrame, conversions: Sequence[Conversion], once: bool = Fal
         return F.when(failed, F.struct(*reason))
 
     outcome = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
-    if once:
-        outcome = checkpoint(outcome)
-    accepted = outcome.where("_failure IS NULL").drop("_failure", *names)
-    return Typed(
-        checked=outcome.selectExpr(*rows.columns, "_failure.*"),
-        accepted=accepted.withColumnsRenamed({typed: column for column, typed in names.items()}),
-    )
+    with_reason = [*rows.columns, "_failure.failed_column", "_failure.failed_text"]
+    reject = F.when(F.col("_failure").isNotNull(), F.struct(*with_reason))
+    values = outcome.withColumn("_reject", reject).drop(*names)
+    values = values.withColumnsRenamed({typed: column for column, typed in names.items()})
+    return Typed(outcome.select(with_reason), values.selectExpr(*columns, "_reject"))

@@ -30,7 +30,7 @@ from holdings_spark.schemas import (
     RAW_LOCAL,
     columns_of,
 )
-from holdings_spark.sources.scratch import checkpoint
+from holdings_spark.sources.scratch import Stager, stage
 
 # The symbol of a dollar security that has none, and the date that marks a coupon cell as shifted.
 UNKNOWN_SYMBOL = "Desconocido"
@@ -50,12 +50,12 @@ class Feed(NamedTuple):
     table: str
     rejects_table: str
     clean: Callable[[DataFrame], DataFrame]
-    to_types: Callable[..., casting.Typed]
+    to_types: Callable[[DataFrame], casting.Typed]
 
-    def typed_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
+    def typed_tables(self, clean: DataFrame, stager: Stager) -> dict[str, DataFrame]:
         """The typed and the rejected rows of the clean table, by table name."""
-        typed = self.to_types(clean)
-        return {self.table: typed.accepted, self.rejects_table: typed.rejects}
+        accepted, rejects = self.to_types(clean).split(stager)
+        return {self.table: accepted, self.rejects_table: rejects}
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
@@ -75,21 +75,18 @@ def distinct_repaired_local(raw: DataFrame, deduplicate: Deduplicate = _distinct
 
 def clean_local(raw: DataFrame, overwrite: bool = True) -> DataFrame:
     """The peso history as clean text: repaired, deduplicated and imputed."""
-    return impute(checkpoint(distinct_repaired_local(raw).drop("fecha")), overwrite)
+    # Only the raw cells are stored. The repair is a projection, and cheaper to repeat than to keep.
+    return impute(repair(stage(comparable_local(raw).distinct())).drop("fecha"), overwrite)
 
 
-def type_local(clean: DataFrame, once: bool = False) -> casting.Typed:
+def type_local(clean: DataFrame) -> casting.Typed:
     """Type repaired peso rows. A row needs a client and a date; its balance may be missing."""
-    typed = casting.convert(
-        clean,
-        [
-            casting.whole_number(CLIENT, "new_id_sistema"),
-            casting.snapshot_date("fecha", "new_year", "new_month", "new_ingestion_day"),
-            casting.decimal("aba", "new_aba", MONEY),
-        ],
-        once,
-    )
-    positions = typed.accepted.selectExpr(
+    conversions = [
+        casting.whole_number(CLIENT, "new_id_sistema"),
+        casting.snapshot_date("fecha", "new_year", "new_month", "new_ingestion_day"),
+        casting.decimal("aba", "new_aba", MONEY),
+    ]
+    columns = [
         "new_year AS ingestion_year",
         "new_month AS ingestion_month",
         "new_ingestion_day AS ingestion_day",
@@ -102,8 +99,8 @@ def type_local(clean: DataFrame, once: bool = False) -> casting.Typed:
         "new_year AS year",
         "new_month AS month",
         "fecha",
-    )
-    return casting.Typed(typed.checked, positions)
+    ]
+    return casting.convert(clean, conversions, columns)
 
 
 def unshifted_international(raw: DataFrame) -> DataFrame:
@@ -120,22 +117,17 @@ def clean_international(raw: DataFrame, deduplicate: Deduplicate = _distinct) ->
     return deduplicate(unshifted_international(raw)).fillna({"simbol": UNKNOWN_SYMBOL})
 
 
-def type_international(clean: DataFrame, once: bool = False) -> casting.Typed:
+def type_international(clean: DataFrame) -> casting.Typed:
     """Type clean dollar rows. A row needs a client and a date; other cells may be missing."""
-    typed = casting.convert(
-        clean,
-        [
-            casting.whole_number(CLIENT, CLIENT),
-            casting.snapshot_date("fecha", *DATE_CELLS),
-            casting.decimal("cantidad", "cantidad", QUANTITY),
-            casting.decimal("valor_mercado", "valor_mercado", MONEY),
-            casting.month_first_date("fecha_vencimiento", "fecha_vencimiento"),
-            casting.decimal("tasa_cupon", "tasa_cupon", QUANTITY),
-        ],
-        once,
-    )
-    positions = typed.accepted.selectExpr(*columns_of(INTERNATIONAL))
-    return casting.Typed(typed.checked, positions)
+    conversions = [
+        casting.whole_number(CLIENT, CLIENT),
+        casting.snapshot_date("fecha", *DATE_CELLS),
+        casting.decimal("cantidad", "cantidad", QUANTITY),
+        casting.decimal("valor_mercado", "valor_mercado", MONEY),
+        casting.month_first_date("fecha_vencimiento", "fecha_vencimiento"),
+        casting.decimal("tasa_cupon", "tasa_cupon", QUANTITY),
+    ]
+    return casting.convert(clean, conversions, columns_of(INTERNATIONAL))
 
 
 def local_rejects(raw: DataFrame) -> DataFrame:

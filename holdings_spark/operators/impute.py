@@ -25,7 +25,7 @@ def impute(repaired: DataFrame, overwrite: bool = True) -> DataFrame:
     asset code is only ever filled in, never overwritten.
 
     Args:
-        repaired: deduplicated rows, best checkpointed, since they are read twice.
+        repaired: deduplicated rows, best from a stored table, since they are read twice.
         overwrite: also replace a minority class, profile or bank, which erases real changes of
             profile over time. If false, only gaps are filled.
     """

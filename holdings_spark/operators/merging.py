@@ -30,6 +30,13 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch, key, "left_anti").unionByName(batch)
 
 
+def relabel(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A catalog with the delivered codes added or relabelled; the highest ``id_entrega`` wins."""
+    code, label = catalog.columns
+    newest = delivered.groupBy(code).agg(F.max_by(label, "id_entrega").alias(label))
+    return upsert(catalog, newest, code)
+
+
 def replace_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
     """A history in which each client's new rows of a date replace all its stored rows of it."""
     resent = stage(new.select(*SNAPSHOT).distinct())

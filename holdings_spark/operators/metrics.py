@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.functions.money import percent, rounded_percent, total
-from holdings_spark.relational.groups import tally, winner, with_group_total
+from holdings_spark.relational.groups import winner, with_group_total
 from holdings_spark.schemas import CLIENT, DOLLARS, PESOS
 
 METRIC_COLUMNS = (
@@ -44,18 +44,26 @@ def composition_pct(composition: DataFrame) -> DataFrame:
     return totalled.withColumn("pct_portafolio", rounded_percent("valor", "whole")).drop("whole")
 
 
-def client_metrics(labelled_positions: DataFrame) -> DataFrame:
-    """One row per client: its measures, its number of classes and its usual profile and bank."""
-    votes = tally(
-        labelled_positions.where(F.col("moneda") == PESOS),
-        [CLIENT],
-        ["macroactivo", "perfil_riesgo", "banca"],
-    )
-    labels = votes.groupBy(CLIENT).agg(
-        F.count("macroactivo").alias("num_macroactivos"), winner("perfil_riesgo"), winner("banca")
+def client_metrics(
+    labelled_positions: DataFrame, n_lots: str = "1", largest_lot: str = "valor"
+) -> DataFrame:
+    """One row per client: its measures, its number of classes and its usual profile and bank.
+
+    The measures per asset name and the votes per label share one scan and one shuffle.
+
+    Args:
+        n_lots, largest_lot: the columns with these figures, if a row stands for several lots.
+    """
+    labels = ["macroactivo", "perfil_riesgo", "banca"]
+    parts = as_parts(labelled_positions, [CLIENT, *labels, f"{n_lots} AS votes"], largest_lot)
+    keys = ["nombre_activo", *labels]
+    tallied = parts.groupingSets([[CLIENT, key] for key in keys], CLIENT, *keys).agg(
+        *_merged(), F.sum("votes").alias("votes"), F.grouping("nombre_activo").alias("is_vote")
     )
-    clients = measures(labelled_positions, [CLIENT]).join(labels, CLIENT, "left")
-    return clients.fillna({"num_macroactivos": 0}).selectExpr(*METRIC_COLUMNS)
+    once = {amount: F.expr(f"IF(is_vote = 0, {amount}, NULL)") for amount in ("aum_cop", "aum_usd")}
+    n_classes = F.count("macroactivo").alias("num_macroactivos")
+    usual = [n_classes, winner("perfil_riesgo"), winner("banca")]
+    return measures_of_parts(tallied.withColumns(once), [CLIENT], usual).selectExpr(*METRIC_COLUMNS)
 
 
 def measures(positions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,14 +75,14 @@ def measures(positions: DataFrame, by: Sequence[str]) -> DataFrame:
     return measures_of_parts(merge_parts(as_parts(positions, by), by), by)
 
 
-def as_parts(positions: DataFrame, by: Sequence[str]) -> DataFrame:
+def as_parts(positions: DataFrame, by: Sequence[str], largest_lot: str = "valor") -> DataFrame:
     """Positions as partial measures, which can be merged in any order and at any later time."""
     return positions.selectExpr(
         *by,
         "nombre_activo",
         f"IF(moneda = '{PESOS}', valor, 0) AS aum_cop",
         f"IF(moneda = '{DOLLARS}', valor, 0) AS aum_usd",
-        "valor AS largest_lot",
+        f"{largest_lot} AS largest_lot",
         f"moneda = '{PESOS}' AS has_pesos",
         f"moneda = '{DOLLARS}' AS has_dollars",
     )
@@ -89,10 +97,12 @@ def merge_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return parts.groupBy(*by, "nombre_activo").agg(*_merged())
 
 
-def measures_of_parts(merged_parts: DataFrame, by: Sequence[str]) -> DataFrame:
+def measures_of_parts(
+    merged_parts: DataFrame, by: Sequence[str], more: Sequence[Column] = ()
+) -> DataFrame:
     """The measures of each group, from its one row of partial measures per asset name."""
     n_names = F.count("nombre_activo").alias("num_activos")
-    groups = merged_parts.groupBy(*by).agg(*_merged(), n_names)
+    groups = merged_parts.groupBy(*by).agg(*_merged(), n_names, *more)
     totalled = groups.selectExpr(
         "*",
         "IF(largest_lot IS NULL, NULL, nvl(aum_cop, 0) + nvl(aum_usd, 0)) AS aum_total",

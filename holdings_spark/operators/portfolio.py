@@ -104,10 +104,15 @@ def select_positions(
     return positions
 
 
+def busiest_client(positions: DataFrame) -> DataFrame:
+    """The client who has the most positions, if any; ties go to the lowest id."""
+    sizes = positions.groupBy(CLIENT).count()
+    return sizes.orderBy(F.desc("count"), CLIENT).limit(1).select(CLIENT)
+
+
 def of_busiest_client(positions: DataFrame) -> DataFrame:
-    """The positions of the client who has the most; ties go to the lowest id."""
-    busiest = positions.groupBy(CLIENT).count().orderBy(F.desc("count"), CLIENT).limit(1)
-    return positions.where(F.col(CLIENT) == busiest.select(CLIENT).scalar())
+    """The positions of the ``busiest_client``."""
+    return positions.where(F.col(CLIENT) == busiest_client(positions).scalar())
 
 
 def client_list(positions: DataFrame) -> DataFrame:

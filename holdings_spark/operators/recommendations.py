@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.relational.groups import numbered, top_per_group
-from holdings_spark.relational.joins import join_lookup
+from holdings_spark.relational.joins import join_lookup, union_all
 from holdings_spark.schemas import CLIENT
 from holdings_spark.sources.scratch import checkpoint, stage
 
@@ -26,15 +26,15 @@ def popular_in_segment(
     held = checkpoint(positions.select(CLIENT, *_ASSET).distinct())
     holdings = checkpoint(join_lookup(held, members, [CLIENT], "inner"))
 
-    popularity = (
-        holdings.where("nombre_activo IS NOT NULL")
-        .groupBy("segmento", *_ASSET)
-        .agg(F.count("*").alias("n_holders"))
-    )
+    named = holdings.where("nombre_activo IS NOT NULL")
+    popularity = named.groupBy("segmento", *_ASSET).agg(F.count("*").alias("n_holders"))
     ranked = numbered(popularity, ["segmento"], [F.desc("n_holders"), *_ASSET])
     ranking = stage(ranked.withColumnRenamed("place", "rank"))
 
-    held_ranks = join_lookup(holdings, ranking, ["segmento", *_ASSET], row_counts="n_holders")
+    # Unnamed holdings have no rank, and in the join they would all share one key.
+    unnamed = holdings.where("nombre_activo IS NULL")
+    with_ranks = join_lookup(named, ranking, ["segmento", *_ASSET], row_counts="n_holders")
+    held_ranks = union_all([with_ranks, unnamed])
     proposals = f"explode(concat(sequence(1L, {n}), sequence(nvl(rank, 1), nvl(rank, 0) + {n})))"
     free_ranks = (
         held_ranks.selectExpr(CLIENT, "segmento", "rank", f"{proposals} AS proposed")

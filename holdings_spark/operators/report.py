@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdings_spark.functions.money import money_text, or_zero, percent, total, total_or_zero
 from holdings_spark.operators.metrics import client_metrics
 from holdings_spark.relational.groups import numbered, top_per_group, with_group_total
+from holdings_spark.relational.joins import union_all
 from holdings_spark.schemas import CLIENT, DOLLARS, PESOS
 
 # What a report shows for a missing asset class, and for any other missing label.
@@ -18,14 +19,27 @@ NO_LABEL = "—"
 
 TOP_ASSETS = 5
 
+# The headline figures that a dashboard shows as cards, in order.
+CARDS = ("aum_cop_text", "aum_usd_text", "n_activos", "perfil_riesgo", "banca")
 
-def headline(labelled_positions: DataFrame) -> DataFrame:
+
+def holdings(positions: DataFrame) -> DataFrame:
+    """Add up the lots that no panel tells apart. Every panel can be built from the result."""
+    asset = ["moneda", "cod_activo", "nombre_activo", "macroactivo"]
+    return positions.groupBy(CLIENT, *asset, "cod_perfil", "cod_banca").agg(
+        total("valor").alias("valor"),
+        F.max("valor").alias("largest_lot"),
+        F.count("*").alias("n_lots"),
+    )
+
+
+def headline(labelled_holdings: DataFrame) -> DataFrame:
     """Each client's totals, concentration, dollar share, profile and bank, with nothing null."""
 
     def shown(label: str) -> Column:
         return F.coalesce(F.nullif(label, F.lit("")), F.lit(NO_LABEL)).alias(label)
 
-    figures = client_metrics(labelled_positions).select(
+    figures = client_metrics(labelled_holdings, "n_lots", "largest_lot").select(
         CLIENT,
         *(or_zero(amount).alias(amount) for amount in ("aum_cop", "aum_usd", "aum_total")),
         F.col("num_activos").alias("n_activos"),
@@ -50,20 +64,20 @@ def class_share(positions: DataFrame) -> DataFrame:
 def usd_holdings(positions: DataFrame) -> DataFrame:
     """Each client's dollar value by asset name, numbered from the smallest."""
     dollars = positions.where(F.col("moneda") == DOLLARS)
-    holdings = dollars.groupBy(CLIENT, "nombre_activo").agg(total_or_zero("valor").alias("valor"))
-    ordered = numbered(holdings, [CLIENT], ["valor", F.asc_nulls_last("nombre_activo")])
+    assets = dollars.groupBy(CLIENT, "nombre_activo").agg(total_or_zero("valor").alias("valor"))
+    ordered = numbered(assets, [CLIENT], ["valor", F.asc_nulls_last("nombre_activo")])
     return ordered.selectExpr(CLIENT, "int(place) AS place", "nombre_activo", "valor")
 
 
 def top_local_assets(positions: DataFrame, n: int = TOP_ASSETS) -> DataFrame:
     """Each client's ``n`` largest peso assets, with the value also as display text."""
-    holdings = (
+    assets = (
         positions.where(F.col("moneda") == PESOS)
         .groupBy(CLIENT, "cod_activo", "nombre_activo", "macroactivo")
         .agg(total("valor").alias("valor_total"))
     )
     order = [F.desc_nulls_last("valor_total"), "cod_activo", F.asc_nulls_last("macroactivo")]
-    return top_per_group(holdings, [CLIENT], order, n).select(
+    return top_per_group(assets, [CLIENT], order, n).select(
         CLIENT,
         "place",
         "cod_activo",
@@ -72,3 +86,22 @@ def top_local_assets(positions: DataFrame, n: int = TOP_ASSETS) -> DataFrame:
         "valor_total",
         money_text("valor_total", decimals=2).alias("valor_text"),
     )
+
+
+def dashboard(labelled_holdings: DataFrame) -> DataFrame:
+    """All panels of one client as one list, with a row per ``panel`` and ``place``."""
+    cards = ", ".join(f"{n}, '{card}', string({card})" for n, card in enumerate(CARDS, start=1))
+    by_name = f"row_number() OVER (PARTITION BY {CLIENT} ORDER BY macroactivo) AS place"
+    as_shown = {"nombre_activo": "label", "valor_total": "valor", "valor_text": "shown"}
+    panels = {
+        "cards": headline(labelled_holdings).selectExpr(
+            f"stack({len(CARDS)}, {cards}) AS (place, label, shown)"
+        ),
+        "classes": class_share(labelled_holdings).selectExpr("*", by_name),
+        "usd": usd_holdings(labelled_holdings).withColumnsRenamed(as_shown),
+        "top": top_local_assets(labelled_holdings).withColumnsRenamed(as_shown),
+    }
+    rows = union_all(panel.withColumn("panel", F.lit(name)) for name, panel in panels.items())
+    return rows.select(
+        "panel", "place", "label", "cod_activo", "macroactivo", "valor", "pct", "shown"
+    )

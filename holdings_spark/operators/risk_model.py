@@ -1,8 +1,8 @@
 """Suggesting a risk profile from what a client holds in pesos.
 
-A multinomial logistic regression competes with a simple rule: give each client the commonest
-profile among those with the same main asset class. The regression is used only if it clearly wins
-on training clients that it has not seen. The labels of test clients only measure the result.
+There are two models: a multinomial logistic ``regression``, and a simple ``rule`` that gives each
+client the commonest profile among those with the same main asset class. Both learn from all train
+clients. The labels of test clients only measure the result.
 """
 
 import math
@@ -17,25 +17,37 @@ from holdings_spark.operators.portfolio import with_profile
 from holdings_spark.relational.groups import commonest
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.schemas import CLIENT
-from holdings_spark.sources.scratch import checkpoint, stage
+from holdings_spark.sources.scratch import stage
+
+VALIDATED, REGRESSION, RULE = MODELS = ("validated", "regression", "rule")
 
 # One in so many labelled clients is a test client, and of the others a validation client.
 TEST_EVERY = 5
 VALIDATE_EVERY = 4
 
-# The largest classes get features of their own, and asset codes are hashed into buckets.
-FEATURED_CLASSES = 6
+# All classes and all asset codes are hashed into buckets, which have the features.
+CLASS_BUCKETS = 16
 ASSET_BUCKETS = 32
 
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 25
 
 
-def predict_profiles(local: DataFrame, profiles: DataFrame) -> DataFrame:
+def predict_profiles(
+    local: DataFrame, profiles: DataFrame, model: str = VALIDATED, lead: float = 1.0
+) -> DataFrame:
     """Each client's ``role``, known ``label``, ``predicted`` profile and the rule's ``baseline``.
 
-    The label is the client's commonest catalogued profile other than the default one.
+    The label is the client's commonest catalogued profile other than the default one. The column
+    ``model`` names the one that predicted; with fewer than two labels that is always the rule.
+
+    Args:
+        model: ``regression``, ``rule``, or ``validated`` to let a trial choose between them.
+        lead: in that trial, a regression fitted without the validation clients must beat the rule
+            on them by more than this many standard deviations.
     """
+    if model not in MODELS:
+        raise ValueError(f"model must be one of {MODELS}")
     clients = stage(_describe_clients(local, profiles))
     training = clients.where("role = 'train'")
     # At most one row per code of the profile catalog.
@@ -47,36 +59,49 @@ def predict_profiles(local: DataFrame, profiles: DataFrame) -> DataFrame:
     ruled = join_lookup(clients, stage(rule), ["main_class"])
     ruled = ruled.withColumn("baseline", F.coalesce("baseline", fallback))
 
-    predictions = _regress(ruled, labels)
-    if predictions is None or not _beats_baseline(predictions):
+    if len(labels) < 2:
+        model = RULE
+    elif model == VALIDATED:
+        model = REGRESSION if _wins_trial(ruled.where("role = 'train'"), labels, lead) else RULE
+    if model == REGRESSION:
+        predictions = _regress(training, ruled, labels)
+    else:
         predictions = ruled.withColumn("predicted", F.col("baseline"))
-    return predictions.select(CLIENT, "role", "label", "predicted", "baseline")
+    named = predictions.withColumn("model", F.lit(model))
+    return named.select(CLIENT, "role", "label", "predicted", "baseline", "model")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """The share of test clients that the predictions, and the simple rule, get right."""
-    return predictions.where("role = 'test'").selectExpr(
-        "count(*) AS n_test_clients",
-        "avg(int(predicted <=> label)) AS accuracy",
-        "avg(int(baseline <=> label)) AS baseline_accuracy",
+    """The share of test clients that the predictions and the rule get right, and the model used."""
+    return predictions.selectExpr(
+        "count_if(role = 'test') AS n_test_clients",
+        "avg(int(predicted <=> label)) FILTER (WHERE role = 'test') AS accuracy",
+        "avg(int(baseline <=> label)) FILTER (WHERE role = 'test') AS baseline_accuracy",
+        "max(model) AS model",
     )
 
 
 def _describe_clients(local: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row of fixed size per client: label, role, main class and the ``x_`` inputs."""
-    classes = local.groupBy("macroactivo").count().orderBy(F.desc("count"), "macroactivo")
-    size = F.expr("greatest(double(aba), 0)")
-    asset = F.expr(f"pmod(hash(cod_activo), {ASSET_BUCKETS})")
-    asset_bit = F.call_function("shiftleft", F.lit(1).cast("long"), asset)
-
-    inputs = [F.log1p(F.avg(size)).alias("x_lot_size"), F.bit_or(asset_bit).alias("asset_bits")]
-    for index, (name, _) in enumerate(classes.take(FEATURED_CLASSES)):
-        in_class = F.col("macroactivo").eqNullSafe(name).cast("int")
-        inputs += [
-            F.avg(in_class).alias(f"x_lot_share_{index}"),
-            (F.sum(size * in_class) / (F.sum(size) + 1)).alias(f"x_value_share_{index}"),
-            F.sqrt(F.bit_count(F.bit_or(asset_bit * in_class))).alias(f"x_variety_{index}"),
-        ]
+    """One row of fixed size per client: label, role, main class and the model's ``inputs``."""
+    bucket = F.expr(f"pmod(hash(macroactivo), {CLASS_BUCKETS}) AS bucket")
+    classes = local.groupBy(CLIENT, bucket).agg(
+        F.count("*").alias("lots"),
+        F.expr("sum(greatest(aba, 0)) AS value"),
+        F.expr(f"bit_or(shiftleft(1L, pmod(hash(cod_activo), {ASSET_BUCKETS}))) AS assets"),
+    )
+    holdings = classes.groupBy(CLIENT).agg(
+        F.expr("map_from_entries(collect_list((bucket, (lots, value, assets)))) AS of_class"),
+        F.sum("lots").alias("lots"),
+        F.sum("value").cast("double").alias("value"),
+        F.bit_or("assets").alias("assets"),
+    )
+    per_class = """array(nvl(of_class[bucket].lots / lots, 0),
+        nvl(of_class[bucket].value / (value + 1), 0),
+        nvl(sqrt(bit_count(of_class[bucket].assets)), 0))"""
+    inputs = f"""concat(array(log1p(value / lots)),
+        flatten(transform(sequence(0, {CLASS_BUCKETS - 1}), bucket -> {per_class})),
+        transform(sequence(0, {ASSET_BUCKETS - 1}), bucket -> double(getbit(assets, bucket))))"""
+    held_back = f"pmod(hash(value, lots), {VALIDATE_EVERY}) = 0"
 
     is_informative = F.col("perfil_riesgo").isNotNull() & (F.col("cod_perfil") != DEFAULT_PROFILE)
     votes = with_profile(local, profiles).select(
@@ -89,39 +114,31 @@ def _describe_clients(local: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(F.col(CLIENT) % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    held_back = F.pmod(F.hash(F.sum("aba"), F.count("*")), F.lit(VALIDATE_EVERY)) == 0
     return (
-        local.groupBy(CLIENT)
-        .agg(*inputs, held_back.alias("held_back"))
+        holdings.selectExpr(CLIENT, f"{inputs} AS inputs", f"{held_back} AS held_back")
         .join(commonest(votes, [CLIENT], ["label", "main_class"]), CLIENT)
         .withColumn("role", role)
     )
 
 
-def _regress(clients: DataFrame, labels: list[str]) -> DataFrame | None:
-    """The clients with the regression's ``predicted`` label; None if there is nothing to learn."""
-    is_lesson = F.expr("role = 'train' AND NOT held_back")
-    if clients.where(is_lesson).select("label").distinct().count() < 2:
-        return None
-    inputs = [column for column in clients.columns if column.startswith("x_")]
-    inputs += [f"getbit(asset_bits, {bucket})" for bucket in range(ASSET_BUCKETS)]
-    examples = clients.withColumn("features", array_to_vector(F.array(*map(F.expr, inputs))))
-
-    codes = F.lit(labels)
-    target = F.array_position(codes, F.col("label")) - 1
+def _regress(lessons: DataFrame, clients: DataFrame, labels: list[str]) -> DataFrame:
+    """The clients with the label ``predicted`` by a regression on the lessons."""
+    codes, features = F.lit(labels), array_to_vector(F.col("inputs")).alias("features")
+    target = (F.array_position(codes, F.col("label")) - 1).alias("target")
     regression = LogisticRegression(
         labelCol="target", family="multinomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
     )
-    model = regression.fit(examples.where(is_lesson).select("features", target.alias("target")))
-    predicted = codes[F.col("prediction").cast("int")].alias("predicted")
-    kept = [CLIENT, "role", "label", "baseline", "held_back"]
-    return checkpoint(model.transform(examples).select(*kept, predicted))
+    fitted = regression.fit(lessons.select(features, target))
+    scored = fitted.transform(clients.select("*", features))
+    return scored.withColumn("predicted", codes[F.col("prediction").cast("int")])
 
 
-def _beats_baseline(predictions: DataFrame) -> bool:
-    """Whether the regression leads on the validation clients by over one standard deviation."""
-    validation = predictions.where("role = 'train' AND held_back AND predicted <> baseline")
-    wins, losses = validation.selectExpr(
+def _wins_trial(training: DataFrame, labels: list[str], lead: float) -> bool:
+    lessons = training.where("NOT held_back")
+    if lessons.select("label").distinct().count() < 2:
+        return False
+    disputed = _regress(lessons, training.where("held_back"), labels).where("predicted <> baseline")
+    wins, losses = disputed.selectExpr(
         "count_if(predicted = label)", "count_if(baseline = label)"
     ).first()
-    return wins - losses > math.sqrt(wins + losses)
+    return wins - losses > lead * math.sqrt(wins + losses)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,12 +13,12 @@ from holdings_spark.ml import kmeans
 from holdings_spark.ml.geometry import (
     Centers,
     Scaler,
+    centers_map,
     centers_of,
-    centers_sql,
     distance_to_own_center,
     nearest_center,
 )
-from holdings_spark.ml.silhouette import silhouettes
+from holdings_spark.ml.silhouette import TOLERANCE, silhouettes
 from holdings_spark.relational.groups import top_per_group
 from holdings_spark.schemas import CLIENT, SEGMENTS, columns_of
 from holdings_spark.sources.scratch import stage
@@ -48,32 +49,63 @@ def with_features(clients: DataFrame) -> DataFrame:
     return clients.withColumns({**floats, "num_activos": F.expr("int(nvl(num_activos, 0))")})
 
 
+def client_features(client_measures: DataFrame) -> DataFrame:
+    """Each client's features, stored once for the passes that follow."""
+    return stage(with_features(client_measures.select(CLIENT, *FEATURES)))
+
+
 def client_points(client_measures: DataFrame) -> DataFrame:
-    """Each client's features and their z-scores, stored once for the passes that follow."""
-    features = stage(with_features(client_measures.select(CLIENT, *FEATURES)))
+    """Each client's features and their z-scores."""
+    features = client_features(client_measures)
     return Scaler.fit(features, FEATURES).transform(features)
 
 
-def segment(
-    points: DataFrame, k: int = N_SEGMENTS, starts: int = STARTS, seed: int = SEED
-) -> DataFrame:
-    """Split clients by k-means into rows of the segment table.
+class SegmentModel(NamedTuple):
+    """All that is needed to give a client its segment."""
+
+    scaler: Scaler
+    centers: Centers
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "SegmentModel":
+        return cls(Scaler(saved["scales"]), dict(saved["centers"]))
+
+    def to_json(self) -> dict:
+        centers = [[label, list(center)] for label, center in self.centers.items()]
+        return {"scales": self.scaler.scales, "centers": centers}
+
+    def with_segment(self, clients: DataFrame) -> DataFrame:
+        points = self.scaler.transform(with_features(clients))
+        return points.withColumn("segmento", nearest_center(AXES, self.centers)["label"])
+
+    def assign(self, clients: DataFrame) -> DataFrame:
+        """Rows of the segment table that put each client in the nearest segment."""
+        return self.with_segment(clients).select(*columns_of(SEGMENTS))
+
+
+def fit_segments(
+    features: DataFrame, k: int = N_SEGMENTS, starts: int = STARTS, seed: int = SEED
+) -> SegmentModel:
+    """Split clients by k-means.
 
     Segments are numbered by ascending mean size, so that the numbers do not depend on the seed.
     There are fewer than ``k`` only if there are fewer distinct points.
     """
-    k = _distinct_points(points, at_most=k)
-    centers: Centers = {}
-    if k:
-        best = kmeans.fit(points, AXES, [k], starts, seed)[k]
-        # Rounded, so that floating-point error does not decide between equal means.
-        centers = _numbered(best.centers, by=best.means.round(12))
-    labelled = points.withColumn("segmento", nearest_center(AXES, centers)["label"])
-    return labelled.select(*columns_of(SEGMENTS))
+    scaler = Scaler.fit(features, FEATURES)
+    points = scaler.transform(features)
+    if not (k := _distinct_points(points, at_most=k)):
+        return SegmentModel(scaler, {})
+    best = kmeans.fit(points, AXES, [k], starts, seed)[k]
+    # Rounded, so that floating-point error does not decide between equal means.
+    return SegmentModel(scaler, _numbered(best.centers, by=best.means.round(12)))
 
 
 def sweep(
-    points: DataFrame, ks: Iterable[int] = SEGMENT_COUNTS, starts: int = STARTS, seed: int = SEED
+    points: DataFrame,
+    ks: Iterable[int] = SEGMENT_COUNTS,
+    starts: int = STARTS,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Fit each k below the number of distinct points: centers, sizes, inertia and silhouette."""
     ks = list(ks)
@@ -85,13 +117,13 @@ def sweep(
     centers = {k: _numbered(fit.centers, by=fit.centers) for k, fit in fits.items()}
     labels = F.array(*(nearest_center(AXES, centers[k])["label"] for k in fits))
     labelled = points.select(*AXES, F.posexplode(labels).alias("clustering", "label"))
-    scores = silhouettes(labelled, AXES, points.count(), n_labels=max(fits))
+    scores = silhouettes(labelled, AXES, tolerance)
 
-    models = ", ".join(
-        f"struct({centers_sql(centers[k])} AS centers, {fit.inertia!r}D AS inertia)"
+    models = [
+        F.struct(centers_map(centers[k]).alias("centers"), F.lit(fit.inertia).alias("inertia"))
         for k, fit in fits.items()
-    )
-    return scores.withColumn("model", F.expr(f"array({models})[clustering]")).selectExpr(
+    ]
+    return scores.withColumn("model", F.array(*models)[F.col("clustering")]).selectExpr(
         "size(model.centers) AS k",
         "label AS segmento",
         "n_points AS n_clients",
@@ -124,9 +156,9 @@ class StoredSegments:
     def centers(self) -> Centers:
         return centers_of(self.points, AXES, "segmento")
 
-    def assign(self, client_measures: DataFrame) -> DataFrame:
-        """Rows of the segment table that put each client in the nearest stored segment."""
-        return self._with_segment(client_measures).select(*columns_of(SEGMENTS))
+    @property
+    def model(self) -> SegmentModel:
+        return SegmentModel(self._scaler, self.centers)
 
     def inertia(self) -> DataFrame:
         """Each segment's center and the sum of its members' squared distances to it."""
@@ -138,11 +170,10 @@ class StoredSegments:
         )
         return segments.withColumn("inercia_total", segments.select(F.sum("inercia")).scalar())
 
-    def silhouette(self) -> DataFrame:
+    def silhouette(self, tolerance: float = TOLERANCE) -> DataFrame:
         """How well each segment, and the whole segmentation, is separated: from -1 to 1."""
-        n_points, n_labels = self.points.selectExpr("count(*)", "count(DISTINCT segmento)").first()
         labelled = self.points.selectExpr(*AXES, "0 AS clustering", "segmento AS label")
-        return silhouettes(labelled, AXES, n_points, n_labels).selectExpr(
+        return silhouettes(labelled, AXES, tolerance).selectExpr(
             "label AS segmento", "n_points AS n_clients", "silhouette", "silhouette_total"
         )
 
@@ -167,7 +198,7 @@ class StoredSegments:
 
     def migration(self, client_measures: DataFrame) -> DataFrame:
         """Clients and assets by stored segment and by the one that today's holdings point to."""
-        today = self._with_segment(client_measures.withColumn("exact_aum", F.col("aum_total")))
+        today = self.model.with_segment(client_measures.withColumn("exact_aum", F.col("aum_total")))
         after = today.selectExpr(CLIENT, "segmento AS new_segmento", "exact_aum", "true AS is_live")
         before = self._table.selectExpr(CLIENT, "segmento AS old_segmento", "true AS is_stored")
         status = F.when(F.isnull("is_stored"), "new").when(F.isnull("is_live"), "gone")
@@ -177,10 +208,6 @@ class StoredSegments:
             .agg(F.count("*").alias("n_clients"), total_or_zero("exact_aum").alias("aum_total"))
         )
 
-    def _with_segment(self, clients: DataFrame) -> DataFrame:
-        points = self._scaler.transform(with_features(clients))
-        return points.withColumn("segmento", nearest_center(AXES, self.centers)["label"])
-
 
 def _members(segments: DataFrame) -> DataFrame:
     return with_features(segments.where("segmento IS NOT NULL"))

@@ -33,10 +33,19 @@ def read_local_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliveries(spark, data_dir, RAW_LOCAL).rows(RAW_LOCAL)
 
 
-def read_international_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered dollar lines in the raw columns. What was skipped, and why, is logged."""
-    deliveries = _deliveries(spark, data_dir, RAW_INTERNATIONAL)
-    by_reason = deliveries.skipped().groupBy("reason").agg(F.sum("n_lines"), F.count("*"))
+def read_international_extracts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The delivered dollar lines in the raw columns.
+
+    Publishes ``skipped_files``, with the number of unread lines per file and reason, and each bad
+    line with its bytes in ``skipped_lines``. The totals are logged.
+    """
+    deliveries = _deliveries(spark, data_dir, RAW_INTERNATIONAL).split_once()
+    with output_store(spark, output, "skipped-extracts").commit() as commit:
+        tables = {"skipped_files": deliveries.skipped(), "skipped_lines": deliveries.bad_lines()}
+        skipped = commit.replace_all(tables)["skipped_files"]
+    by_reason = skipped.groupBy("reason").agg(F.sum("n_lines"), F.count("*"))
     for reason, n_lines, n_files in sorted(by_reason.collect()):
         log.warning("skipped %d lines of %d dollar files: %s", n_lines, n_files, reason)
     return deliveries.rows(RAW_INTERNATIONAL)
@@ -94,16 +103,16 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
         settled = earlier.join(done, DELIVERY, "left_semi")
         lines = join_lookup(lines, done, DELIVERY, "left_anti")
 
-    deliveries = Deliveries.read(lines, EXTRACT_FILES.values())
-    bad_lines = stage(deliveries.bad_lines())
-    report = deliveries.load_report(bad_lines)
+    deliveries = Deliveries.read(lines, EXTRACT_FILES.values()).split_once()
+    bad_lines, report = deliveries.bad_lines(), deliveries.load_report()
+    tables = {table: deliveries.rows(table).drop("num_linea") for table in EXTRACT_FILES.values()}
+    tables[QUARANTINE] = bad_lines
     with store.commit() as commit:
         report = commit.replace(REPORT, report if settled is None else report.unionByName(settled))
-        loaded = _loaded_deliveries(report)
-        accepted = deliveries.only(loaded)
-        tables = {table: accepted.rows(table).drop("num_linea") for table in EXTRACT_FILES.values()}
-        tables[QUARANTINE] = join_lookup(bad_lines, loaded, DELIVERY, "left_semi")
-        commit.append_all(tables)
+        loaded = stage(_loaded_deliveries(report))
+        commit.append_all(
+            {name: join_lookup(df, loaded, DELIVERY, "left_semi") for name, df in tables.items()}
+        )
         commit.replace(PENDING_QUARANTINE, join_lookup(bad_lines, loaded, DELIVERY, "left_anti"))
 
     problems = report.where("status IN ('absent', 'refused')").groupBy("archivo", "status").count()

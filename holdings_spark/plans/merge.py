@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdings_spark.functions.cells import date_literal
 from holdings_spark.operators import merging
 from holdings_spark.operators.cleaning import FEEDS, Feed
+from holdings_spark.plans.layers import Layers
 from holdings_spark.plans.workspace import Inputs, output_store
 from holdings_spark.relational.joins import union_all
 from holdings_spark.session import concurrently
+from holdings_spark.sources.scratch import stage
 from holdings_spark.sources.store import Commit
 
 
@@ -18,13 +19,20 @@ def merge_new_extracts(spark: SparkSession, data_dir: str, output: str | None =
     The first run copies the data folder's stored histories to ``output`` as it merges. Later runs
     merge into that copy and rewrite only the dates that the extracts touch. Both histories and the
     run's rejected rows are published together, and merging the same extracts again changes nothing.
+    If ``output`` is the final layer of a refresh, its published tables and views follow.
 
     Returns one row per currency, client and date, telling whether it was added, replaced or kept.
     """
     inputs = Inputs(spark, data_dir)
     store = output_store(spark, output, "merged-histories")
+
+    def merge(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        return merge_feed(inputs, commit, feed, inputs.table(feed.raw_table))
+
     with store.commit() as commit:
-        sides = concurrently(spark, lambda feed: _merge(inputs, commit, feed), FEEDS)
+        sides = concurrently(spark, merge, FEEDS)
+    if layers := Layers.around(store):
+        layers.publish_views()
     return union_all(
         merging.snapshot_actions(stored, new, store.read(feed.table), feed.amount).select(
             F.lit(feed.currency).alias("moneda"), "*"
@@ -33,20 +41,20 @@ def merge_new_extracts(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _merge(inputs: Inputs, commit: Commit, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Write one merged history, and return its stored and its new rows."""
-    typed = feed.to_types(feed.clean(inputs.table(feed.raw_table)), once=True)
-    commit.replace(feed.rejects_table, typed.rejects)
-    new = typed.accepted
-
-    is_first_run = not commit.store.has(feed.table)
-    stored = inputs.table(feed.table) if is_first_run else commit.store.read(feed.table)
-    # At most one row per calendar day. As constants, the dates prune the stored partitions.
-    dates = [date_literal(row.fecha) for row in new.select("fecha").distinct().collect()]
-    is_touched = F.col("fecha").isin(dates)
-    merged = merging.replace_snapshots(stored.where(is_touched), new)
-    if is_first_run:
-        commit.replace(feed.table, merged.unionByName(stored.where(~is_touched)))
-    else:
-        commit.replace_dates(feed.table, merged)
+def merge_feed(
+    inputs: Inputs, commit: Commit, feed: Feed, raw: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Clean raw rows and write the merged history. Returns its stored and its new rows."""
+    new, rejects = feed.to_types(feed.clean(raw)).split(stage)
+    commit.replace(feed.rejects_table, rejects)
+    if not commit.store.has(feed.table):
+        stored = inputs.table(feed.table)
+        commit.replace(feed.table, merging.replace_snapshots(stored, new))
+        return stored, new
+
+    stored = commit.store.read(feed.table)
+    # At most one row per calendar day. Spark prunes partitions by a broadcast that has a filter.
+    dates = stage(new.groupBy("fecha").count()).where("count > 0")
+    touched = stored.join(F.broadcast(dates), "fecha", "left_semi").select(stored.columns)
+    commit.replace_dates(feed.table, merging.replace_snapshots(touched, new))
     return stored, new

@@ -1,7 +1,5 @@
 """A first look at the input tables, before any cleaning."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.operators import profiling, sketches
@@ -25,8 +23,6 @@ TELLING_COLUMNS = {
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
 
-log = logging.getLogger(__name__)
-
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw history, as a control figure for a load."""
@@ -64,7 +60,7 @@ def profile_inputs(spark: SparkSession, data_dir: str, output: str | None = None
     """Profile the five input tables and return the size, gaps and apparent type of each column.
 
     Publishes ``profile``, ``value_counts``, ``catalog_previews`` and ``history_samples``. The last
-    two hold five rows of each table, and are logged as well.
+    two hold five rows of each table, and are shown as well.
     """
     inputs = Inputs(spark, data_dir)
 
@@ -79,9 +75,8 @@ def profile_inputs(spark: SparkSession, data_dir: str, output: str | None = None
     }
     with output_store(spark, output, "profile").commit() as commit:
         written = commit.replace_all(tables)
-    if log.isEnabledFor(logging.INFO):
-        for row in written["catalog_previews"].collect() + written["history_samples"].collect():
-            log.info("%s", {name: cell for name, cell in row.asDict().items() if cell is not None})
+    for table, of_tables in [("catalog_previews", CATALOGS), ("history_samples", RAW_HISTORIES)]:
+        written[table].show(SAMPLE_SIZE * len(of_tables), truncate=40)
     return written["profile"]
 
 

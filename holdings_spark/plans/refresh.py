@@ -1,28 +1,43 @@
-"""The whole batch: from five CSV extracts to typed histories and published views.
+"""The whole batch: from CSV extracts to typed histories, published views and segments.
 
 The output location has one folder, and the catalog one database, per layer:
 
-* ``raw``: the five files as text;
+* ``raw``: the files as text;
 * ``clean``: both histories as repaired, deduplicated text;
-* ``final``: the typed histories, their rejected rows and the catalogs. This folder serves as the
-  data folder of the other queries;
-* ``views``: the eight portfolio views. The five of the current date are stored, so that a dashboard
-  does not compute them again for every request.
+* ``final``: the typed histories, their rejected rows, the catalogs and the segments. This folder
+  serves as the data folder of the other queries;
+* ``views``: the eight portfolio views.
 """
 
 import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdings_spark.operators import profiling
 from holdings_spark.operators.cleaning import FEEDS, Feed
-from holdings_spark.operators.merging import require_key
+from holdings_spark.operators.merging import relabel, require_key
 from holdings_spark.plans import views
-from holdings_spark.schemas import CATALOGS, EXTRACT_FILES, RAW_HISTORIES
+from holdings_spark.plans.ingest import load_lines
+from holdings_spark.plans.layers import FINAL, VIEWS, Layers
+from holdings_spark.plans.merge import merge_feed
+from holdings_spark.plans.segments import rescore_clients
+from holdings_spark.plans.workspace import Inputs
+from holdings_spark.schemas import (
+    CATALOGS,
+    CLIENT,
+    DATED_TABLES,
+    EXTRACT_FILES,
+    EXTRACT_LINES,
+    RAW_HISTORIES,
+    SEGMENTS,
+)
 from holdings_spark.session import concurrently
 from holdings_spark.sources.csv_files import ExtractFolder
-from holdings_spark.sources.store import Commit, Store
+from holdings_spark.sources.deliveries import read_delivery_folders
+from holdings_spark.sources.scratch import new_location, stage, staging
+from holdings_spark.sources.store import Commit
 
 log = logging.getLogger(__name__)
 
@@ -44,44 +59,92 @@ def refresh(
         database_prefix: put before the layers' database names, to keep several refreshes apart.
 
     Raises:
-        DataQualityError: a file has an unknown column, or a catalog has a null or repeated code or
-            a null label. An absent file only draws a warning, and its table is empty.
+        DataQualityError: a file has invalid bytes, a broken quote or an unknown column, or a
+            catalog has a null or repeated code or a null label. An absent file only draws a
+            warning, and its table is empty.
     """
     extracts = ExtractFolder(spark, input_dir, encodings or {})
     for file in extracts.absent_files:
         log.warning("%s is absent from %s and is skipped", file, input_dir)
-    source = extracts.fingerprint()
+    layers, source = Layers(spark, output, database_prefix), extracts.fingerprint()
 
     def layer(name: str, build: Callable[..., None], *inputs) -> Commit:
-        store = Store(spark, f"{output.rstrip('/')}/{name}")
+        store = layers.store(name)
         commit = store.latest("source")
-        if commit is None or commit.notes["source"] != source:
+        if commit and commit.notes["source"] == source:
+            store.register()
+        else:
             with store.commit(source=source) as commit:
                 build(commit, *inputs)
-        commit.register(database_prefix + name)
         return commit
 
     raw = layer("raw", _load, extracts)
     histories = {table: raw.read(table) for table in RAW_HISTORIES}
     for table, n_rows in profiling.row_counts(histories).collect():
         log.info("%s has %d rows", table, n_rows)
-    clean = layer("clean", _clean, raw)
-    final = layer("final", _finalize, raw, clean)
-    published = layer("views", _summarize, final)
-    views.define_history_views(spark, f"{database_prefix}final", f"{database_prefix}views")
-    for name in views.VIEWS:
-        spark.table(f"`{database_prefix}views`.{name}").createOrReplaceTempView(name)
-    return published.read(views.METRICS_VIEW)
+    layer(FINAL, _finalize, raw, layer("clean", _clean, raw))
+    layers.publish_views()
+    return layers.table(VIEWS, views.METRICS_VIEW)
+
+
+def refresh_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries_dir: str | None = None,
+    database_prefix: str = "",
+) -> DataFrame:
+    """Take delivered CSV files into the stored histories, the views and the segment table.
+
+    The first run publishes copies of the data folder's stored tables as the ``final`` and ``views``
+    layers. Every run loads the new deliveries into the ``deliveries`` layer, with their report and
+    quarantine. It then cleans the raw histories with all delivered lines added, merges them in,
+    updates the catalogs, and puts the current clients in the existing segments. Each step can be
+    repeated, so a run that stopped is simply started again.
+
+    Returns the published segment table, with what the published views say about each client.
+
+    Args:
+        deliveries_dir: holds the files in a folder per delivery number. By default they are the
+            data folder's ``extracto_lineas``.
+        database_prefix: put before the layers' database names, to keep several refreshes apart.
+    """
+    given = Inputs(spark, data_dir)
+    layers = Layers(spark, output or new_location(spark, "refresh"), database_prefix)
+    final, delivered = layers.store(FINAL), layers.store("deliveries")
+    if lacking := [name for name in (*DATED_TABLES, *CATALOGS, SEGMENTS) if not final.has(name)]:
+        with final.commit() as commit:
+            commit.replace_all(given.tables(*lacking))
+    layers.publish_views()
+
+    if deliveries_dir:
+        load_lines(stage(read_delivery_folders(spark, deliveries_dir)), delivered)
+    else:
+        load_lines(given.table(EXTRACT_LINES), delivered)
+
+    def merge(feed: Feed) -> None:
+        lines = delivered.read(feed.raw_table).drop("id_entrega")
+        merge_feed(given, commit, feed, given.table(feed.raw_table).unionByName(lines))
+
+    with final.commit() as commit:
+        commit.replace_all({c: relabel(final.read(c), delivered.read(c)) for c in CATALOGS})
+        concurrently(spark, merge, FEEDS)
+    layers.publish_views()
+    rescore_clients(given, final, layers.table(VIEWS, views.METRICS_VIEW))
+    return _published_clients(layers)
 
 
 def _load(commit: Commit, extracts: ExtractFolder) -> None:
     def load(file: str) -> None:
         table = EXTRACT_FILES[file]
-        rows = commit.replace(table, extracts.read(file))
+        rows = commit.replace(table, files.rows(file))
         if catalog := CATALOGS.get(table):
             require_key(rows, catalog.code, file, filled=[catalog.label])
 
-    concurrently(commit.store.spark, load, EXTRACT_FILES)
+    with staging(commit.store.spark) as stage_briefly:
+        files = extracts.read(stage_briefly)
+        files.require_sound()
+        concurrently(commit.store.spark, load, EXTRACT_FILES)
 
 
 def _clean(commit: Commit, raw: Commit) -> None:
@@ -92,12 +155,20 @@ def _clean(commit: Commit, raw: Commit) -> None:
 
 
 def _finalize(commit: Commit, raw: Commit, clean: Commit) -> None:
-    tables = {catalog: raw.read(catalog) for catalog in CATALOGS}
-    for feed in FEEDS:
-        tables |= feed.typed_tables(clean.read(feed.clean_table))
-    commit.replace_all(tables)
-
-
-def _summarize(commit: Commit, final: Commit) -> None:
-    current = views.portfolio_current(commit.store.spark, final.store.location)
-    commit.replace_all(views.summary_views(commit.replace(views.CURRENT_VIEW, current)))
+    def finalize(feed: Feed) -> None:
+        commit.replace_all(feed.typed_tables(clean.read(feed.clean_table), stage_briefly))
+
+    commit.replace_all({catalog: raw.read(catalog) for catalog in CATALOGS})
+    with staging(commit.store.spark) as stage_briefly:
+        concurrently(commit.store.spark, finalize, FEEDS)
+
+
+def _published_clients(layers: Layers) -> DataFrame:
+    sizes = layers.table(VIEWS, views.TOTAL_VIEW).groupBy(CLIENT)
+    labels = [CLIENT, "true AS is_current", "perfil_riesgo", "banca"]
+    return (
+        layers.table(FINAL, SEGMENTS)
+        .join(sizes.agg(F.count("*").alias("n_positions")), CLIENT, "left")
+        .join(layers.table(VIEWS, views.METRICS_VIEW).selectExpr(*labels), CLIENT, "left")
+        .fillna({"n_positions": 0, "is_current": False})
+    )

@@ -10,6 +10,7 @@ from holdings_spark.operators.portfolio import select_positions
 from holdings_spark.plans.workspace import Inputs, output_store
 from holdings_spark.relational.sampling import first_rows
 from holdings_spark.schemas import CLIENT
+from holdings_spark.sources.scratch import checkpoint
 
 # The range of a single panel when none is given. Both ends are included; None leaves one open.
 DEFAULT_START = date(2024, 1, 31)
@@ -55,10 +56,11 @@ def class_share(
     data_dir: str,
     start: date | None = DEFAULT_START,
     end: date | None = DEFAULT_END,
+    clients: Collection[int] | None = None,
 ) -> DataFrame:
     """Each client's peso value over a date range by asset class, with percentages."""
     pesos = Inputs(spark, data_dir).local_positions()
-    return report.class_share(select_positions(pesos, start=start, end=end))
+    return report.class_share(select_positions(pesos, clients, start, end))
 
 
 def usd_holdings_sorted(
@@ -66,10 +68,11 @@ def usd_holdings_sorted(
     data_dir: str,
     start: date | None = DEFAULT_START,
     end: date | None = DEFAULT_END,
+    clients: Collection[int] | None = None,
 ) -> DataFrame:
     """Each client's dollar value over a date range by asset, smallest first."""
     dollars = Inputs(spark, data_dir).international_positions()
-    return report.usd_holdings(select_positions(dollars, start=start, end=end))
+    return report.usd_holdings(select_positions(dollars, clients, start, end))
 
 
 def top_local_assets(
@@ -78,10 +81,39 @@ def top_local_assets(
     start: date | None = DEFAULT_START,
     end: date | None = DEFAULT_END,
     n: int = report.TOP_ASSETS,
+    clients: Collection[int] | None = None,
 ) -> DataFrame:
     """Each client's largest peso assets over a date range, formatted for display."""
     pesos = Inputs(spark, data_dir).local_positions()
-    return report.top_local_assets(select_positions(pesos, start=start, end=end), n)
+    return report.top_local_assets(select_positions(pesos, clients, start, end), n)
+
+
+def client_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    client: int | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Answer a dashboard request: one client's cards, classes, dollar holdings and top assets.
+
+    The range covers all dates by default. Nothing is published. There are no rows without a client,
+    or if it has no position in the range.
+    """
+    inputs = Inputs(spark, data_dir)
+    own = select_positions(inputs.positions(), [] if client is None else [client], start, end)
+    return report.dashboard(checkpoint(inputs.labelled(report.holdings(own))))
+
+
+def busiest_client_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = DEFAULT_START,
+    end: date | None = DEFAULT_END,
+) -> DataFrame:
+    """The dashboard of the client with the most positions, which is the heaviest request."""
+    busiest = portfolio.busiest_client(Inputs(spark, data_dir).positions()).first()
+    return client_dashboard(spark, data_dir, busiest[CLIENT] if busiest else None, start, end)
 
 
 def client_report(
@@ -97,12 +129,12 @@ def client_report(
     Publishes ``headline``, ``class_share``, ``usd_holdings`` and ``top_local_assets`` together.
     """
     inputs = Inputs(spark, data_dir)
-    positions = select_positions(inputs.positions(), clients, start, end)
+    held = checkpoint(report.holdings(select_positions(inputs.positions(), clients, start, end)))
     panels = {
-        "headline": report.headline(inputs.labelled(positions)),
-        "class_share": report.class_share(positions),
-        "usd_holdings": report.usd_holdings(positions),
-        "top_local_assets": report.top_local_assets(positions),
+        "headline": report.headline(inputs.labelled(held)),
+        "class_share": report.class_share(held),
+        "usd_holdings": report.usd_holdings(held),
+        "top_local_assets": report.top_local_assets(held),
     }
     with output_store(spark, output, "client-report").commit() as commit:
         return commit.replace_all(panels)["headline"]

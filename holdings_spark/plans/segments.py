@@ -6,14 +6,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from holdings_spark.ml.neighbors import nearest_neighbors
+from holdings_spark.ml.silhouette import TOLERANCE
 from holdings_spark.operators import merging, recommendations, risk_model, segments
-from holdings_spark.operators.segments import AXES, StoredSegments
+from holdings_spark.operators.segments import AXES, SegmentModel, StoredSegments
 from holdings_spark.plans.workspace import Inputs, output_store
 from holdings_spark.schemas import CLIENT, LOCAL, PROFILES, SEGMENTS
 from holdings_spark.sources.scratch import stage
-from holdings_spark.sources.store import Commit
+from holdings_spark.sources.store import Commit, Store
 from holdings_spark.sources.tables import empty_table
 
+# The note of a commit that holds the model behind its segments.
+MODEL_NOTE = "segment_model"
+
 log = logging.getLogger(__name__)
 
 
@@ -34,14 +38,16 @@ def segment_clients(
     """Segment the current clients by k-means, and return their segments and features.
 
     Publishes ``cliente_segmento`` with these clients upserted, and ``segment_profile``. With a
-    ``database``, such as ``final``, SQL users find both there.
+    ``database``, such as ``final``, SQL users find both there. The model is saved for later
+    upserts.
     """
-    segmented = segments.segment(_current_points(spark, data_dir), k, starts, seed)
-    with output_store(spark, output, "segments").commit() as commit:
-        save_segments(Inputs(spark, data_dir), commit, segmented)
+    inputs = Inputs(spark, data_dir)
+    features = segments.client_features(inputs.current_measures())
+    model = segments.fit_segments(features, k, starts, seed)
+    segmented = model.assign(features)
+    with output_store(spark, output, "segments", database).commit() as commit:
+        _save_segments(inputs, commit, model, segmented)
         profile = commit.replace("segment_profile", segments.profile(segmented))
-    if database:
-        commit.register(database)
     for row in sorted(profile.take(k)):
         log.info("segment %s", row.asDict())
     return segmented
@@ -53,26 +59,46 @@ def segment_count_sweep(
     ks: Collection[int] = segments.SEGMENT_COUNTS,
     seed: int = segments.SEED,
     starts: int = segments.STARTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Fit several numbers of segments and score each by inertia and silhouette, to choose one."""
-    return segments.sweep(_current_points(spark, data_dir), ks, starts, seed)
+    """Fit several numbers of segments and score each by inertia and silhouette, to choose one.
+
+    The silhouettes are computed to within ``tolerance``.
+    """
+    return segments.sweep(_current_points(spark, data_dir), ks, starts, seed, tolerance)
 
 
 def upsert_client_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Put current clients in the data folder's segments without refitting, and upsert them.
+    """Put current clients in the existing segments without refitting, and upsert them.
 
-    Publishes and returns ``cliente_segmento``.
+    The segments are those last saved in ``output``, or else those of the data folder's table.
+    Publishes and returns ``cliente_segmento``. SQL users find it in ``database``, or in the one
+    that ``output`` already has.
     """
     inputs = Inputs(spark, data_dir)
-    batch = stage(_stored(spark, data_dir).assign(inputs.current_measures()))
-    with output_store(spark, output, "segments").commit() as commit:
-        return save_segments(inputs, commit, batch)
+    store = output_store(spark, output, "segments", database)
+    return rescore_clients(inputs, store, inputs.current_measures())
+
+
+def rescore_clients(inputs: Inputs, store: Store, client_measures: DataFrame) -> DataFrame:
+    """Upsert clients by the store's model, or by that implied by the data folder's segments."""
+    if saved := store.latest(MODEL_NOTE):
+        model = SegmentModel.from_json(saved.notes[MODEL_NOTE])
+    else:
+        model = StoredSegments(inputs.table(SEGMENTS)).model
+    batch = stage(model.assign(client_measures))
+    with store.commit() as commit:
+        return _save_segments(inputs, commit, model, batch)
 
 
-def save_segments(inputs: Inputs, commit: Commit, batch: DataFrame) -> DataFrame:
+def _save_segments(
+    inputs: Inputs, commit: Commit, model: SegmentModel, batch: DataFrame
+) -> DataFrame:
     """Upsert into the store's segment table, which starts as the data folder's or else empty."""
+    if model.centers:
+        commit.notes[MODEL_NOTE] = model.to_json()
     if commit.store.has(SEGMENTS):
         stored = commit.store.read(SEGMENTS)
     else:
@@ -93,9 +119,11 @@ def segment_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir).inertia()
 
 
-def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the stored segments are separated, by the Euclidean silhouette."""
-    return _stored(spark, data_dir).silhouette()
+def segment_silhouette(
+    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """How well the stored segments are separated: the Euclidean silhouette, within a tolerance."""
+    return _stored(spark, data_dir).silhouette(tolerance)
 
 
 def segment_outliers(
@@ -129,19 +157,28 @@ def similar_clients(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 
 def predict_risk_profile(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = risk_model.VALIDATED,
+    lead: float = 1.0,
 ) -> DataFrame:
     """Learn risk profiles from peso holdings, and suggest one for every client.
 
-    Publishes ``predictions``, and in ``accuracy`` the test score beside that of a simple rule.
+    Publishes ``predictions``, and in ``accuracy`` the model used and its test score beside the
+    rule's.
+
+    Args:
+        model: ``regression``, the simple ``rule``, or ``validated``: the regression if it beats the
+            rule on validation clients by over ``lead`` standard deviations.
     """
     inputs = Inputs(spark, data_dir)
-    predictions = risk_model.predict_profiles(inputs.table(LOCAL), inputs.table(PROFILES))
+    predictions = risk_model.predict_profiles(*inputs.tables(LOCAL, PROFILES).values(), model, lead)
     with output_store(spark, output, "risk-profiles").commit() as commit:
         predictions = commit.replace("predictions", predictions)
         accuracy = commit.replace("accuracy", risk_model.accuracy(predictions))
     log.info("risk profile model: %s", accuracy.first().asDict())
-    return predictions.drop("baseline")
+    return predictions.drop("baseline", "model")
 
 
 def _current_points(spark: SparkSession, data_dir: str) -> DataFrame:

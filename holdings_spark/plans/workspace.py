@@ -48,8 +48,10 @@ class Inputs:
         return portfolio.with_bank(with_profile, self.table(BANKS))
 
 
-def output_store(spark: SparkSession, output: str | None, job: str) -> Store:
+def output_store(
+    spark: SparkSession, output: str | None, job: str, database: str | None = None
+) -> Store:
     """The store at ``output``, or a new one in the cluster's shared folder."""
-    store = Store(spark, output or new_location(spark, job))
+    store = Store(spark, output or new_location(spark, job), database)
     log.info("%s writes to %s", job, store.location)
     return store

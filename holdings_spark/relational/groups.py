@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdings_spark.relational.joins import join_null_safe
-from holdings_spark.relational.skew import hottest
-from holdings_spark.sources.scratch import checkpoint
+from holdings_spark.relational.skew import find_hot_keys, hottest
+from holdings_spark.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
@@ -24,29 +24,36 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, n: int) -> Dat
 def numbered(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group from 1 in ``place``; without ``by`` the table is one group.
 
-    The sorted table is cut into even slices that are numbered independently. A group that spans
-    slices then adds the number of its rows in the earlier ones. Only one group can cross each cut,
-    so there are fewer such offsets than slices, and they are broadcast.
+    Ordinary groups use a window, and hot ones are sorted in even slices. Either way a row is
+    shuffled once.
     """
-    group = [*by, "_whole"]
-    cut = df.repartitionByRange(*by, *order)
-    # The cuts come from a random sample. The checkpoint fixes them for both uses below.
-    sliced = checkpoint(cut.withColumns({"_whole": F.lit(True), "_slice": F.spark_partition_id()}))
-
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .count()
-        .select(*by, "_slice", F.sum("count").over(earlier).alias("_offset"))
-        .where("_offset > 0")
-    )
-    within_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order))
-    ranked = sliced.withColumn("place", within_slice)
-    return (
-        join_null_safe(ranked, F.broadcast(offsets), [*by, "_slice"], "left")
-        .withColumn("place", F.col("place") + F.coalesce("_offset", F.lit(0)))
-        .drop("_whole", "_slice", "_offset")
-    )
+    if not by:
+        return _numbered_in_slices(df, by, order)
+    rows = stage(df)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
+    if (hot := find_hot_keys(rows, by)) is None:
+        return rows.withColumn("place", place)
+    ordinary = rows.where(~hot.matches).withColumn("place", place)
+    return ordinary.unionByName(_numbered_in_slices(rows.where(hot.matches), by, order))
+
+
+def _numbered_in_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Count the rows within sorted slices, and shift each group's counts in each slice.
+
+    There is one shift per slice and at most one more per group. The groups here are few, so the
+    shifts are broadcast.
+    """
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    counters = {"_slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    # The cuts come from a random sample. Storing the slices fixes them for both uses below.
+    sliced = stage(ordered.withColumns(counters))
+
+    size, last = F.count("*").alias("_size"), F.max("place").alias("_last")
+    runs = sliced.groupBy(*by, "_slice").agg(size, last)
+    last_place = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice"))
+    shifts = runs.select(*by, "_slice", (last_place - F.col("_last")).alias("_shift"))
+    shifted = join_null_safe(sliced, F.broadcast(shifts), [*by, "_slice"], "inner")
+    return shifted.withColumn("place", F.col("place") + F.col("_shift")).drop("_slice", "_shift")
 
 
 def with_group_total(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdings_spark.sources.scratch import stage
+
 _BUCKETS = 16_384
 
 
@@ -31,15 +33,15 @@ def random_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     content = F.expr(f"struct({', '.join(f'`{c}`, isnull(`{c}`)' for c in df.columns)})")
     hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), content))
     hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(_BUCKETS)))
-    loads = hashed.groupBy("_bucket").agg(F.count("*").alias("_load"))
+    loads = stage(hashed.groupBy("_bucket").agg(F.count("*").alias("_load")))
 
     # By this time 2n + 100 rows are expected; the chance of fewer than n is below 1e-30.
-    expected, rows = 2 * n + 100, F.count("*")
+    expected, rows = 2 * n + 100, F.sum("_load")
     horizon = F.when(rows > expected, -F.log1p(-expected / rows)).otherwise(math.inf)
     earliest = _wait(F.lit(1)) / F.col("_load")
     contenders = (
         hashed.join(F.broadcast(loads), "_bucket")
-        .where(earliest < df.select(horizon).scalar())
+        .where(earliest < loads.select(horizon).scalar())
         .groupBy(*df.columns, "_hash")
         .agg(F.count("*").alias("_copies"))
     )

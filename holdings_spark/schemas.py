@@ -62,6 +62,11 @@ EXTRACT_FILES = {
     "historico_aba_macroactivos.csv": RAW_LOCAL,
     "historico_aba_usd_internacional.csv": RAW_INTERNATIONAL,
 }
+FILE_OF = {table: file for file, table in EXTRACT_FILES.items()}
+CATALOG_FILES = tuple(FILE_OF[table] for table in CATALOGS)
+
+# Offices export this file as Latin-1, and all others as UTF-8.
+LATIN_1_FILE = FILE_OF[ASSETS]
 
 
 def _schema(*columns: str | tuple[str, DataType]) -> StructType:

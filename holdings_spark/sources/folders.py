@@ -24,6 +24,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether a glob pattern matches anything in the folder."""
+        return bool(self._fs.globStatus(self._entry(pattern)))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

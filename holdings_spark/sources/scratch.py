@@ -34,7 +34,7 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
     """Compute a result once, as a Parquet table that lasts until the application ends.
 
     Best for a lookup, or a table read often: the optimizer knows its true size, and later steps
@@ -43,7 +43,7 @@ def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     spark = df.sparkSession
     folder = Folder(spark, new_location(spark, "staged"))
     folder.create_temporary()
-    return _write(df, folder.path, compression)
+    return _write(df, folder.path, compression, partition_by)
 
 
 @contextmanager
@@ -72,6 +72,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _write(df: DataFrame, path: str, compression: str) -> DataFrame:
-    df.write.parquet(path, mode="append", compression=compression)
+def _write(df: DataFrame, path: str, compression: str, column: str | None = None) -> DataFrame:
+    df.write.parquet(path, mode="append", partitionBy=column, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

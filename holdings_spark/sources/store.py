@@ -1,26 +1,30 @@
 """All-or-nothing output on plain Parquet.
 
 A job writes each of its tables to a new folder ``<table>/commit=<n>`` and adds the manifest
-``_commits/<n>.json`` last. Readers ignore folders without a manifest, so the tables appear together
-or not at all, and a job that stops leaves the earlier output whole. Nothing is overwritten or
-deleted. A location has one writer at a time.
+``_commits/<n>.json`` last. The manifest lists the folders that make up every table from then on, so
+a reader needs only the newest one. The tables appear together or not at all, and a job that stops
+leaves the earlier output whole. Nothing is overwritten or deleted. A location has one writer at a
+time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdings_spark.schemas import DATED_TABLES, select_nothing
+from holdings_spark.schemas import CLIENT, DATED_TABLES, select_nothing
 from holdings_spark.session import concurrently
 from holdings_spark.sources.folders import Folder
 
 # After this many upserts a table is written out in full, so that reading it stays cheap.
 MAX_PENDING_UPSERTS = 8
+# This many added folders of one tier are merged into one of the next tier. The folders of a table,
+# and the times a row is rewritten, then grow with the logarithm of the number of commits.
+FOLDERS_PER_TIER = 16
 
 
 @dataclass
@@ -28,19 +32,31 @@ class Commit:
     """Tables that become visible together, and a job's own notes about them.
 
     Where a method that writes returns rows, they are read back from their new files.
+
+    Attributes:
+        tables: for every table of the store, its ``schema`` and its ``parts``. A part is the folder
+            of a ``commit`` with its ``tier``, the ``keys`` by which it overrides earlier rows, if
+            any, and in a dated table the ``dates`` that it still holds and those ``replaced``
+            since.
+        noted: the newest commit that carries each note.
     """
 
     store: "Store"
     number: int
-    notes: dict
-    tables: dict
+    notes: dict = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
+    noted: dict = field(default_factory=dict)
+    database: str | None = None
 
     def path(self, table: str) -> str:
-        return f"{self.store.location}/{table}/commit={self.number}"
+        return self.store.path(table, self.number)
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
+    def parts(self, table: str) -> list[dict]:
+        return self.tables.get(table, {}).get("parts", [])
+
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote."""
         return self.store.spark.read.schema(self.schema(table)).parquet(self.path(table))
@@ -52,7 +68,7 @@ class Commit:
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table."""
-        self._write(table, df, mode="replace")
+        self._write(table, df, earlier=[], tier=None)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -62,7 +78,7 @@ class Commit:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df`` to the table."""
-        self._write(table, df, mode="append")
+        self._write(table, df, self.parts(table))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add to several independent tables at once."""
@@ -70,111 +86,186 @@ class Commit:
 
     def replace_dates(self, table: str, df: DataFrame) -> None:
         """Replace the dates that occur in ``df``. The files of other dates are not touched."""
-        self._write(table, df, mode="replace_dates")
+        if _keys(self.parts(table)):
+            # Leaving out an upserted row would bring back the row that it overrides.
+            dates = df.select("fecha").distinct()
+            others = self.store.read(table).join(dates, "fecha", "left_anti")
+            self.replace(table, df.unionByName(others))
+            return
+        *earlier, new = self._write(table, df, self.parts(table))
+        for part in earlier:
+            gone = set(part["dates"]) & set(new["dates"])
+            part["dates"] = sorted(set(part["dates"]) - gone)
+            part["replaced"] += sorted(gone)
+        self.tables[table]["parts"] = [part for part in earlier if part["dates"]] + [new]
 
     def upsert(self, table: str, df: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows of ``df``, whose keys are unique, over any with the same keys."""
-        if len(self.store.commits_of(table)) <= MAX_PENDING_UPSERTS:
-            self._write(table, df, mode="upsert", keys=list(keys))
-        else:
-            stored = self.store.read(table).withColumn("commit", F.lit(0))
-            both = stored.unionByName(df.withColumn("commit", F.lit(self.number)))
-            self._write(table, _newest(both, keys).drop("commit"), mode="replace")
-
-    def register(self, database: str) -> None:
-        """Point one catalog view per table at this commit's files, creating the database."""
-        spark, location = self.store.spark, self.store.location
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
-
-        def define(table: str) -> None:
-            query = f"SELECT * FROM parquet.`{self.path(table).replace('`', '``')}`"
-            if table in DATED_TABLES and not self.date_folders(table):
-                # A partitioned write of no rows leaves no file from which to learn the schema.
-                query = select_nothing(self.schema(table))
-            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {query}")
-
-        concurrently(spark, define, self.tables)
-
-    def _write(self, table: str, df: DataFrame, **entry) -> None:
+        if _keys(self.parts(table)) not in ([], list(keys)):
+            raise ValueError(f"{table} has been upserted by other keys than {keys}")
+        self._write(table, df, self.parts(table), keys=keys)
+
+    def _write(
+        self, table: str, df: DataFrame, earlier: list, tier: int | None = 0, keys: Sequence = ()
+    ) -> list[dict]:
+        part = {"commit": self.number, "tier": tier, "keys": list(keys), "replaced": []}
         if table in DATED_TABLES:
-            # Rebalancing gives a small date one file and splits a large date over many tasks.
-            df.hint("rebalance", "fecha").write.partitionBy("fecha").parquet(self.path(table))
+            # Rebalancing gives a small date one file and splits a large date over many tasks. In
+            # client order, a request for one client skips most row groups and pages.
+            ordered = df.hint("rebalance", "fecha").sortWithinPartitions("fecha", CLIENT)
+            ordered.write.partitionBy("fecha").parquet(self.path(table))
+            part["dates"] = self.date_folders(table)
         else:
             df.write.parquet(self.path(table))
-        self.tables[table] = {**entry, "schema": df.schema.jsonValue()}
+        self.tables[table] = {"schema": df.schema.jsonValue(), "parts": [*earlier, part]}
+        return self.parts(table)
+
+    def _compact(self, table: str) -> None:
+        parts, crowded = self.parts(table), _crowded(self.parts(table))
+        rows = self.store._scan(table, self.schema(table), crowded)
+        tier = None if _keys(parts) else crowded[0]["tier"] + 1
+        self._write(table, rows, [part for part in parts if part not in crowded], tier)
 
 
 class Store:
-    """The tables under one output location."""
+    """The tables under one output location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Args:
+        database: where SQL users find each table as a view. The store remembers it, and every later
+            commit of any job brings those views up to date.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self._manifests = Folder(spark, f"{location}/_commits")
+        self._database, self._started = database, 0
         self.location = self._manifests.path.rpartition("/")[0]
 
+    def path(self, table: str, number: int) -> str:
+        return f"{self.location}/{table}/commit={number}"
+
     @contextmanager
     def commit(self, **notes) -> Iterator[Commit]:
         """Start a commit, which is published if the block ends without an error."""
-        commit = Commit(self, max(self._numbers(".started"), default=0) + 1, notes, {})
+        commit = self.latest() or Commit(self, 0)
+        commit.number, commit.notes = self._last_started() + 1, notes
+        commit.database = self._database or commit.database
         # This keeps a later run from reusing the number, and with it any half-written folders.
         self._manifests.create_text(f"{commit.number}.started", "")
         yield commit
-        manifest = json.dumps({"notes": commit.notes, "tables": commit.tables})
-        self._manifests.publish_text(f"{commit.number}.json", manifest)
+        commit.noted |= dict.fromkeys(commit.notes, commit.number)
+        manifest = {key: getattr(commit, key) for key in ("notes", "tables", "noted", "database")}
+        self._manifests.publish_text(f"{commit.number}.json", json.dumps(manifest))
+
+        if crowded := [table for table in commit.tables if _crowded(commit.parts(table))]:
+            with self.commit() as compaction:
+                concurrently(self.spark, compaction._compact, crowded)
+        elif commit.database:
+            self.register()
 
     def commits(self) -> Iterator[Commit]:
         """The published commits, newest first."""
-        for number in sorted(self._numbers(".json"), reverse=True):
-            yield Commit(self, number, **json.loads(self._manifests.read_text(f"{number}.json")))
+        for number in range(self._last_started(), 0, -1):
+            if self._manifests.contains(f"{number}.json"):
+                yield self._load(number)
 
     def latest(self, note: str | None = None) -> Commit | None:
         """The newest commit, or the newest that carries the given note."""
-        return next((c for c in self.commits() if note is None or note in c.notes), None)
-
-    def commits_of(self, table: str) -> list[Commit]:
-        """The commits that make up a table, newest first; none if it was never written."""
-        needed = []
-        for commit in self.commits():
-            if table in commit.tables:
-                needed.append(commit)
-                if commit.tables[table]["mode"] == "replace":
-                    break
-        return needed
+        newest = next(self.commits(), None)
+        if newest is None or note is None or note in newest.notes:
+            return newest
+        return self._load(newest.noted[note]) if note in newest.noted else None
+
+    def commits_of(self, table: str) -> list[int]:
+        """The numbers of the commits that make up a table; none if it was never written."""
+        newest = self.latest()
+        return [part["commit"] for part in newest.parts(table)] if newest else []
 
     def has(self, table: str) -> bool:
-        return any(table in commit.tables for commit in self.commits())
+        return bool(self.commits_of(table))
 
     def read(self, table: str) -> DataFrame:
         """The table as it stands now, in one scan. Later commits do not change the result."""
-        commits = self.commits_of(table)
-        if not commits:
+        newest = self.latest()
+        if newest is None or table not in newest.tables:
             raise FileNotFoundError(f"no table {table} was published in {self.location}")
-        entry, schema = commits[0].tables[table], commits[0].schema(table)
-        paths = [commit.path(table) for commit in commits]
-        if entry["mode"] == "replace_dates":
-            holders = {day: c for c in reversed(commits) for day in c.date_folders(table)}
-            paths = [f"{commit.path(table)}/{day}" for day, commit in holders.items()] or paths
+        return self._scan(table, newest.schema(table), newest.parts(table))
 
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
-        rows = reader.parquet(*paths)
-        if entry["mode"] == "upsert" and len(commits) > 1:
-            rows = _newest(rows, entry["keys"])
-        return rows.drop("commit")
+    def register(self) -> None:
+        """Define every table, as it stands now, as a view in the store's database."""
+        newest = self.latest()
+        database = self._database or newest.database
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+        self.spark.sql(create, [database, self.location])
+
+        def define(table: str) -> None:
+            query = self._query(table, newest.schema(table), newest.parts(table))
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {query}")
+
+        concurrently(self.spark, define, newest.tables)
 
     def superseded(self, table: str) -> list[str]:
         """A table's folders that no reader needs any more, including those of jobs that stopped."""
-        needed = [commit.number for commit in self.commits_of(table)]
+        needed = self.commits_of(table)
         folder = Folder(self.spark, f"{self.location}/{table}")
         numbers = [int(name.removeprefix("commit=")) for name in folder.names()]
         unused = [n for n in sorted(numbers) if n not in needed and n < max(needed, default=0)]
-        return [f"{folder.path}/commit={number}" for number in unused]
-
-    def _numbers(self, suffix: str) -> list[int]:
-        names = self._manifests.names()
-        return [int(name.removesuffix(suffix)) for name in names if name.endswith(suffix)]
-
-
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, its row with the highest ``commit``."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit")))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return [self.path(table, number) for number in unused]
+
+    def _scan(self, table: str, schema: StructType, parts: list[dict]) -> DataFrame:
+        paths = [
+            f"{self.path(table, part['commit'])}/{date}"
+            for part in parts
+            for date in (part["dates"] if part["replaced"] else [""])
+        ]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
+        rows = reader.parquet(*paths)
+        if _keys(parts[1:]) and "commit" in rows.columns:
+            rows = rows.selectExpr("*", _is_current(parts)).where("_current")
+        return rows.drop("commit", "_current")
+
+    def _query(self, table: str, schema: StructType, parts: list[dict]) -> str:
+        """What ``_scan`` reads, in SQL, since other sessions can see only that."""
+        scans = []
+        # A partitioned write of no rows leaves no file from which to learn the schema.
+        for part in (part for part in parts if part.get("dates", True)):
+            path = self.path(table, part["commit"]).replace("`", "``")
+            gone = ", ".join(f"DATE '{date.removeprefix('fecha=')}'" for date in part["replaced"])
+            kept = f" WHERE fecha NOT IN ({gone})" if gone else ""
+            scans.append(f"SELECT *, {part['commit']} AS commit FROM parquet.`{path}`{kept}")
+        rows = " UNION ALL ".join(scans) or select_nothing(schema)
+        if scans and _keys(parts[1:]):
+            rows = f"SELECT * FROM (SELECT *, {_is_current(parts)} FROM ({rows})) WHERE _current"
+        return f"SELECT {', '.join(f'`{name}`' for name in schema.names)} FROM ({rows})"
+
+    def _load(self, number: int) -> Commit:
+        return Commit(self, number, **json.loads(self._manifests.read_text(f"{number}.json")))
+
+    def _last_started(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        last, step = self._started, 1
+        while self._manifests.contains(f"{last + step}.started"):
+            step *= 2
+        while step := step // 2:
+            last += step * self._manifests.contains(f"{last + step}.started")
+        self._started = last
+        return last
+
+
+def _keys(parts: list[dict]) -> list[str]:
+    return next((part["keys"] for part in parts if part["keys"]), [])
+
+
+def _is_current(parts: list[dict]) -> str:
+    """SQL for ``_current``: whether no later upsert holds a row's key."""
+    upserts = ", ".join(str(part["commit"]) for part in parts if part["keys"])
+    same_key = f"PARTITION BY {', '.join(f'`{key}`' for key in _keys(parts))}"
+    return f"commit >= max(IF(commit IN ({upserts}), commit, 0)) OVER ({same_key}) AS _current"
+
+
+def _crowded(parts: list[dict]) -> list[dict]:
+    """The parts that are due to be merged into one, if any."""
+    if _keys(parts):
+        return parts if len(parts) > MAX_PENDING_UPSERTS + 1 else []
+    tier, size = Counter(part["tier"] for part in parts).most_common(1)[0]
+    return [part for part in parts if part["tier"] == tier and size >= FOLDERS_PER_TIER]

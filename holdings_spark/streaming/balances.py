@@ -1,5 +1,6 @@
 """Totals, balances and metrics that follow a stream of positions, whatever its order."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from holdings_spark.operators import metrics, trends
 from holdings_spark.operators.trends import ACCOUNT
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.schemas import CLIENT
+from holdings_spark.sources.scratch import staging
 from holdings_spark.sources.store import Commit
-from holdings_spark.streaming.runner import start
+from holdings_spark.streaming.runner import Write, start
 
 SNAPSHOT_TOTALS = "snapshot_totals"
 LATEST_BALANCES = "latest_balances"
@@ -42,8 +44,7 @@ def latest_balances(positions: DataFrame, output: str, every: str | None = None)
     The table is its own state, since a date that has left a client's last two can never return.
     """
 
-    def write(batch: DataFrame, commit: Commit) -> None:
-        amounts = trends.balances(batch)
+    def write(amounts: DataFrame, commit: Commit) -> None:
         if commit.store.has(LATEST_BALANCES):
             known = commit.store.read(LATEST_BALANCES).join(amounts, list(ACCOUNT), "left_semi")
             slots = "stack(2, fecha, valor, previous_fecha, previous_valor) AS (fecha, valor)"
@@ -51,7 +52,8 @@ def latest_balances(positions: DataFrame, output: str, every: str | None = None)
             amounts = amounts.unionByName(remembered)
         commit.upsert(LATEST_BALANCES, trends.latest_balances(amounts), ACCOUNT)
 
-    return start(positions.select(*ACCOUNT, "fecha", "valor"), output, write, every)
+    lots = positions.select(*ACCOUNT, "fecha", "valor")
+    return start(lots, output, _reduced_first(trends.balances, write), every)
 
 
 def current_metrics(positions: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -67,12 +69,15 @@ def current_metrics(positions: DataFrame, output: str, every: str | None = None)
             *by, "aum_total", "num_activos", "pct_mayor_posicion", "pct_exposicion_usd"
         )
 
+    def holdings_of(lots: DataFrame) -> DataFrame:
+        return metrics.merge_parts(metrics.as_parts(lots, by), by)
+
     def write(batch: DataFrame, commit: Commit) -> None:
         previous = commit.store.latest("fecha")
         stored_date = date.fromisoformat(previous.notes["fecha"]) if previous else None
         batch_date = batch.agg(F.max("fecha")).first()[0] or date.min
         commit.notes["fecha"] = max(batch_date, stored_date or date.min).isoformat()
-        parts = metrics.as_parts(batch.where(F.col("fecha") == date_literal(batch_date)), by)
+        parts = batch.where(F.col("fecha") == date_literal(batch_date))
 
         if stored_date is None or batch_date > stored_date:
             holdings = commit.replace(CURRENT_HOLDINGS, metrics.merge_parts(parts, by))
@@ -84,4 +89,15 @@ def current_metrics(positions: DataFrame, output: str, every: str | None = None)
             commit.upsert(CURRENT_HOLDINGS, holdings, [CLIENT, "nombre_activo"])
             commit.upsert(CURRENT_METRICS, metrics_of(commit.read(CURRENT_HOLDINGS)), [CLIENT])
 
-    return start(positions.select(*by, "moneda", "nombre_activo", "valor"), output, write, every)
+    lots = positions.select(*by, "moneda", "nombre_activo", "valor")
+    return start(lots, output, _reduced_first(holdings_of, write), every)
+
+
+def _reduced_first(reduce: Callable[[DataFrame], DataFrame], write: Write) -> Write:
+    """Hand ``write`` a stored aggregate of each micro-batch, so that the batch is read once."""
+
+    def reduce_and_write(batch: DataFrame, commit: Commit) -> None:
+        with staging(batch.sparkSession) as stage:
+            write(stage(reduce(batch)), commit)
+
+    return reduce_and_write

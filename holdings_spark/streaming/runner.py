@@ -9,6 +9,8 @@ from holdings_spark.schemas import SCHEMAS
 from holdings_spark.session import overriding
 from holdings_spark.sources.store import Commit, Store
 
+Write = Callable[[DataFrame, Commit], None]
+
 # State that can outgrow the heap belongs in RocksDB. A session's own choices take precedence.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +34,7 @@ def read_feed(
 def start(
     stream: DataFrame,
     output: str,
-    write: Callable[[DataFrame, Commit], None],
+    write: Write,
     every: str | None = None,
     large_state: bool = False,
 ) -> StreamingQuery:

@@ -2,10 +2,9 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -52,20 +51,30 @@ def cells(text: str) -> list[list[str]]:
 def peso_lot(
     client: int,
     day: date,
-    amount: int,
+    amount: int | None,
     asset: str = "1007",
     asset_class: str = "FICs",
     profile: str = "1467",
     bank: str = "PN",
 ) -> tuple:
     """A row of the stored peso history."""
-    cells = (asset_class, asset, Decimal(amount), profile, bank, str(day.year), str(day.month))
+    cells = (asset_class, asset, amount, profile, bank, str(day.year), str(day.month))
     return (*day.isoformat().split("-"), client, *cells, day)
 
 
-def dollar_lot(client: int, day: date, amount: int, name: str = "Bond X") -> tuple:
+def dollar_lot(
+    client: int,
+    day: date,
+    amount: int | None,
+    name: str | None = "Bond X",
+    cusip: str | None = "C1",
+    isin: str | None = "I1",
+    units: int = 1,
+    maturity: date | None = None,
+    coupon: int | None = 0,
+) -> tuple:
     """A row of the stored dollar history."""
-    cells = ("AAA", "C1", "I1", name, Decimal(1), Decimal(amount), None, Decimal(0))
+    cells = ("AAA", cusip, isin, name, units, amount, maturity, coupon)
     return (*day.isoformat().split("-"), client, *cells, day)
 
 
@@ -85,8 +94,8 @@ def stopping_before_commit(folder_name: str = "", skip: int = 0):
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -122,6 +131,22 @@ def physical_plan(df: DataFrame) -> str:
         return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The physical plan of every action that a job runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_action() -> int:
+        spark.sql("SELECT 1").collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_action()
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job()
+    actions = map(history.execution, range(first, last_action()))
+    return [action.get().physicalPlanDescription() for action in actions if action.isDefined()]
+
+
 def _is_close(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, (int, float)):
         both_nan = math.isnan(value) and math.isnan(other)

@@ -7,11 +7,22 @@ import pytest
 
 from holdings_spark.cli import build_parser, commands, run
 from holdings_spark.errors import DataQualityError
-from holdings_spark.plans import cleaning, ingest, merge, views
-from holdings_spark.plans.refresh import refresh
-from holdings_spark.schemas import BANKS, CLIENT, INTERNATIONAL, LOCAL, RAW_LOCAL, columns_of
+from holdings_spark.plans import cleaning, folders, ingest, merge, views
+from holdings_spark.plans.refresh import refresh, refresh_from_deliveries
+from holdings_spark.schemas import (
+    ASSETS,
+    BANKS,
+    CLIENT,
+    INTERNATIONAL,
+    LOCAL,
+    RAW_INTERNATIONAL,
+    RAW_LOCAL,
+    SEGMENTS,
+    columns_of,
+)
 from holdings_spark.sources.store import Store
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     cells,
     peso_lot,
@@ -68,7 +79,7 @@ def test_refresh_resumes_after_a_stop_and_publishes_all_layers(spark, tmp_path,
         assert_same_rows(another_session.table(f"t_views.{name}"), spark.table(name))
 
 
-def test_refresh_follows_changed_files(spark, tmp_path):
+def test_published_views_follow_changed_files_and_merges(spark, tmp_path):
     output = str(tmp_path / "out")
     files = write_files(tmp_path / "in", {PESO_FILE: ",".join(columns_of(RAW_LOCAL))})
     assert refresh(spark, files, output, database_prefix="u_").isEmpty()
@@ -76,10 +87,21 @@ def test_refresh_follows_changed_files(spark, tmp_path):
     assert_same_rows(refresh(spark, files, output, database_prefix="u_"), METRICS)
     assert_same_rows(spark.table("u_views.vw_metricas_cliente"), METRICS)
 
+    june = {RAW_LOCAL: cells("2024,6,15,2,FICs,1007,40,1467,PN,2024,6")}
+    merge.merge_new_extracts(spark, write_tables(tmp_path / "june", june), f"{output}/final")
+    published = spark.newSession().table
+    assert_same_rows(published("u_views.vw_metricas_cliente").select(CLIENT, "aum_cop"), [(2, 40)])
+    assert published("u_views.vw_portafolio_total").count() == 4
+
 
 @pytest.mark.parametrize(
     "rows, problem",
-    [("PN,a\nPN,b", "repeated cod_banca"), (",a", "null cod_banca"), ("PN,", "null banca")],
+    [
+        ("PN,a\nPN,b", "repeated cod_banca"),
+        (",a", "null cod_banca"),
+        ("PN,", "null banca"),
+        ('PN,"a\nPR,b', "left open"),
+    ],
 )
 def test_refresh_stops_on_an_unsound_catalog(spark, tmp_path, rows, problem):
     files = write_files(tmp_path / "in", {"catalogo_banca.csv": f"cod_banca,banca\n{rows}\n"})
@@ -121,6 +143,72 @@ def test_deliveries_load_whole_and_once(spark, tmp_path, caplog):
     assert_same_rows(report.groupBy("status").count(), [("loaded", 3), ("absent", 7)])
 
 
+def test_a_folder_is_loaded_intact_or_not_at_all(spark, tmp_path, caplog):
+    inbox, store = tmp_path / "in", Store(spark, str(tmp_path / "out"))
+    dollar_file, bank_file = "historico_aba_usd_internacional.csv", "catalogo_banca.csv"
+    pesos = f"ABA,{CLIENT}\n5,1\n5,1\n\nNA\n7,1,too long\n"
+    write_files(inbox / "a b+c", {PESO_FILE: pesos, dollar_file: EXTRACTS[dollar_file]})
+    (inbox / "a b+c/catalogo_activos.csv").write_bytes(b"activo,cod_activo\nAcci\xf3n,1")
+    write_files(inbox / "open", {PESO_FILE: pesos, dollar_file: 'price\n"a\nb\n'})
+    write_files(inbox / "unsound", {bank_file: "cod_banca,banca\nPN,a\nPN,a", "notes.txt": '"'})
+    write_files(inbox / "bytes", {bank_file: "price\n1"})
+    (inbox / "bytes" / PESO_FILE).write_bytes(b'aba\n"a"b\n\xf3\n')
+
+    for _ in range(2):
+        report = folders.load_intact_folders(spark, str(inbox), store.location)
+    assert_same_rows(
+        report,
+        [
+            ("a b+c", PESO_FILE, None, True, 3, 1),
+            ("a b+c", dollar_file, None, True, 1, 0),
+            ("a b+c", "catalogo_activos.csv", None, True, 1, 0),
+            ("open", PESO_FILE, None, False, 0, 0),
+            ("open", dollar_file, "quotes", False, 0, 0),
+            ("unsound", bank_file, "refused", False, 0, 0),
+            ("bytes", bank_file, "refused", False, 0, 0),
+            ("bytes", PESO_FILE, "encoding", False, 0, 0),
+        ],
+    )
+    assert rows_of(store.read(RAW_LOCAL).select("aba")) == [("5",), ("5",), (None,)]
+    assert store.read(RAW_INTERNATIONAL).first().nombre_activo == 'Fund "Y",\nclass A'
+    assert_same_rows(store.read(ASSETS), [("a b+c", "1", "Acción")])
+    assert_same_rows(store.read(folders.OVERLONG).select("line", "text"), [(6, "7,1,too long")])
+    assert f"open/{dollar_file} has a quote" in caplog.text
+    assert f"{bank_file} is absent from 2 folders" in caplog.text
+
+
+def test_deliveries_reach_views_and_segments_once_despite_a_stop(spark, tmp_path):
+    may, header = date(2024, 5, 15), ",".join(columns_of(RAW_LOCAL))
+    stored = {
+        LOCAL: [peso_lot(1, may, 10), peso_lot(2, may, 900)],
+        ASSETS: [("1007", "A")],
+        BANKS: [("PN", "Old")],
+        SEGMENTS: [(1, 0, 10, 1, 100, 0), (2, 1, 900, 1, 100, 0)],
+    }
+    line, inbox = "2024,6,15,1,FICs,1008,800,1467,PN,2024,6", tmp_path / "in"
+    for delivery, label in [("9", "Ninth"), ("10", "Tenth"), ("11", "")]:
+        sent = {
+            PESO_FILE: f"{header}\n{line}" + "\n2024,7,1,3,FICs,1007,5" * (label == ""),
+            "catalogo_activos.csv": "cod_activo,activo\n1008,B",
+            "catalogo_banca.csv": f"cod_banca,banca\nPN,{label}",
+        }
+        write_files(inbox / delivery, sent)
+    job = [spark, write_tables(tmp_path / "data", stored), f"{tmp_path}/out", str(inbox), "d_"]
+
+    with stopping_before_commit("views", skip=1):
+        refresh_from_deliveries(*job)
+    expected = [(1, 1, 800, 1, 100, 0, 2, True, None, "Tenth")]
+    expected += [(2, 1, 900, 1, 100, 0, 1, False, None, None)]
+    assert_same_rows(refresh_from_deliveries(*job), expected)
+    assert_same_rows(spark.newSession().table(f"d_final.{SEGMENTS}"), [r[:6] for r in expected])
+    assert spark.table("d_deliveries.load_report").where("status = 'refused'").count() == 1
+
+
+def test_refresh_from_deliveries_matches_its_sql(spark, awkward_dir):
+    result = refresh_from_deliveries(spark, awkward_dir, database_prefix="e_")
+    assert_matches_sql(result, awkward_dir, "refresh_from_deliveries")
+
+
 def test_cleaning_again_replaces_the_outputs(spark, awkward_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     typed = rows_of(cleaning.clean_international_history(spark, awkward_dir, store.location))

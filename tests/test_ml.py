@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from holdings_spark.ml import kmeans, microclusters, neighbors
+from holdings_spark.ml import kmeans, microclusters, neighbors, silhouette
 from holdings_spark.ml.geometry import Scaler, nearest_center
 from holdings_spark.ml.silhouette import silhouettes
 from tests import brute_force
@@ -47,6 +47,13 @@ def test_scaler_uses_the_population_deviation_and_zeroes_constants(spark):
     assert_same_rows(scaled, [((a - 2.5) / 4.25**0.5, 0) for a in (0, 1, 4, 5)])
 
 
+@pytest.mark.parametrize("huge", [1e200, 1.7e308])
+def test_scaler_takes_values_whose_squares_overflow(spark, huge):
+    points = table(spark, on_a_line(-huge, -huge, huge, huge))
+    scaled = Scaler.fit(points, ["a"]).transform(points).select("z_a")
+    assert_same_rows(scaled, [(-1,), (-1,), (1,), (1,)])
+
+
 def test_a_tie_goes_to_the_lowest_label(spark):
     nearest = nearest_center(["a"], {7: [-1.0], -2: [3.0]})["label"]
     found = table(spark, on_a_line(0, 1)).select("a", nearest)
@@ -93,7 +100,7 @@ def test_refining_leaves_a_center_without_points_where_it_is(spark):
     ],
 )
 def test_silhouette_by_hand(spark, values, labels, total):
-    scores = silhouettes(table(spark, on_a_line(*values), labels), AXES, len(values), 2)
+    scores = silhouettes(table(spark, on_a_line(*values), labels), AXES)
     assert_same_rows(scores.select("silhouette_total").distinct(), [(total,)])
 
 
@@ -102,14 +109,26 @@ def test_silhouette_of_many_points_is_close_to_the_exact_one(spark, name):
     points = shape(name, 8000)
     labels = np.where(np.arange(len(points)) < 10, 9, points[:, :2].argmax(axis=1))
     exact = brute_force.silhouette_scores(points, labels)
-    scores = silhouettes(table(spark, points, labels), AXES, len(points), 3).collect()
+    scores = silhouettes(table(spark, points, labels), AXES).collect()
     assert len(scores) == 3
     for row in scores:
         assert row.n_points == (labels == row.label).sum()
         assert row.silhouette == pytest.approx(exact[labels == row.label].mean(), abs=0.01)
+        assert abs(row.silhouette - exact[labels == row.label].mean()) - 1e-9 <= row.error <= 0.02
         assert row.silhouette_total == pytest.approx(exact.mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("tolerance", [0.05, 0.0])
+def test_a_coarse_summary_is_refined_until_it_meets_the_tolerance(spark, monkeypatch, tolerance):
+    monkeypatch.setattr(silhouette, "SUMMARY_SIZE", 70)
+    monkeypatch.setattr(silhouette, "EXTRA_PER_LABEL", 1)
+    points, labels = shape("blobs", 1000), np.arange(1000) % 4
+    exact = brute_force.silhouette_scores(points, labels)
+    for row in silhouettes(table(spark, points, labels), AXES, tolerance).collect():
+        missed = abs(row.silhouette - exact[labels == row.label].mean())
+        assert missed - 1e-9 <= row.error <= tolerance + 1e-9
+
+
 @pytest.mark.parametrize("name", SHAPES)
 def test_neighbors_across_many_cells_are_exact(spark, monkeypatch, name):
     monkeypatch.setattr(neighbors, "CELL_POINTS", 200)

@@ -3,12 +3,23 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from holdings_spark.plans import book, cleaning, reports, trends, views
-from holdings_spark.schemas import ASSETS, INTERNATIONAL, LOCAL
+from holdings_spark.plans import book, cleaning, ingest, merge, profiling, reports, trends, views
+from holdings_spark.relational.groups import numbered
+from holdings_spark.schemas import ASSETS, CLIENT, EXTRACT_LINES, INTERNATIONAL, LOCAL, RAW_LOCAL
 from holdings_spark.sources.store import Store
-from tests.support import assert_same_rows, dollar_lot, frame, peso_lot, physical_plan
+from tests.support import (
+    assert_same_rows,
+    cells,
+    dollar_lot,
+    frame,
+    peso_lot,
+    physical_plan,
+    plans_run_by,
+    write_tables,
+)
 
 APRIL, MAY = date(2024, 4, 15), date(2024, 5, 15)
 
@@ -58,3 +69,38 @@ def test_queries_on_one_date_do_not_open_the_files_of_other_dates(spark, tmp_pat
 
 def test_monthly_windows_reuse_the_shuffle_of_their_aggregate(spark, small_dir):
     assert physical_plan(trends.monthly_balances(spark, small_dir)).count("hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    "job, table, scans",
+    [
+        (reports.client_report, LOCAL, 1),
+        (cleaning.clean_local_history, RAW_LOCAL, 1),
+        (profiling.sample_rows, RAW_LOCAL, 2),
+        # One scan is for the first lines alone, and its filter reaches the files.
+        (ingest.load_deliveries, EXTRACT_LINES, 2),
+        (ingest.read_international_extracts, EXTRACT_LINES, 2),
+    ],
+)
+def test_a_job_scans_its_large_table_no_more_than_needed(spark, small_dir, job, table, scans):
+    plans = plans_run_by(spark, lambda: job(spark, small_dir).collect())
+    assert sum(f"/{table}.parquet" in plan for plan in plans) == scans
+
+
+def test_numbering_shuffles_its_rows_once(spark):
+    rows = spark.range(100).selectExpr("id * 7 % 100 AS payload")
+    plans = "".join(plans_run_by(spark, lambda: numbered(rows, [], ["payload"]).collect()))
+    assert "rangepartitioning(payload" in plans and "row_number" not in plans
+
+
+def test_stored_dates_are_in_client_order_and_a_merge_opens_only_its_own(spark, tmp_path):
+    lots = [peso_lot(client * 7 % 50, day, 1) for client in range(50) for day in (APRIL, MAY)]
+    with Store(spark, f"{tmp_path}/out").commit() as commit:
+        commit.replace(LOCAL, frame(spark, LOCAL, lots))
+    [file] = tmp_path.glob(f"out/{LOCAL}/*/fecha={APRIL}/*.parquet")
+    assert pq.read_table(file)[CLIENT].to_pylist() == list(range(50))
+
+    file.write_bytes(b"x" * file.stat().st_size)  # Corrupted on purpose, as above.
+    sent = {RAW_LOCAL: cells("2024,5,15,1,FICs,1007,4,1467,PN,2024,5")}
+    merge.merge_new_extracts(spark, write_tables(tmp_path / "data", sent), f"{tmp_path}/out")
+    assert Store(spark, f"{tmp_path}/out").latest().read(LOCAL).count() == 50

@@ -151,6 +151,18 @@ def test_upsert_survives_a_stop_and_is_idempotent(spark, small_dir, awkward_dir,
     assert_same_rows(segments.upsert_client_segments(spark, small_dir, str(tmp_path)), first)
 
 
+def test_upsert_keeps_a_fresh_segmentation_and_shows_in_sql(spark, small_dir, tmp_path):
+    output = str(tmp_path / "out")
+    segments.segment_clients(spark, small_dir, output, k=3, database="fresh")
+    fitted = rows_of(spark.table(f"fresh.{SEGMENTS}"))
+    assert_same_rows(segments.upsert_client_segments(spark, small_dir, output), fitted)
+
+    newcomer = {LOCAL: [peso_lot(1, DAY, 8)], ASSETS: [("1007", "A")]}
+    segments.upsert_client_segments(spark, write_tables(tmp_path / "new", newcomer), output)
+    first, *others = rows_of(spark.newSession().table(f"fresh.{SEGMENTS}"))
+    assert first[0] == 1 and first[1] in range(3) and others == fitted
+
+
 def test_predicted_profiles_keep_up_with_the_simple_rule(spark, filled_dir, tmp_path):
     found = rows_of(segments.predict_risk_profile(spark, filled_dir, str(tmp_path)))
     by_rule = rows_of(run_sql(filled_dir, statement("profiles_by_main_class")))
@@ -159,7 +171,7 @@ def test_predicted_profiles_keep_up_with_the_simple_rule(spark, filled_dir, tmp_
 
     hits, rule_hits = ([r[2] == r[3] for r in rows if r[1] == "test"] for rows in (found, by_rule))
     assert np.mean(hits) >= np.mean(rule_hits) - 0.02 - len(hits) ** -0.5
-    reported = Store(spark, str(tmp_path)).read("accuracy")
+    reported = Store(spark, str(tmp_path)).read("accuracy").drop("model")
     assert_same_rows(reported, [(len(hits), np.mean(hits), np.mean(rule_hits))])
 
 
@@ -175,3 +187,19 @@ def test_model_learns_what_the_rule_cannot_and_ignores_test_labels(spark, tmp_pa
     data_dir = write_tables(tmp_path, {LOCAL: lots, PROFILES: profiles})
     predicted = segments.predict_risk_profile(spark, data_dir).select(CLIENT, "predicted")
     assert_same_rows(predicted, truth.items())
+
+
+@pytest.mark.parametrize("model, used", [("validated", "regression"), ("rule", "rule")])
+def test_the_seventh_commonest_class_can_decide_the_profile(spark, tmp_path, model, used):
+    truth = {client: "1468" if client % 3 == 0 else "1467" for client in range(300)}
+    lots = [
+        peso_lot(client, DAY, 100 + client, asset_class=name, profile=profile)
+        for client, profile in truth.items()
+        for name in [*"aabcdef", "g" if profile == "1467" else "h"]
+    ]
+    tables = {LOCAL: lots, PROFILES: [("1467", "Low"), ("1468", "High")]}
+    data_dir, output = write_tables(tmp_path / "data", tables), str(tmp_path / "out")
+    predicted = segments.predict_risk_profile(spark, data_dir, output, model)
+    expected = truth if used == "regression" else dict.fromkeys(truth, "1467")
+    assert_same_rows(predicted.select(CLIENT, "predicted"), expected.items())
+    assert Store(spark, output).read("accuracy").first().model == used

@@ -1,18 +1,23 @@
 """Output commits, the shared folder and CSV files. All file contents are made up for the tests."""
 
+import csv
+import io
+import itertools
 import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from holdings_spark.errors import DataQualityError
-from holdings_spark.schemas import ASSETS, BANKS, CLIENT, LOCAL
-from holdings_spark.session import overriding
+from holdings_spark.schemas import ASSETS, BANKS, CLIENT, FILE_OF, LOCAL
+from holdings_spark.session import concurrently, overriding
 from holdings_spark.sources import scratch, store
-from holdings_spark.sources.csv_files import read_csv, write_csv
+from holdings_spark.sources.csv_files import CsvFiles, read_csv, write_csv
 from holdings_spark.sources.deliveries import read_delivery_folders
+from holdings_spark.sources.folders import Folder
 from holdings_spark.sources.store import Store
 from holdings_spark.sources.tables import read_table
 from tests.support import assert_same_rows, frame, peso_lot, stopping_before_commit
@@ -60,6 +65,64 @@ def test_replacing_dates_leaves_the_other_dates(spark, output):
     assert_same_rows(merged, [(1, first), (3, second), (0, third)])
 
 
+def test_every_order_of_write_modes_matches_a_list_of_rows(spark, tmp_path):
+    days = [date(2024, 1, day) for day in (1, 2, 3)]
+    batches = [[(1, 0), (2, 1), (4, 1)], [(2, 2), (3, 1)], [(1, 2)]]
+
+    def replay(modes: tuple[str, ...]) -> None:
+        name = "_".join(modes)
+        output, model = Store(spark, str(tmp_path / name), database=f"after_{name}"), []
+        for step, (mode, batch) in enumerate(zip(modes, batches)):
+            new = [(client, days[day], step) for client, day in batch]
+            kept = {
+                "replace": [],
+                "append": model,
+                "replace_dates": [row for row in model if row[1] not in {r[1] for r in new}],
+                "upsert": [row for row in model if row[0] not in {r[0] for r in new}],
+            }
+            model, lots = kept[mode] + new, frame(spark, LOCAL, [peso_lot(*row) for row in new])
+            with output.commit() as commit:
+                getattr(commit, mode)(LOCAL, lots, *[[CLIENT]] * (mode == "upsert"))
+        for table in (output.read(LOCAL), spark.table(f"after_{name}.{LOCAL}")):
+            assert_same_rows(table.select(CLIENT, "fecha", "aba"), model)
+
+    orders = itertools.permutations(["replace", "append", "replace_dates", "upsert"], 3)
+    mixed = itertools.product(["append", "replace_dates"], repeat=3)
+    concurrently(spark, replay, [*orders, *mixed, ("upsert", "append", "upsert")])
+
+
+def test_appended_folders_are_merged_without_changing_the_rows(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_TIER", 3)
+    for number in range(13):
+        with output.commit(batch=number) as commit:
+            commit.append("t", spark.range(number % 2, 2, numPartitions=1))
+    assert_same_rows(output.read("t").groupBy("id").count(), [(0, 7), (1, 13)])
+    assert len(output.commits_of("t")) == 3 and output.latest("batch").notes == {"batch": 12}
+
+
+def test_a_read_after_a_thousand_commits_opens_one_manifest(spark, output):
+    with output.commit() as commit:
+        commit.append("t", spark.range(3))
+    manifests = Path(output.location.removeprefix("file:")) / "_commits"
+    for number in range(2, 1001):
+        (manifests / f"{number}.started").touch()
+        (manifests / f"{number}.json").write_text((manifests / "1.json").read_text())
+    with (
+        mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read,
+        mock.patch.object(Folder, "names", side_effect=AssertionError("listed a folder")),
+    ):
+        assert Store(spark, output.location).read("t").count() == 3
+    assert [call.args[1] for call in read.call_args_list] == ["1000.json"]
+
+
+def test_a_staging_block_removes_its_own_tables_and_no_others(spark):
+    with scratch.staging(spark) as stage_briefly:
+        brief = stage_briefly(spark.range(3))
+        files, lasting = brief.inputFiles(), scratch.stage(brief)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in scratch.stage(spark.range(3)).inputFiles())
@@ -112,8 +175,9 @@ def test_csv_record_with_too_many_fields_is_not_cut_short(spark, tmp_path, name)
         read_csv(spark, str(tmp_path / "t.csv"), ASSETS).collect()
 
 
-def test_large_csv_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
-    rows = [(str(code), "a, b") for code in range(500)]
+@pytest.mark.parametrize("cell", ["a, b", "a,\r\n\nb", "line\n" * 500])
+def test_large_csv_is_read_by_many_tasks_even_with_line_breaks_in_cells(spark, tmp_path, cell):
+    rows = [(str(code), cell if code % 50 < 2 else "a, b") for code in range(500)]
     (tmp_path / "t.csv").write_text("cod_activo,activo\n" + "".join('%s,"%s"\n' % r for r in rows))
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = read_csv(spark, str(tmp_path / "t.csv"), ASSETS)
@@ -121,6 +185,39 @@ def test_large_csv_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp
         assert_same_rows(found, rows)
 
 
+@pytest.mark.parametrize(
+    "tenth, problem",
+    [(b'"Bond', "left open.*line 10"), (b'"a"b', "broken.*line 10"), (b"\xf3", "invalid.*line 10")],
+)
+def test_a_corrupt_row_stops_the_read_and_is_named(spark, tmp_path, tenth, problem):
+    lines = [b"cod_activo,activo", *(b"%d,%s" % (n, tenth * (n == 10)) for n in range(2, 1001))]
+    (tmp_path / "t.csv").write_bytes(b"\n".join(lines))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(DataQualityError, match=f"t.csv .*{problem}$"):
+            read_csv(spark, str(tmp_path / "t.csv"), ASSETS)
+
+
+def test_records_and_faults_across_tiny_blocks_are_those_of_a_strict_parser(spark, tmp_path):
+    draw, file, expected, broken = random.Random(9), FILE_OF[ASSETS], [], set()
+    pieces = ["a", 'a"b', ",", ",", "\n", "\n", ',"x\n""\n,y",', '\n"\n"\n', '\n",', '"\n']
+    for name in range(60):
+        body = "".join(draw.choices(pieces, [4] * 8 + [1, 1], k=25))
+        (tmp_path / str(name)).write_text(f"activo\n{body}")
+        try:
+            records = list(csv.reader(io.StringIO(body), strict=True))
+            expected += [(name, len(record)) for record in records if record]
+        except csv.Error:
+            broken.add(name)
+    tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "8"}
+    with overriding(spark, tiny):
+        files = CsvFiles(spark, {file: [str(tmp_path)]}, {})
+    name = "int(split_part(path, '/', -1))"
+    assert 5 < len(broken) < 55
+    faults = [(n, "quotes" if n in broken else None) for n in range(60)]
+    assert_same_rows(files.files.selectExpr(name, "fault"), faults)
+    assert_same_rows(files.records(file).selectExpr(name, "size(fields)"), expected)
+
+
 def test_delivered_files_become_numbered_lines_even_when_split(spark, tmp_path: Path):
     lines = [b"header", b"", b"Acci\xf3n", *(b"line %d" % number for number in range(400))]
     for folder in ("12", "13", "notes"):
