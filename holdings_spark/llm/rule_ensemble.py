@@ -67,18 +67,24 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Fit an ensemble to rows of named statistics with labels of 0 or 1.
 
-    The lasso penalty is the one that best predicts every fourth row from the others. The weights
-    are then fitted on all rows. Without both labels there are no rules, only the smoothed odds.
+    The lasso penalty is the one that best predicts every fourth row from the others. Rules and
+    weights are then fitted on all rows. Without both labels there are no rules, only smoothed odds.
     """
     if len(set(labels)) < 2:
         return RuleEnsemble(_log_odds(labels), {})
-    columns = dict(zip(names, values.T.copy()))
-    rules = _propose_rules(columns, labels, n_trees, max_depth, np.random.default_rng(seed))
-    holds = np.array([_holds(rule, columns) for rule in [(), *rules]])
+    columns, random = dict(zip(names, values.T.copy())), np.random.default_rng(seed)
+
+    def propose(rows: np.ndarray | slice) -> tuple[list[Rule], np.ndarray]:
+        known = {name: column[rows] for name, column in columns.items()}
+        rules = _propose_rules(known, labels[rows], n_trees, max_depth, random)
+        return rules, np.array([_holds(rule, columns) for rule in [(), *rules]])
 
     check = np.arange(len(labels)) % 4 == 3
+    _, holds = propose(~check)
     trials = _lasso_path(holds[:, ~check], labels[~check], _PENALTIES)
-    losses = [_log_loss(_margins(w, holds[:, check]), labels[check]) for w in trials]
+    losses = [_log_loss(_margins(w, holds)[check], labels[check]) for w in trials]
+
+    rules, holds = propose(slice(None))
     *_, weights = _lasso_path(holds, labels, _PENALTIES[: np.argmin(losses) + 1])
     kept = {rule: weight for rule, weight in zip(rules, weights[1:].tolist()) if weight}
     return RuleEnsemble(float(weights[0]), kept)

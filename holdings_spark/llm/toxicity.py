@@ -31,6 +31,8 @@ _EXTRA_WORDS = 50
 # A term is considered if so many toxic examples use it, and its G statistic reaches this value.
 _MIN_EXAMPLES = 3
 _MIN_EVIDENCE = 8.0
+# The cost of a weight, relative to the sampling error of the positives' risk.
+_PENALTY = 0.04
 
 
 class ToxicityModel(NamedTuple):
@@ -73,7 +75,7 @@ def fit_toxicity_model(
         if not len(terms):
             return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
         features, is_positive = _collect_features(examples, terms)
-    penalty = 0.02 * prior / np.sqrt(is_positive.sum())
+    penalty = _PENALTY * prior / np.sqrt(is_positive.sum())
     return ToxicityModel(terms, *fit_linear(features, len(terms), is_positive, prior, penalty))
 
 
@@ -124,7 +126,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     share = sizes[True] / sum(sizes.values())
     toxic, uses = F.count_if("positive"), F.count("*")
     cells = [(toxic, uses * share), (uses - toxic, uses * (1 - share))]
-    evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
+    evidence = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / expected) for n, expected in cells)
     telling = (
         examples.select("positive", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -144,14 +146,14 @@ def _columns(terms: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: list[bytes], column_of: np.ndarray) -> SparseRows:
-    """The square root of each known term's rate in each text."""
+    """Each known term's rate in each text, damped by a logarithm."""
     words = split_words(texts, UNPUNCTUATED)
     known = column_of.take(_terms(words))
     kind, word = np.nonzero(known)
     entries, counts = np.unique(words.owners()[word] << 32 | known[kind, word], return_counts=True)
     rows = entries >> 32
     rates = 100 * counts / (np.diff(words.bounds)[rows] + _EXTRA_WORDS)
-    return SparseRows(rows, (entries & 0xFFFFFFFF) - 1, np.sqrt(rates))
+    return SparseRows(rows, (entries & 0xFFFFFFFF) - 1, np.log1p(3 * rates))
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
