@@ -8,7 +8,6 @@ document whose first part occurs nowhere else therefore resembles no other.
 import hashlib
 import math
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
