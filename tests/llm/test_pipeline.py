@@ -6,7 +6,7 @@ from tests.support import frame
 
 GOOD = {n: prose(n, n) for n in range(100, 160)}
 # Junk that is made up for the test.
-JUNK = {n: prose(80, n).upper().replace(" ", "### ") for n in range(200, 220)}
+JUNK = {n: prose(3 * n - 500, n).upper().replace(" ", "### ") for n in range(200, 220)}
 ITEM = prose(30, 999)
 PLANTED = {
     "quality": JUNK,
