@@ -30,6 +30,8 @@ from holdings_spark.sources.scratch import Stager, stage, staging
 
 # A set weighs one, and one more for every so many shingles.
 _SHINGLES_PER_WEIGHT = 2048
+# The sets at home in a first region differ in size by less than this factor.
+_SIZE_BAND = 1.04
 # A region is split again only if the last split left it at most this share of its parent's work.
 _PROGRESS = 0.7
 
@@ -98,7 +100,7 @@ class _Join:
             raise ValueError(f"invalid {settings}")
         self._settings, self._stage, self._settle = settings, stager, settle
         self._profiles = stager(shingle_profiles(docs, settings.width, settings.fraction))
-        shared = ["n_shingles", "private_share", "shingles", "rare"]
+        shared = ["n_shingles", "n_shared", "shingles", "rare"]
         self.sets = stager(
             self._profiles.dropna(subset="digest")
             .groupBy("digest")
@@ -130,30 +132,42 @@ class _Join:
                 return union_all([self._join_tiles(union_all(leaves)), *found])
 
     def _neighborhoods(self) -> DataFrame:
-        """The first regions. A set is at home in that of its most widely held rare shingle.
+        """The first regions, in which every two sets that link meet at the home of the smaller.
 
-        Two sets that link share a rare shingle. Of their homes, the set from the smaller one visits
-        the larger, so a large group is never copied to meet a small one.
+        If a rare shingle is the first that two sets share, their overlap lies in what remains of
+        each from there on. That limits the size of a partner (Xiao, Wang, Lin and Yu, 2008). A set
+        is at home with the shingles that allow one of its own size, in a narrow band of sizes, and
+        visits the bands that it could link with. Shingles held by about the same sets share a
+        region.
         """
-        weight = f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight"
-        held = self.sets.selectExpr("doc_id", "private_share", weight, "explode(rare) AS shingle")
-        holders = self._stage(held.groupBy("shingle").count().where("count > 1"))
-        ranked = holders.selectExpr("*", "struct(count, shingle) AS rank")
-        held = self._stage(join_lookup(held, ranked, ["shingle"], "inner", row_counts="count"))
-        own = F.max("rank").over(Window.partitionBy("doc_id"))
-        held = self._stage(held.withColumn("own", own).drop("rank"))
-
-        hosts = self._stage(held.selectExpr("shingle", "own AS host").distinct())
-        stays = join_lookup(held, hosts, ["shingle"], "inner").where("host >= own")
+        over, under = self._settings.fraction.as_integer_ratio()
+        held = self.sets.selectExpr("*", "posexplode(rare) AS (place, shingle)").selectExpr(
+            "doc_id",
+            "shingle",
+            "n_shingles AS n",
+            f"least(n, (n_shared - place) * {over + under} div {over} - n) AS reach",
+            f"floor(log({_SIZE_BAND}, n_shingles)) AS band",
+            f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight",
+            "1 - n_shared / n_shingles AS private_share",
+        )
+        most_central = "min((private_share, doc_id))"
+        of_homes = {"smallest": "min(n)", "largest": "max(n)", "host": most_central}
+        bands = held.groupBy("shingle", "band").agg(
+            F.count("*").alias("holders"),
+            *(F.expr(f"{of} FILTER (WHERE reach = n) AS {name}") for name, of in of_homes.items()),
+        )
+        homes = self._stage(
+            bands.withColumn("holders", F.sum("holders").over(Window.partitionBy("shingle")))
+            .where("holders > 1 AND host IS NOT NULL")
+            .withColumn("host", F.concat_ws("-", "host.doc_id", F.floor(F.log(4.0, "holders"))))
+            .withColumnsRenamed({"host": "region", "band": "home_band"})
+        )
         return self._stage(
-            stays.selectExpr(
-                "string(host.shingle) AS region",
-                "doc_id",
-                "weight",
-                "host = own AS home",
-                "bigint(NULL) AS clan",
-                "private_share",
-            ).distinct()
+            join_lookup(held, homes, ["shingle"], "inner", row_counts="holders")
+            .where(f"smallest <= reach AND largest * {under} >= n * {over}")
+            .groupBy("region", "doc_id", "weight", "private_share")
+            .agg(F.expr("bool_or(reach = n AND band = home_band) AS home"))
+            .withColumn("clan", F.lit(None).cast("long"))
         )
 
     def _assess(self, rows: DataFrame) -> DataFrame:
@@ -196,12 +210,15 @@ class _Join:
         return pivots_first.mapInArrow(place, from_arrow_schema(PLACED))
 
     def _merge_clans(self, placed: DataFrame) -> DataFrame:
-        """Rename each clan after the smallest one that any of its sets also links with."""
-        clans = F.array_compact(F.array_append("linked", F.col("clan")))
-        bridges = placed.select(F.explode(clans).alias("clan"), F.array_min(clans).alias("merged"))
-        merges = bridges.where("merged < clan").groupBy("clan").agg(F.min("merged").alias("merged"))
-        renamed = join_lookup(placed.drop("linked"), self._stage(merges), ["clan"])
-        return renamed.withColumn("clan", F.coalesce("merged", "clan")).drop("merged")
+        """Give a set one clan in all its regions: the smallest that it is known to reach."""
+        linked = F.expr("array_distinct(flatten(collect_list(array_append(linked, clan))))")
+        ties = placed.dropna(subset="clan").groupBy("doc_id").agg(linked.alias("clans"))
+        ties = self._stage(ties.withColumn("clan", F.array_min("clans")))
+        bridges = ties.selectExpr("explode(clans) AS clan", "clan AS merged").where("merged < clan")
+        merges = self._stage(bridges.groupBy("clan").agg(F.min("merged").alias("merged")))
+        renamed = join_lookup(ties, merges, ["clan"])
+        clans = renamed.selectExpr("doc_id", "coalesce(merged, clan) AS clan")
+        return placed.drop("linked", "clan").join(clans, "doc_id", "left")
 
     def _join_tiles(self, regions: DataFrame) -> DataFrame:
         """Deal each region into blocks, and join every block of active sets with every block."""

@@ -37,7 +37,7 @@ _PROFILE = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("n_shingles", pa.int64()),
-        ("private_share", pa.float64()),
+        ("n_shared", pa.int64()),
         ("digest", pa.binary()),
         ("shingles", pa.binary()),
         ("rare", pa.list_(pa.int64())),
@@ -59,8 +59,8 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each document's ``doc_id`` and ``n_shingles``, and more if it could resemble another.
 
-    That is: its ``shingles`` as bytes, their ``digest``, the ``private_share`` of them that no
-    other document has, and the ``rare`` ones of its first part that some other document has.
+    That is: its ``shingles`` as bytes, their ``digest``, the number ``n_shared`` that some other
+    document has too, and as ``rare`` those of them that lie in its first part, in order.
 
     All shingles of all documents are counted. A shard sends each distinct shingle once, however
     many of its documents hold it, and hears back only about those that occur more than once.
@@ -137,7 +137,7 @@ def _profile(
         rows.append({"doc_id": doc_id, "n_shingles": n})
         if n and n_rare > 0:
             rows[-1] |= {
-                "private_share": 1 - len(shared) / n,
+                "n_shared": len(shared),
                 "digest": hashlib.sha256(shingles).digest(),
                 "shingles": shingles.tobytes(),
                 "rare": distinct(np.sort(shared)[:n_rare]),
