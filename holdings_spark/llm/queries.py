@@ -70,7 +70,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    return _with_checksum(pack(_documents(spark, data_dir), Encoder()))
+    return _with_crc32(pack(_documents(spark, data_dir), Encoder()))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def written_tokens(spark: SparkSession, data_dir: str, output: str | None = None
     """Write all documents as coded token files, and report each as it is read back from them."""
     output = output or new_location(spark, "tokens")
     write_tokens(_documents(spark, data_dir), Encoder(), output)
-    return _with_checksum(read_tokens(spark, output))
+    return _with_crc32(read_tokens(spark, output))
 
 
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +99,5 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
-def _with_checksum(df: DataFrame) -> DataFrame:
+def _with_crc32(df: DataFrame) -> DataFrame:
     return df.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
