@@ -1,3 +1,3 @@
 """Cleaning, consolidation, reporting and segmentation of client holdings on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,8 +4,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ from holdings_spark.session import build_session
 from holdings_spark.streaming import jobs
 
 LOADS = (refresh, folders, ingest)
-PLANS = (*LOADS, profiling, cleaning, merge, views, reports, trends, book, segments)
+MODULES = (*LOADS, profiling, cleaning, merge, views, reports, trends, book, segments, jobs)
 
 
 def _assignment(text: str) -> tuple[str, object]:
@@ -57,11 +58,11 @@ OPTIONS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plans and streams that take a session and return a DataFrame."""
+def commands(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in (*PLANS, jobs)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -71,10 +72,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Iterable[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdings-spark", description=__doc__)
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(
             name,
@@ -90,13 +91,14 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **reading)
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.set_defaults(command=function)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one command, and save its result or show the first rows."""
     options = dict(vars(arguments))
-    command, destination = commands()[options.pop("command")], options.pop("save")
+    command, destination = options.pop("command"), options.pop("save")
     result = command(spark, **options)
     if destination:
         result.write.parquet(destination)
@@ -104,9 +106,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main() -> None:
-    arguments = build_parser().parse_args()
+def main(modules: Iterable[ModuleType] = MODULES) -> None:
+    arguments = build_parser(modules).parse_args()
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    with build_session(f"holdings-spark {arguments.command}") as spark:
+    with build_session(f"holdings-spark {arguments.command.__name__}") as spark:
         run(spark, arguments)

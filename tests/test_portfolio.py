@@ -86,7 +86,7 @@ def test_positions_can_be_narrowed_to_a_client_day_and_currency(spark, book_dir)
 
 def test_a_change_in_value_splits_into_price_and_trading(spark, tmp_path):
     # Every lot is one unit. The bond goes from 100 to 110, one more is bought, and a fund is sold.
-    lots = [dollar_lot(1, APRIL, 100), dollar_lot(1, APRIL, 30, "Fund")]
+    lots = [dollar_lot(1, APRIL, 100), dollar_lot(1, APRIL, 30, "Fund", "C2", "I2")]
     lots += [dollar_lot(1, MAY, 110)] * 2
     found = trends.usd_price_and_flow(spark, write_tables(tmp_path, {INTERNATIONAL: lots}))
     assert_same_rows(found, [(1, 130, 220, 10, 80)])
