@@ -10,13 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.llm.batches import offsets_of, text_chunks
 from holdings_spark.llm.corpus import identified_texts
 from holdings_spark.llm.words import Spans, mix, split_lines, window_hashes
-from holdings_spark.relational.groups import top_per_group
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.sources.scratch import stage, staging
 
@@ -34,9 +33,9 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, min_lines: in
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, min_copies: int = 2, window: int = 2, radius: int = 1, min_lines: int = 2
+    docs: DataFrame, keep_first: bool = True, window: int = 2, radius: int = 1, min_lines: int = 2
 ) -> DataFrame:
-    """Remove all but the first of the ``line_chunks`` that occur ``min_copies`` times or more.
+    """Remove the ``line_chunks`` that occur more than once; by default the first copy stays.
 
     The first is that of the smallest ``doc_id``, and the earliest there; repeats within one text
     count too. Lines end at line feeds. A null text counts as empty, and a text of any length is
@@ -50,7 +49,7 @@ def remove_repeated_chunks(
     with staging(docs.sparkSession) as stage_briefly:
         chunks = stage_briefly(_chunks(texts, window, radius, min_lines))
         counts = chunks.groupBy("fingerprint").count()
-        repeated = stage_briefly(counts.where(F.col("count") >= min_copies))
+        repeated = stage_briefly(counts.where("count > 1"))
         suspects = stage(
             join_lookup(chunks, repeated, ["fingerprint"], "left_semi", row_counts="count")
             .groupBy("doc_id")
@@ -60,7 +59,7 @@ def remove_repeated_chunks(
     # Both uses of this join read the same shuffle of the texts.
     marked = texts.join(suspects, "doc_id", "left")
     contents = marked.mapInArrow(_contents, "doc_id long, first_line long, content binary")
-    staying = _staying(contents, min_copies).groupBy("doc_id")
+    staying = _staying(contents, keep_first).groupBy("doc_id")
     spared = staying.agg(F.collect_list("first_line").alias("spared"))
     return marked.join(spared, "doc_id", "left").mapInArrow(
         _rewrite, "doc_id long, text string, n_lines long, removed_chunks long, removed_lines long"
@@ -119,11 +118,11 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(found)
 
 
-def _staying(contents: DataFrame, min_copies: int) -> DataFrame:
-    """The suspects that stay: the first with their bytes, or all if those prove too rare."""
-    earliest = top_per_group(contents, ["content"], ["doc_id", "first_line"], min_copies)
-    rare = F.max("place").over(Window.partitionBy("content")) < min_copies
-    return earliest.withColumn("rare", rare).where("rare OR place = 1")
+def _staying(contents: DataFrame, keep_first: bool) -> DataFrame:
+    """The suspects whose bytes prove unique, and if asked the first copy of the others."""
+    first = F.min(F.struct("doc_id", "first_line")).alias("first")
+    copies = contents.groupBy("content").agg(first, F.count("*").alias("copies"))
+    return (copies if keep_first else copies.where("copies = 1")).select("first.*")
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

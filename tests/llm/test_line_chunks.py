@@ -28,12 +28,12 @@ TEXTS = {
 }
 
 
-def cleaned(texts: dict[int, str], chunks: list, min_copies: int) -> list[tuple]:
+def cleaned(texts: dict[int, str], chunks: list, keep_first: bool) -> list[tuple]:
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
     contents = {(doc, at, n): tuple(lines[doc][at : at + n]) for doc, at, n, _ in sorted(chunks)}
     copies, seen, gone = Counter(contents.values()), set(), {doc_id: [] for doc_id in texts}
     for (doc_id, first, n), content in contents.items():
-        if content in seen and copies[content] >= min_copies:
+        if content in seen or (copies[content] > 1 and not keep_first):
             gone[doc_id].append(range(first, first + n))
         seen.add(content)
     rows = []
@@ -54,13 +54,13 @@ def test_a_shifted_run_goes_from_all_but_its_first_document(spark):
         assert left - set(SHARED) == set(TEXTS[doc_id].split("\n")) - set(SHARED) or left == {""}
 
 
-@pytest.mark.parametrize(("min_copies", "colliding"), [(2, False), (3, True)])
-def test_only_equal_bytes_are_removed(spark, at_scale, monkeypatch, min_copies, colliding):
+@pytest.mark.parametrize(("keep_first", "colliding"), [(True, False), (False, True)])
+def test_only_equal_bytes_are_removed(spark, at_scale, monkeypatch, keep_first, colliding):
     if colliding:
         monkeypatch.setattr(module, "_fingerprints", lambda chunks: np.zeros_like(chunks.sizes))
     docs = documents(spark, TEXTS, with_odd=True)
-    expected = cleaned(TEXTS | ODD_TEXTS, line_chunks(docs).collect(), min_copies)
-    assert_same_rows(remove_repeated_chunks(docs, min_copies), expected)
+    expected = cleaned(TEXTS | ODD_TEXTS, line_chunks(docs).collect(), keep_first)
+    assert_same_rows(remove_repeated_chunks(docs, keep_first), expected)
 
 
 def test_texts_are_shuffled_once(spark, small_dir, at_scale):
