@@ -1,5 +1,7 @@
 """Tokenizing word by word, for tokenizers whose tokens never cross white space."""
 
+import string
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -9,6 +11,7 @@ from holdings_spark.llm.batches import offsets_of, ranges
 from holdings_spark.llm.words import AS_WRITTEN, Spans, mix, split_words
 
 _PROBE = " It's  a test,\tof 12 WORDS.\n\nNo.1 Café, (e.g. camelCase) \u0301a...\r\n\v\fend. "
+_PROBE += " ".join(f"word{mark}" for mark in string.punctuation)
 # The Latin letters end here. Unicode normalization never merges one of them with its neighbor.
 _LATIN_END = 0x250
 
@@ -41,7 +44,9 @@ class WordCache:
     MAX_WORD_BYTES = 23  # With its length, a word fits three integers. Longer ones are not kept.
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._model = tokenizer.model
+        self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self._encode_marks = lru_cache(maxsize=1024)(self._encode)
         self._spelled = _plain_letters(tokenizer)
         self._is_plain = frozenset(map(chr, self._spelled)).issuperset
         self._slots = np.zeros(1 << self.SLOT_BITS, np.int32)
@@ -91,9 +96,12 @@ class WordCache:
 
     def _tokenize(self, word: bytes) -> list[int]:
         text = word.decode(errors="replace")
-        if self._is_plain(text):  # Going straight to the model is three times as fast.
-            return [token.id for token in self._model.tokenize(text.translate(self._spelled))]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        letters = text.rstrip(string.punctuation)
+        if not self._is_plain(letters):
+            return self._encode(text)
+        # Going straight to the model is three times as fast.
+        ids = [token.id for token in self._model.tokenize(letters.translate(self._spelled))]
+        return ids if letters == text else ids + self._encode_marks(text[len(letters) :])
 
     def _add(self, words: list[bytes]) -> None:
         ids, offsets = _end_to_end(list(map(self._tokenize, words)), self._ids.dtype)
@@ -128,7 +136,7 @@ def _detach_marks(words: Spans) -> Spans:
 def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     """The Latin letters that the tokenizer keeps within a word, as it spells them for its model."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+    if tokenizer.pre_tokenizer is None or any(token.content[0].isalpha() for token in added):
         return {}
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
     spelled = {}
