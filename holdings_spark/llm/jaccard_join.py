@@ -32,6 +32,8 @@ from holdings_spark.sources.scratch import Stager, stage, staging
 _SHINGLES_PER_WEIGHT = 2048
 # The sets at home in a first region differ in size by less than this factor.
 _SIZE_BAND = 1.04
+# Every part of a region gets a copy of its pivots, and this much weight of other sets for each.
+_PART_PER_PIVOT = 4
 # A region is split again only if the last split left it at most this share of its parent's work.
 _PROGRESS = 0.7
 
@@ -43,7 +45,7 @@ class JoinSettings(NamedTuple):
         width: the words in a shingle. Words end at ASCII white space, and A-Z count as a-z.
         threshold: the least Jaccard similarity of a link, above 0 and to six decimals.
         pivots: the most pivots of a region. It does not affect the result.
-        block: the weight of sets that is handled in one piece. It does not affect the result.
+        block: the weight of sets along one side of a tile. It does not affect the result.
     """
 
     width: int = 5
@@ -66,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     """
     with staging(docs.sparkSession) as stage_briefly:
         join = _Join(docs, settings, stage_briefly, settle=True)
-        labels = stage_briefly(connected_components(stage_briefly(join.links())))
+        labels = stage_briefly(connected_components(join.links()))
         smallest, size = F.min("node").alias("component_id"), F.count("*").alias("size")
         firsts = stage_briefly(labels.groupBy("component").agg(smallest, size))
         reached = join_lookup(labels, firsts, ["component"], row_counts="size")
@@ -199,7 +201,7 @@ class _Join:
         # A set with few shingles of its own is central in its group. Later pivots are drawn anew.
         order = [*(["private_share"] if level == 0 else []), F.xxhash64(F.lit(level), "doc_id")]
         pivots = top_per_group(regions.where("home"), ["region"], order, self._settings.pivots)
-        n_parts = self._n_blocks(F.col("load"))
+        n_parts = F.ceil(F.col("load") / (_PART_PER_PIVOT * self._settings.pivots))
         parts = [
             regions.withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts)),
             pivots.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))),

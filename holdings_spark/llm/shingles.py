@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -77,17 +77,20 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         return _profile(width, shift, threshold, shard, answers)
 
     # Both passes over the shards read the same shuffle of the texts.
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
-    shared = (
-        dealt.groupBy("shard")
-        .applyInArrow(count, "bucket long, sender long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_rank_shared_keys, "sender long, ranks binary")
-    )
-    answered = dealt.groupBy("shard").cogroup(shared.groupBy("sender"))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")
+    shards = _dealt_evenly(texts.withColumn("shard", shard), "shard")
+    keys = shards.applyInArrow(count, "bucket int, sender int, keys binary, counts binary")
+    ranks = _dealt_evenly(keys, "bucket").applyInArrow(_rank_shared, "sender int, ranks binary")
+    answered = shards.cogroup(_dealt_evenly(ranks, "sender"))
     return answered.applyInArrow(profile, from_arrow_schema(_PROFILE))
 
 
+def _dealt_evenly(df: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups of equal size to the tasks in turn, where hashing would pile some up."""
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionById(n_tasks, number).groupBy(number)
+
+
 def _sets_of(shard: pa.Table, width: int) -> list[np.ndarray]:
     chunks = text_chunks(shard.to_batches())
     return [shingles for _, texts in chunks for shingles in shingle_sets(texts, width)]
@@ -96,7 +99,7 @@ def _sets_of(shard: pa.Table, width: int) -> list[np.ndarray]:
 def _count_keys(width: int, shift: int, shard: pa.Table) -> pa.Table:
     """A row per bucket, with the shard's distinct keys in it and their counts up to 255."""
     keys, counts = np.unique(np.concatenate(_sets_of(shard, width)) >> shift, return_counts=True)
-    buckets = (keys >> 32).view(np.int64)
+    buckets = (keys >> 32).astype(np.int32)
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(keys))
     return pa.table(
         {
@@ -108,7 +111,7 @@ def _count_keys(width: int, shift: int, shard: pa.Table) -> pa.Table:
     )
 
 
-def _rank_shared_keys(bucket: pa.Table) -> pa.Table:
+def _rank_shared(bucket: pa.Table) -> pa.Table:
     """Answer each shard with the ranks of its keys that occur more than once in the corpus."""
     keys, offsets = binary_values(bucket["keys"], np.uint32)
     _, same_key = np.unique(keys, return_inverse=True)

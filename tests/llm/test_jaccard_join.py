@@ -6,8 +6,9 @@ import pytest
 
 from holdings_spark.llm import queries
 from holdings_spark.llm.jaccard_join import JoinSettings, near_duplicate_classes, similar_pairs
+from holdings_spark.llm.shingles import shingle_profiles
 from tests.llm.texts import ODD_TEXTS, corpus_sql, documents, edited, prose, shingle_set
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def numbered(first: int, end: int) -> str:
@@ -73,6 +74,14 @@ def test_pairs_are_all_links_between_different_sets(spark, settings):
     assert_same_rows(links, all_links({key: own for own, key in first.items()}, settings.fraction))
 
 
+def test_counting_all_shingles_shuffles_the_texts_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    profiles = shingle_profiles(docs, 5, Fraction(4, 5))
+    assert len(profiles.collect()) == docs.count()
+    plan = physical_plan(profiles).partition("Initial Plan")[0]
+    assert plan.count("documents.parquet") == 1 and plan.count("- Exchange") == 3
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
