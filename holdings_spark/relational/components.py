@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node that is linked to another. The label is one of
     the component's nodes.
 
-    Each step merges every node into its neighbor of lowest hash. That removes a constant share of
-    the nodes, so the steps get ever cheaper and a chain of n nodes takes about log n of them.
+    Each step merges every node into the one of lowest hash within two links. That settles a star at
+    once and removes a constant share of other nodes, so a chain of n takes about log n steps.
     """
     both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     edges = checkpoint(links.where("a <> b").select(both_ways).distinct())
@@ -30,10 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node with its degree and its leader: the first by hash of itself and its neighbors."""
-    ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"]
-    leader = F.min(F.least(*ends))["node"].alias("leader")
-    return stage(edges.groupBy(F.col("a").alias("node")).agg(leader, F.count("*").alias("degree")))
+    """Each node with its degree and its leader: the node of lowest hash within two links."""
+
+    def elect(rows: DataFrame, *candidates: str) -> DataFrame:
+        ranked = [F.struct(F.xxhash64(F.lit(step), c), F.col(c).alias("node")) for c in candidates]
+        leader, degree = F.min(F.least(*ranked))["node"], F.count("*")
+        nodes = rows.groupBy(F.col("a").alias("node"))
+        return stage(nodes.agg(leader.alias("leader"), degree.alias("degree")))
+
+    nearby = elect(edges, "a", "b").withColumnRenamed("node", "b")
+    return elect(join_lookup(edges, nearby, ["b"], "inner", row_counts="degree"), "a", "leader")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
