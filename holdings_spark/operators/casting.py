@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from holdings_spark.functions import cells
-from holdings_spark.sources.scratch import Stager
+from holdings_spark.sources.scratch import stage
+
+_TYPED = "_typed_"
+_FAILED = "_failure.failed_column IS NOT NULL"
 
 
 class Conversion(NamedTuple):
@@ -42,36 +45,44 @@ class Typed(NamedTuple):
     """Text rows after conversion.
 
     Attributes:
-        checked: every row with its cells, plus ``failed_column`` and ``failed_text``, which are
-            null for a row that converts.
-        outcomes: every row's typed columns, and in ``_reject`` all of the above if it failed.
+        annotated: every row with its cells, and with its typed values and its failure in columns
+            that start with an underscore. Stored like that, no row has to be converted again.
+        columns: the typed table, as SQL expressions over the converted and the other columns.
     """
 
-    checked: DataFrame
-    outcomes: DataFrame
+    annotated: DataFrame
+    columns: Sequence[str]
+
+    @property
+    def checked(self) -> DataFrame:
+        """Every row's cells, with ``failed_column`` and ``failed_text``: null if it converts."""
+        return self.annotated.select(self._with_reason())
 
     @property
     def accepted(self) -> DataFrame:
-        return self.outcomes.where("_reject IS NULL").drop("_reject")
+        return _with_values(self.annotated.where(f"NOT ({_FAILED})")).selectExpr(*self.columns)
 
     @property
     def rejects(self) -> DataFrame:
-        return self.checked.where("failed_column IS NOT NULL")
+        return self.annotated.where(_FAILED).select(self._with_reason())
 
-    def split(self, stage: Stager) -> tuple[DataFrame, DataFrame]:
-        """The accepted and the rejected rows, from one conversion of each."""
-        stored = stage(self.outcomes.withColumn("_failed", F.col("_reject").isNotNull()))
-        accepted = stored.where("NOT _failed").drop("_reject", "_failed")
-        return accepted, stored.where("_failed").select("_reject.*")
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The accepted and the rejected rows, computed once and staged without any other cells."""
+        reject = F.when(F.expr(_FAILED), F.struct(self._with_reason()))
+        outcomes = _with_values(self.annotated.withColumn("_reject", reject))
+        stored = stage(outcomes.selectExpr(*self.columns, "_reject"))
+        is_rejected = F.col("_reject.failed_column").isNotNull()
+        accepted = stored.where(~is_rejected).drop("_reject")
+        return accepted, stored.where(is_rejected).select("_reject.*")
 
+    def _with_reason(self) -> list[str]:
+        own = [column for column in self.annotated.columns if not column.startswith("_")]
+        return [*own, "_failure.failed_column", "_failure.failed_text"]
 
-def convert(rows: DataFrame, conversions: Sequence[Conversion], columns: Sequence[str]) -> Typed:
-    """Apply conversions, whose order decides which failure a rejected row names.
 
-    Args:
-        columns: the typed table, as SQL expressions over the converted and the other columns.
-    """
-    names = {step.column: f"_typed_{step.column}" for step in conversions}
+def convert(rows: DataFrame, conversions: Sequence[Conversion]) -> DataFrame:
+    """Annotate rows with conversions, whose order decides which failure a rejected row names."""
+    names = {step.column: _TYPED + step.column for step in conversions}
     converted = rows
     for step in conversions:
         # A projected value would be copied into the filters that follow, and parsed again there.
@@ -85,9 +96,10 @@ def convert(rows: DataFrame, conversions: Sequence[Conversion], columns: Sequenc
         reason = [F.lit(step.column).alias("failed_column"), step.text.alias("failed_text")]
         return F.when(failed, F.struct(*reason))
 
-    outcome = converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
-    with_reason = [*rows.columns, "_failure.failed_column", "_failure.failed_text"]
-    reject = F.when(F.col("_failure").isNotNull(), F.struct(*with_reason))
-    values = outcome.withColumn("_reject", reject).drop(*names)
-    values = values.withColumnsRenamed({typed: column for column, typed in names.items()})
-    return Typed(outcome.select(with_reason), values.selectExpr(*columns, "_reject"))
+    return converted.withColumn("_failure", F.coalesce(*map(failure, conversions)))
+
+
+def _with_values(annotated: DataFrame) -> DataFrame:
+    """Put each typed value in the place of its column."""
+    names = {c: c.removeprefix(_TYPED) for c in annotated.columns if c.startswith(_TYPED)}
+    return annotated.drop(*names.values()).withColumnsRenamed(names)

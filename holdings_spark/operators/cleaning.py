@@ -7,7 +7,7 @@ Deduplication compares the cells before repair and typing, so two lots that mere
 both stay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,12 +30,28 @@ from holdings_spark.schemas import (
     RAW_LOCAL,
     columns_of,
 )
-from holdings_spark.sources.scratch import Stager, stage
+from holdings_spark.sources.scratch import stage
 
 # The symbol of a dollar security that has none, and the date that marks a coupon cell as shifted.
 UNKNOWN_SYMBOL = "Desconocido"
 DATE_IN_COUPON = "[0-9]/[0-9]{2}/[0-9]{4}"
 
+# The typed peso history, from the repaired and the converted cells.
+_LOCAL_COLUMNS = (
+    "new_year AS ingestion_year",
+    "new_month AS ingestion_month",
+    "new_ingestion_day AS ingestion_day",
+    CLIENT,
+    "new_macroactivo AS macroactivo",
+    "new_cod_activo AS cod_activo",
+    "aba",
+    "new_cod_perfil AS cod_perfil",
+    "new_cod_banca AS cod_banca",
+    "new_year AS year",
+    "new_month AS month",
+    "fecha",
+)
+
 # A stream has its own way of recognizing a row that it has seen before.
 Deduplicate = Callable[[DataFrame], DataFrame]
 
@@ -51,11 +67,16 @@ class Feed(NamedTuple):
     rejects_table: str
     clean: Callable[[DataFrame], DataFrame]
     to_types: Callable[[DataFrame], casting.Typed]
+    columns: Sequence[str]
 
-    def typed_tables(self, clean: DataFrame, stager: Stager) -> dict[str, DataFrame]:
-        """The typed and the rejected rows of the clean table, by table name."""
-        accepted, rejects = self.to_types(clean).split(stager)
-        return {self.table: accepted, self.rejects_table: rejects}
+    def annotated(self, raw: DataFrame) -> DataFrame:
+        """The clean table, with the outcome of typing each row in working columns."""
+        return self.to_types(self.clean(raw)).annotated
+
+    def typed_tables(self, annotated: DataFrame) -> dict[str, DataFrame]:
+        """The typed and the rejected rows of the annotated clean table, by table name."""
+        typed = casting.Typed(annotated, self.columns)
+        return {self.table: typed.accepted, self.rejects_table: typed.rejects}
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
@@ -86,21 +107,7 @@ def type_local(clean: DataFrame) -> casting.Typed:
         casting.snapshot_date("fecha", "new_year", "new_month", "new_ingestion_day"),
         casting.decimal("aba", "new_aba", MONEY),
     ]
-    columns = [
-        "new_year AS ingestion_year",
-        "new_month AS ingestion_month",
-        "new_ingestion_day AS ingestion_day",
-        CLIENT,
-        "new_macroactivo AS macroactivo",
-        "new_cod_activo AS cod_activo",
-        "aba",
-        "new_cod_perfil AS cod_perfil",
-        "new_cod_banca AS cod_banca",
-        "new_year AS year",
-        "new_month AS month",
-        "fecha",
-    ]
-    return casting.convert(clean, conversions, columns)
+    return casting.Typed(casting.convert(clean, conversions), _LOCAL_COLUMNS)
 
 
 def unshifted_international(raw: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def type_international(clean: DataFrame) -> casting.Typed:
         casting.month_first_date("fecha_vencimiento", "fecha_vencimiento"),
         casting.decimal("tasa_cupon", "tasa_cupon", QUANTITY),
     ]
-    return casting.convert(clean, conversions, columns_of(INTERNATIONAL))
+    return casting.Typed(casting.convert(clean, conversions), columns_of(INTERNATIONAL))
 
 
 def local_rejects(raw: DataFrame) -> DataFrame:
@@ -161,6 +168,7 @@ PESO_FEED = Feed(
     rejects_table="rechazos_cop",
     clean=clean_local,
     to_types=type_local,
+    columns=_LOCAL_COLUMNS,
 )
 DOLLAR_FEED = Feed(
     currency=DOLLARS,
@@ -171,5 +179,6 @@ DOLLAR_FEED = Feed(
     rejects_table="rechazos_usd",
     clean=clean_international,
     to_types=type_international,
+    columns=columns_of(INTERNATIONAL),
 )
 FEEDS = (PESO_FEED, DOLLAR_FEED)

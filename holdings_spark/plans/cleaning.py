@@ -17,7 +17,6 @@ from holdings_spark.schemas import (
     RAW_INTERNATIONAL,
     RAW_LOCAL,
 )
-from holdings_spark.sources.scratch import staging
 
 # The coded columns of the peso history, and the catalog of each.
 CODED_COLUMNS = {"cod_activo": ASSETS, "cod_perfil": PROFILES, "cod_banca": BANKS}
@@ -125,6 +124,6 @@ def rounded_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_history(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
     raw = Inputs(spark, data_dir).table(feed.raw_table)
-    with staging(spark) as stage, output_store(spark, output, "clean-history").commit() as commit:
-        clean = commit.replace(feed.clean_table, feed.clean(raw))
-        return commit.replace_all(feed.typed_tables(clean, stage))[feed.table]
+    with output_store(spark, output, "clean-history").commit() as commit:
+        clean = commit.replace(feed.clean_table, feed.annotated(raw))
+        return commit.replace_all(feed.typed_tables(clean))[feed.table]

@@ -45,7 +45,7 @@ def merge_feed(
     inputs: Inputs, commit: Commit, feed: Feed, raw: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Clean raw rows and write the merged history. Returns its stored and its new rows."""
-    new, rejects = feed.to_types(feed.clean(raw)).split(stage)
+    new, rejects = feed.to_types(feed.clean(raw)).split()
     commit.replace(feed.rejects_table, rejects)
     if not commit.store.has(feed.table):
         stored = inputs.table(feed.table)

@@ -149,18 +149,16 @@ def _load(commit: Commit, extracts: ExtractFolder) -> None:
 
 def _clean(commit: Commit, raw: Commit) -> None:
     def clean(feed: Feed) -> None:
-        commit.replace(feed.clean_table, feed.clean(raw.read(feed.raw_table)))
+        commit.replace(feed.clean_table, feed.annotated(raw.read(feed.raw_table)))
 
     concurrently(commit.store.spark, clean, FEEDS)
 
 
 def _finalize(commit: Commit, raw: Commit, clean: Commit) -> None:
-    def finalize(feed: Feed) -> None:
-        commit.replace_all(feed.typed_tables(clean.read(feed.clean_table), stage_briefly))
-
-    commit.replace_all({catalog: raw.read(catalog) for catalog in CATALOGS})
-    with staging(commit.store.spark) as stage_briefly:
-        concurrently(commit.store.spark, finalize, FEEDS)
+    tables = {catalog: raw.read(catalog) for catalog in CATALOGS}
+    for feed in FEEDS:
+        tables |= feed.typed_tables(clean.read(feed.clean_table))
+    commit.replace_all(tables)
 
 
 def _published_clients(layers: Layers) -> DataFrame:

@@ -31,7 +31,8 @@ FOLDERS_PER_TIER = 16
 class Commit:
     """Tables that become visible together, and a job's own notes about them.
 
-    Where a method that writes returns rows, they are read back from their new files.
+    Where a method that writes returns rows, they are read back from their new files. A column that
+    starts with an underscore is a job's working column: it is stored, but only ``read`` shows it.
 
     Attributes:
         tables: for every table of the store, its ``schema`` and its ``parts``. A part is the folder
@@ -189,7 +190,8 @@ class Store:
         newest = self.latest()
         if newest is None or table not in newest.tables:
             raise FileNotFoundError(f"no table {table} was published in {self.location}")
-        return self._scan(table, newest.schema(table), newest.parts(table))
+        schema = newest.schema(table)
+        return self._scan(table, schema, newest.parts(table)).selectExpr(*_public(schema))
 
     def register(self) -> None:
         """Define every table, as it stands now, as a view in the store's database."""
@@ -236,7 +238,7 @@ class Store:
         rows = " UNION ALL ".join(scans) or select_nothing(schema)
         if scans and _keys(parts[1:]):
             rows = f"SELECT * FROM (SELECT *, {_is_current(parts)} FROM ({rows})) WHERE _current"
-        return f"SELECT {', '.join(f'`{name}`' for name in schema.names)} FROM ({rows})"
+        return f"SELECT {', '.join(_public(schema))} FROM ({rows})"
 
     def _load(self, number: int) -> Commit:
         return Commit(self, number, **json.loads(self._manifests.read_text(f"{number}.json")))
@@ -252,6 +254,10 @@ class Store:
         return last
 
 
+def _public(schema: StructType) -> list[str]:
+    return [f"`{name}`" for name in schema.names if not name.startswith("_")]
+
+
 def _keys(parts: list[dict]) -> list[str]:
     return next((part["keys"] for part in parts if part["keys"]), [])
 

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from holdings_spark.operators import cleaning
 from holdings_spark.operators.cleaning import DOLLAR_FEED
 from holdings_spark.operators.repair import REPAIRED
-from holdings_spark.sources.scratch import staging
 from holdings_spark.sources.store import Commit
 from holdings_spark.streaming.runner import start
 
@@ -34,9 +33,8 @@ def clean_international(raw: DataFrame, output: str, every: str | None = None) -
     """
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        commit.append(DOLLAR_FEED.clean_table, batch)
-        with staging(commit.store.spark) as stage:
-            commit.append_all(DOLLAR_FEED.typed_tables(commit.read(DOLLAR_FEED.clean_table), stage))
+        commit.append(DOLLAR_FEED.clean_table, DOLLAR_FEED.to_types(batch).annotated)
+        commit.append_all(DOLLAR_FEED.typed_tables(commit.read(DOLLAR_FEED.clean_table)))
 
     clean = cleaning.clean_international(raw, first_arrivals)
     return start(clean, output, write, every, large_state=True)
