@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from holdings_spark.llm.shingles import shingle_profiles
+from holdings_spark.llm.shingles import shingle_profiles, shuffle_tasks
 from holdings_spark.llm.voronoi import LINK, PLACED, join_tiles, place_in_cells
 from holdings_spark.relational.components import connected_components
 from holdings_spark.relational.groups import top_per_group
@@ -102,7 +102,7 @@ class _Join:
             raise ValueError(f"invalid {settings}")
         self._settings, self._stage, self._settle = settings, stager, settle
         self._profiles = stager(shingle_profiles(docs, settings.width, settings.fraction))
-        shared = ["n_shingles", "n_shared", "shingles", "rare"]
+        shared = ["n_shingles", "n_shared", "rarity", "shingles", "rare"]
         self.sets = stager(
             self._profiles.dropna(subset="digest")
             .groupBy("digest")
@@ -122,13 +122,16 @@ class _Join:
         return labelled.unionByName(alone).drop("digest")
 
     def links(self) -> DataFrame:
-        regions, found, leaves = self._assess(self._neighborhoods()), [], []
+        first = self._assess(self._neighborhoods(), "leads")
+        # The other regions wait for the clans, which settle most of them without moving a set.
+        waiting = [first.where("NOT leads").select("region", "doc_id", "weight", "home")]
+        regions, found, leaves = first.where("leads"), [], []
         worth_splitting = F.col("active_load") > self._settings.block
-        worth_splitting &= F.col("work") <= _PROGRESS * F.col("parent_work")
+        worth_splitting &= F.expr(f"parent_work IS NULL OR work <= {_PROGRESS} * parent_work")
         for level in count():
             placed = self._stage(self._split(regions, level))
             found.append(placed.selectExpr("doc_id AS a", "explode(linked) AS b"))
-            cells = self._assess(self._merge_clans(placed))
+            cells, waiting = self._assess(self._merge_clans(union_all([placed, *waiting]))), []
             leaves.append(cells.where(~worth_splitting))
             if (regions := cells.where(worth_splitting)).isEmpty():
                 return union_all([self._join_tiles(union_all(leaves)), *found])
@@ -140,7 +143,7 @@ class _Join:
         each from there on. That limits the size of a partner (Xiao, Wang, Lin and Yu, 2008). A set
         is at home with the shingles that allow one of its own size, in a narrow band of sizes, and
         visits the bands that it could link with. Shingles held by about the same sets share a
-        region.
+        region, and a region ``leads`` if it is some set's largest home.
         """
         over, under = self._settings.fraction.as_integer_ratio()
         held = self.sets.selectExpr("*", "posexplode(rare) AS (place, shingle)").selectExpr(
@@ -150,9 +153,9 @@ class _Join:
             f"least(n, (n_shared - place) * {over + under} div {over} - n) AS reach",
             f"floor(log({_SIZE_BAND}, n_shingles)) AS band",
             f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight",
-            "1 - n_shared / n_shingles AS private_share",
+            "rarity",
         )
-        most_central = "min((private_share, doc_id))"
+        most_central = "min((rarity, doc_id))"
         of_homes = {"smallest": "min(n)", "largest": "max(n)", "host": most_central}
         bands = held.groupBy("shingle", "band").agg(
             F.count("*").alias("holders"),
@@ -161,27 +164,33 @@ class _Join:
         homes = self._stage(
             bands.withColumn("holders", F.sum("holders").over(Window.partitionBy("shingle")))
             .where("holders > 1 AND host IS NOT NULL")
-            .withColumn("host", F.concat_ws("-", "host.doc_id", F.floor(F.log(4.0, "holders"))))
+            .withColumn("size", F.floor(F.log(4.0, "holders")))
+            .withColumn("host", F.concat_ws("-", "host.doc_id", "size"))
             .withColumnsRenamed({"host": "region", "band": "home_band"})
         )
+        by_size = Window.partitionBy("doc_id").orderBy(F.desc("home"), F.desc("size"), "region")
         return self._stage(
             join_lookup(held, homes, ["shingle"], "inner", row_counts="holders")
             .where(f"smallest <= reach AND largest * {under} >= n * {over}")
-            .groupBy("region", "doc_id", "weight", "private_share")
+            .groupBy("region", "size", "doc_id", "weight", "rarity")
             .agg(F.expr("bool_or(reach = n AND band = home_band) AS home"))
+            .withColumn("leads", F.col("home") & (F.row_number().over(by_size) == 1))
             .withColumn("clan", F.lit(None).cast("long"))
         )
 
-    def _assess(self, rows: DataFrame) -> DataFrame:
+    def _assess(self, rows: DataFrame, *flags: str) -> DataFrame:
         """Keep the rows of the regions that still owe a comparison, and add the regions' sizes.
 
         Every such comparison involves a set at home, and a set outside the largest clan. The fewer
-        of these two kinds are ``active``: comparing them with all settles the region.
+        of these two kinds are ``active``: comparing them with all settles the region. Each of the
+        ``flags`` that one row has is set for its whole region.
         """
         kin = F.coalesce("clan", "doc_id")
         at_home = F.sum(F.col("weight") * F.col("home").cast("long")).alias("at_home")
-        clans = rows.groupBy("region", kin.alias("kin")).agg(F.sum("weight").alias("load"), at_home)
+        load, flagged = F.sum("weight").alias("load"), [F.bool_or(f).alias(f) for f in flags]
+        clans = rows.groupBy("region", kin.alias("kin")).agg(load, at_home, *flagged)
         regions = clans.groupBy("region").agg(
+            *flagged,
             F.sum("load").alias("load"),
             F.sum("at_home").alias("at_home"),
             F.least(F.sum("at_home"), F.sum("load") - F.max("load")).alias("active_load"),
@@ -193,15 +202,16 @@ class _Join:
             "active": F.when(by_home, F.col("home")).otherwise(kin != F.col("largest")),
             "work": F.col("active_load").cast("double") * F.col("load"),
         }
-        sized = join_lookup(rows, owing, ["region"], "inner", row_counts="n_rows")
+        sized = join_lookup(rows.drop(*flags), owing, ["region"], "inner", row_counts="n_rows")
         return self._stage(sized.withColumns(measures).drop("at_home", "largest"))
 
     def _split(self, regions: DataFrame, level: int) -> DataFrame:
         """Place each region's sets among its pivots. A large region is dealt into many parts."""
-        # A set with few shingles of its own is central in its group. Later pivots are drawn anew.
-        order = [*(["private_share"] if level == 0 else []), F.xxhash64(F.lit(level), "doc_id")]
+        # A set with few rare shingles is central in its group. Later pivots are drawn anew.
+        order = [*(["rarity"] if level == 0 else []), F.xxhash64(F.lit(level), "doc_id")]
         pivots = top_per_group(regions.where("home"), ["region"], order, self._settings.pivots)
         n_parts = F.ceil(F.col("load") / (_PART_PER_PIVOT * self._settings.pivots))
+        n_parts = F.least(n_parts, F.lit(shuffle_tasks(regions)))
         parts = [
             regions.withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts)),
             pivots.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))),

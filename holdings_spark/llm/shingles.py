@@ -38,6 +38,7 @@ _PROFILE = pa.schema(
         ("doc_id", pa.int64()),
         ("n_shingles", pa.int64()),
         ("n_shared", pa.int64()),
+        ("rarity", pa.float64()),
         ("digest", pa.binary()),
         ("shingles", pa.binary()),
         ("rare", pa.list_(pa.int64())),
@@ -60,7 +61,8 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     """Each document's ``doc_id`` and ``n_shingles``, and more if it could resemble another.
 
     That is: its ``shingles`` as bytes, their ``digest``, the number ``n_shared`` that some other
-    document has too, and as ``rare`` those of them that lie in its first part, in order.
+    document has too, and as ``rare`` those of them that lie in its first part, in order. Its
+    ``rarity`` is about the mean of one over each shingle's frequency.
 
     All shingles of all documents are counted. A shard sends each distinct shingle once, however
     many of its documents hold it, and hears back only about those that occur more than once.
@@ -85,10 +87,13 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     return answered.applyInArrow(profile, from_arrow_schema(_PROFILE))
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _dealt_evenly(df: DataFrame, number: str) -> GroupedData:
     """Deal numbered groups of equal size to the tasks in turn, where hashing would pile some up."""
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionById(n_tasks, number).groupBy(number)
+    return df.repartitionById(shuffle_tasks(df), number).groupBy(number)
 
 
 def _sets_of(shard: pa.Table, width: int) -> list[np.ndarray]:
@@ -141,6 +146,7 @@ def _profile(
         if n and n_rare > 0:
             rows[-1] |= {
                 "n_shared": len(shared),
+                "rarity": (n - len(shared) + (0.5 ** (shared >> _KEY_BITS)).sum()) / n,
                 "digest": hashlib.sha256(shingles).digest(),
                 "shingles": shingles.tobytes(),
                 "rare": distinct(np.sort(shared)[:n_rare]),

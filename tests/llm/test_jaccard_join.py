@@ -5,7 +5,12 @@ from itertools import combinations
 import pytest
 
 from holdings_spark.llm import queries
-from holdings_spark.llm.jaccard_join import JoinSettings, near_duplicate_classes, similar_pairs
+from holdings_spark.llm.jaccard_join import (
+    JoinSettings,
+    _Join,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from holdings_spark.llm.shingles import shingle_profiles
 from tests.llm.texts import ODD_TEXTS, corpus_sql, documents, edited, prose, shingle_set
 from tests.support import assert_same_rows, physical_plan
@@ -74,6 +79,22 @@ def test_pairs_are_all_links_between_different_sets(spark, settings):
     assert_same_rows(links, all_links({key: own for own, key in first.items()}, settings.fraction))
 
 
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    # Each copy lacks three of the same words, so it shares rare shingles with many others.
+    draw, words, moved = random.Random(7), prose(200, 7).split(), []
+    gaps = [set(), *(set(draw.sample(range(200), 3)) for _ in range(2000))]
+    texts = [" ".join(word for n, word in enumerate(words) if n not in gap) for gap in gaps]
+
+    def counting(join, rows, attach=_Join._with_shingles):
+        moved.append(rows.count())
+        return attach(join, rows)
+
+    monkeypatch.setattr(_Join, "_with_shingles", counting)
+    result = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(result.groupBy("component_id").count(), [(0, len(texts))])
+    assert sum(moved) < 3 * len(texts)
+
+
 def test_counting_all_shingles_shuffles_the_texts_once(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     profiles = shingle_profiles(docs, 5, Fraction(4, 5))
