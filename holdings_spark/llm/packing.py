@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdings_spark.llm.batches import binary_array, binary_values, chunk_slices, offsets_of, ranges
 from holdings_spark.llm.ordering import running_totals
-from holdings_spark.llm.tokens import Encoder, map_tokens
+from holdings_spark.llm.tokens import Encoder, stage_tokens
 from holdings_spark.llm.words import mix
 from holdings_spark.sources.scratch import stage
 
@@ -47,8 +47,8 @@ def pack(
     if context < 1 or not 2 <= dimensions <= 16:
         raise ValueError("context must be positive, and dimensions between 2 and 16")
     directions = np.random.default_rng(seed).integers(0, 2, (_BUCKETS, dimensions)) * 2 - 1
-    describe = partial(_place_on_curve, directions)
-    tokens = stage(map_tokens(docs, encoder, describe, "curve_key long, ids binary"), "zstd")
+    curve_key = {"curve_key long": partial(_place_on_curve, directions)}
+    tokens = stage_tokens(docs, encoder, stage, curve_key)
     # Only lengths are sorted. The ids then travel once, to meet their document's position.
     layout = running_totals(tokens.drop("ids"), ["curve_key", "doc_id"], {"position": "n_tokens"})
     placed = tokens.join(layout.select("doc_id", "position"), "doc_id")
@@ -92,7 +92,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return np.bitwise_xor.accumulate(gray, axis=1) @ (1 << np.arange(gray.shape[1])[::-1])
 
 
-def _place_on_curve(directions: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> dict:
+def _place_on_curve(directions: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bucket_of = (mix(np.arange(int(ids.max(initial=0)) + 1, dtype=np.uint64)) % _BUCKETS).view(int)
     buckets = bucket_of.take(ids)
     bags = np.array([np.bincount(buckets[a:b], minlength=_BUCKETS) for a, b in pairwise(offsets)])
@@ -102,8 +102,7 @@ def _place_on_curve(directions: np.ndarray, ids: np.ndarray, offsets: np.ndarray
     # Coordinates are about standard normal; this squeezes them between 0 and 1.
     squeezed = 0.5 + 0.5 * points / np.sqrt(1 + points**2)
     bits = min(16, 62 // directions.shape[1])
-    keys = hilbert_keys((squeezed * 2**bits).astype(np.int64), bits)
-    return {"curve_key": keys, "ids": binary_array(ids, offsets)}
+    return hilbert_keys((squeezed * 2**bits).astype(np.int64), bits)
 
 
 def _cut(

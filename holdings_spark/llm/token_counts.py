@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdings_spark.llm.ordering import running_totals
-from holdings_spark.llm.tokens import Encoder, map_tokens
+from holdings_spark.llm.tokens import Encoder, count_tokens
 
 
 def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -21,7 +21,7 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     ``doc_id`` is left out, rows that share one are one document, and equal texts with different ids
     all count. Other columns are ignored. An empty table has no rows.
     """
-    return map_tokens(docs, encoder).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    return count_tokens(docs, encoder).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 
 def length_profile(histogram: DataFrame) -> DataFrame:

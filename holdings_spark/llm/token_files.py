@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from holdings_spark.llm.batches import binary_array, binary_values, chunk_slices, offsets_of
 from holdings_spark.llm.huffman import Code, code_lengths
 from holdings_spark.llm.ordering import slice_offsets
-from holdings_spark.llm.tokens import Encoder, map_tokens
+from holdings_spark.llm.tokens import Encoder, stage_tokens
 from holdings_spark.sources.scratch import staging
 
 _FRAME = (
@@ -58,8 +58,7 @@ def write_tokens(
     """
     spark, dtype = docs.sparkSession, encoder.dtype
     with staging(spark) as stage:
-        tokenized = map_tokens(docs, encoder, _with_ids, "ids binary")
-        tokens = stage(tokenized, compression="zstd")
+        tokens = stage_tokens(docs, encoder, stage)
         ids, counts = _id_counts(tokens, dtype, encoder.n_ids)
         bits = code_lengths(counts, max_bits)
         codebook = spark.createDataFrame(pa.table({"id": ids, "bits": bits}))
@@ -122,10 +121,6 @@ def _frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FRAME).parquet(f"{path}/frames")
 
 
-def _with_ids(ids: np.ndarray, offsets: np.ndarray) -> dict:
-    return {"ids": binary_array(ids, offsets)}
-
-
 def _id_counts(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur, ascending, and how often. There is at most a vocabulary of them."""
 

@@ -1,7 +1,7 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from holdings_spark.llm.batches import text_chunks
+from holdings_spark.llm.batches import binary_array, text_chunks
 from holdings_spark.llm.corpus import identified_texts
 from holdings_spark.llm.word_cache import WordCache, goes_word_by_word, tokenize_whole
+from holdings_spark.session import overriding
+from holdings_spark.sources.scratch import Stager
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 DEFAULT_END_ID = 1
 
+# Makes a column from a result of ``Encoder.encode``.
+OfIds = Callable[[np.ndarray, np.ndarray], np.ndarray | pa.Array]
+
+# Small batches leave a worker's memory to the words that it remembers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class Encoder:
     """A tokenizer, and the id that ends each document.
@@ -50,17 +58,25 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-def map_tokens(
-    docs: DataFrame,
-    encoder: Encoder,
-    columns: Callable[[np.ndarray, np.ndarray], dict] = lambda ids, offsets: {},
-    schema: str = "",
+def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each document's ``doc_id`` and ``n_tokens``."""
+    return _map_tokens(docs, encoder, {})
+
+
+def stage_tokens(
+    docs: DataFrame, encoder: Encoder, stager: Stager, more: Mapping[str, OfIds] | None = None
 ) -> DataFrame:
-    """Tokenize each document to ``doc_id``, ``n_tokens`` and any further ``columns`` of its ids.
+    """Tokenize once, to a staged table that also has the ``ids`` as bytes in the encoder's type.
 
     Args:
-        columns: takes a result of ``Encoder.encode`` and gives the columns that ``schema`` lists.
+        more: further columns, each under its name and type, such as ``"key long"``.
     """
+    tokens = _map_tokens(docs, encoder, {"ids binary": binary_array, **(more or {})})
+    with overriding(docs.sparkSession, _SMALL_BATCHES):
+        return stager(tokens, compression="zstd")
+
+
+def _map_tokens(docs: DataFrame, encoder: Encoder, columns: Mapping[str, OfIds]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +85,8 @@ def map_tokens(
             shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
         for rows, texts in text_chunks(batches):
             ids, offsets = shared.value["encoder"].encode(texts)
-            counted = {"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets)}
-            yield pa.record_batch(counted | columns(ids, offsets))
+            more = {field.split()[0]: make(ids, offsets) for field, make in columns.items()}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets), **more})
 
-    fields = ", ".join(filter(None, ["doc_id long, n_tokens long", schema]))
+    fields = ", ".join(["doc_id long", "n_tokens long", *columns])
     return identified_texts(docs).mapInArrow(tokenize, fields)
