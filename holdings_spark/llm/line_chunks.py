@@ -3,124 +3,169 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk starts wherever it has a local
 minimum. A boundary thus depends only on the few lines around it, so a repeated run is cut the same
 way wherever it lies in a text. Chunks are first matched by fingerprint and then byte for byte.
+
+A passage of a few long lines has no room for two such boundaries. The shortest runs of lines that
+exceed a number of words are therefore chunks too, and these may overlap.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdings_spark.llm.batches import offsets_of, text_chunks
+from holdings_spark.llm.batches import distinct, offsets_of, text_chunks
 from holdings_spark.llm.corpus import identified_texts
-from holdings_spark.llm.words import Spans, mix, split_lines, window_hashes
+from holdings_spark.llm.words import AS_WRITTEN, Spans, mix, split_lines, split_words, window_hashes
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.sources.scratch import stage, staging
 
+_PLACE = "doc_id long, first_line long, n_lines long"
+
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2) -> DataFrame:
-    """The chunks that could be removed: ``doc_id``, ``first_line``, ``n_lines``, ``fingerprint``.
+class Chunking(NamedTuple):
+    """How a text is cut into chunks.
 
-    Args:
+    Attributes:
         window: the lines that the rolling hash covers.
         radius: a minimum must undercut so many lines on each side. Chunks then average
             ``2 * radius + 1`` lines.
-        min_lines: a chunk needs so many lines that are not empty.
+        min_lines: a chunk between two minima needs so many lines that are not empty.
+        passage_words, passage_lines: a run of more than so many words in at most so many lines is
+            covered by chunks within it, whatever surrounds it. With 0 lines only the minima cut.
     """
-    return _chunks(identified_texts(docs), window, radius, min_lines)
+
+    window: int = 2
+    radius: int = 1
+    min_lines: int = 2
+    passage_words: int = 50
+    passage_lines: int = 10
+
+
+def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The removable chunks: ``doc_id``, ``first_line``, ``n_lines`` and ``fingerprint``."""
+    return _chunks(identified_texts(docs), chunking)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, keep_first: bool = True, window: int = 2, radius: int = 1, min_lines: int = 2
+    docs: DataFrame, keep_first: bool = True, chunking: Chunking = Chunking()
 ) -> DataFrame:
     """Remove the ``line_chunks`` that occur more than once; by default the first copy stays.
 
     The first is that of the smallest ``doc_id``, and the earliest there; repeats within one text
-    count too. Lines end at line feeds. A null text counts as empty, and a text of any length is
-    handled whole. A row without ``doc_id`` is left out, and rows that share one are one document.
-    Other columns are ignored. An empty table gives no rows.
+    count too. So no line vanishes from the corpus, even where chunks overlap. Lines end at line
+    feeds. A null text counts as empty, and a text of any length is handled whole. A row without
+    ``doc_id`` is left out, and rows that share one are one document. Other columns are ignored. An
+    empty table gives no rows.
 
     Returns for each document, even one that loses every line: ``doc_id``, the remaining ``text``,
     its original ``n_lines``, and ``removed_chunks`` and ``removed_lines``.
     """
     texts = identified_texts(docs)
+    places = F.collect_list(F.array("first_line", "n_lines"))
     with staging(docs.sparkSession) as stage_briefly:
-        chunks = stage_briefly(_chunks(texts, window, radius, min_lines))
+        chunks = stage_briefly(_chunks(texts, chunking))
         counts = chunks.groupBy("fingerprint").count()
         repeated = stage_briefly(counts.where("count > 1"))
         suspects = stage(
             join_lookup(chunks, repeated, ["fingerprint"], "left_semi", row_counts="count")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.array("first_line", "n_lines")).alias("suspects"))
+            .agg(places.alias("suspects"))
         )
 
     # Both uses of this join read the same shuffle of the texts.
     marked = texts.join(suspects, "doc_id", "left")
-    contents = marked.mapInArrow(_contents, "doc_id long, first_line long, content binary")
-    staying = _staying(contents, keep_first).groupBy("doc_id")
-    spared = staying.agg(F.collect_list("first_line").alias("spared"))
+    contents = marked.mapInArrow(_contents, f"{_PLACE}, content binary")
+    spared = _staying(contents, keep_first).groupBy("doc_id").agg(places.alias("spared"))
     return marked.join(spared, "doc_id", "left").mapInArrow(
         _rewrite, "doc_id long, text string, n_lines long, removed_chunks long, removed_lines long"
     )
 
 
-def _chunks(texts: DataFrame, window: int, radius: int, min_lines: int) -> DataFrame:
-    if min(window, radius, min_lines) < 1:
-        raise ValueError("window, radius and min_lines must be positive")
-    find = partial(_find_chunks, window, radius, min_lines)
-    return texts.mapInArrow(find, "doc_id long, first_line long, n_lines long, fingerprint long")
+def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    if min(chunking) < 0 or 0 in (chunking.window, chunking.radius, chunking.min_lines):
+        raise ValueError(f"invalid {chunking}")
+    return texts.mapInArrow(partial(_find_chunks, chunking), f"{_PLACE}, fingerprint long")
 
 
-def _find_chunks(
-    window: int, radius: int, min_lines: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _find_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches):
         lines = split_lines(texts)
-        owners = lines.owners()
-        rolled = mix(window_hashes(lines.hashes(), lines.bounds, "1" * window))
-        opens = np.ones(len(rolled), bool)
-        for gap in range(1, radius + 1):
-            together = owners[gap:] == owners[:-gap]
-            opens[gap:] &= together & (rolled[gap:] < rolled[:-gap])
-            opens[:-gap] &= together & (rolled[:-gap] < rolled[gap:])
-        opens[:radius] = opens[-radius:] = False
-        opens[lines.bounds[:-1]] = True
-
-        cuts = np.append(np.flatnonzero(opens), len(opens))
-        enough = np.diff(offsets_of(lines.sizes > 0)[cuts]) >= min_lines
-        first, last = cuts[:-1][enough], cuts[1:][enough] - 1
-        starts, ends = lines.starts[first], lines.starts[last] + lines.sizes[last]
+        hashes = lines.hashes()
+        passages = _passages(lines, split_words(texts, AS_WRITTEN), chunking)
+        first, end = np.hstack([_between_minima(lines, hashes, chunking), passages])
+        first, n_lines = np.divmod(distinct(first << 32 | end - first), 1 << 32)
+        owners = lines.owners()[first]
+        bounds = np.searchsorted(first, lines.bounds)
+        hashed = Spans(hashes.tobytes() + bytes(8), 8 * first, 8 * n_lines, bounds)
         yield pa.record_batch(
             {
-                "doc_id": rows["doc_id"].take(owners[first]),
-                "first_line": first - lines.bounds[owners[first]],
-                "n_lines": last - first + 1,
-                "fingerprint": _fingerprints(lines._replace(starts=starts, sizes=ends - starts)),
+                "doc_id": rows["doc_id"].take(owners),
+                "first_line": first - lines.bounds[owners],
+                "n_lines": n_lines,
+                "fingerprint": _fingerprints(hashed),
             }
         )
 
 
+def _between_minima(lines: Spans, hashes: np.ndarray, chunking: Chunking) -> np.ndarray:
+    """The first line and the end of each chunk that the rolling hash cuts."""
+    owners, radius = lines.owners(), chunking.radius
+    rolled = mix(window_hashes(hashes, lines.bounds, "1" * chunking.window))
+    opens = np.ones(len(rolled), bool)
+    for gap in range(1, radius + 1):
+        together = owners[gap:] == owners[:-gap]
+        opens[gap:] &= together & (rolled[gap:] < rolled[:-gap])
+        opens[:-gap] &= together & (rolled[:-gap] < rolled[gap:])
+    opens[:radius] = opens[-radius:] = False
+    opens[lines.bounds[:-1]] = True
+
+    cuts = np.append(np.flatnonzero(opens), len(opens))
+    enough = np.diff(offsets_of(lines.sizes > 0)[cuts]) >= chunking.min_lines
+    return np.array([cuts[:-1], cuts[1:]])[:, enough]
+
+
+def _passages(lines: Spans, words: Spans, chunking: Chunking) -> np.ndarray:
+    """The first line and the end of the shortest passages that start or end with each line."""
+    word_ends = words.starts + words.sizes - 1
+    before = np.append(np.searchsorted(word_ends, lines.starts), len(word_ends))
+    filled = np.flatnonzero(np.diff(before))
+    onward = np.searchsorted(before, before[filled] + chunking.passage_words, side="right")
+    backward = np.searchsorted(before, before[filled + 1] - chunking.passage_words) - 1
+    first, end = spans = np.hstack([[filled, onward], [backward, filled + 1]])
+    owners = np.tile(lines.owners()[filled], 2)
+    in_one_text = (first >= lines.bounds[owners]) & (end <= lines.bounds[owners + 1])
+    return spans[:, in_one_text & (end - first <= chunking.passage_lines)]
+
+
 def _fingerprints(chunks: Spans) -> np.ndarray:
     return chunks.hashes().view(np.int64)
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches):
-        found = []
-        for row, text in zip(rows.to_pylist(), texts):
-            lines = text.split(b"\n")
-            for first, n in row["suspects"] or ():
-                content = b"\n".join(lines[first : first + n])
-                found.append({"doc_id": row["doc_id"], "first_line": first, "content": content})
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
+        owners = rows["suspects"].value_parent_indices().to_numpy()
+        first, n_lines = rows["suspects"].flatten().flatten().to_numpy().reshape(-1, 2).T
+        lines = split_lines(texts)
+        head = lines.bounds[owners] + first
+        ends = (lines.starts + lines.sizes)[head + n_lines - 1]
+        contents = [lines.data[start:end] for start, end in zip(lines.starts[head], ends)]
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(owners),
+                "first_line": first,
+                "n_lines": n_lines,
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
 
 
 def _staying(contents: DataFrame, keep_first: bool) -> DataFrame:
     """The suspects whose bytes prove unique, and if asked the first copy of the others."""
-    first = F.min(F.struct("doc_id", "first_line")).alias("first")
+    first = F.min(F.struct("doc_id", "first_line", "n_lines")).alias("first")
     copies = contents.groupBy("content").agg(first, F.count("*").alias("copies"))
     return (copies if keep_first else copies.where("copies = 1")).select("first.*")
 
@@ -131,8 +176,8 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_repeats(row: dict, text: bytes) -> dict:
-    spared = set(row["spared"] or ())
-    repeats = [range(first, first + n) for first, n in row["suspects"] or () if first not in spared]
+    suspects, spared = (set(map(tuple, row[places] or ())) for places in ("suspects", "spared"))
+    repeats = [range(first, first + n) for first, n in suspects - spared]
     gone, lines = set().union(*repeats), text.split(b"\n")
     remaining = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
     return {

@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from holdings_spark.llm import line_chunks as module
-from holdings_spark.llm.line_chunks import line_chunks, remove_repeated_chunks
+from holdings_spark.llm.line_chunks import Chunking, line_chunks, remove_repeated_chunks
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -39,7 +40,8 @@ def cleaned(texts: dict[int, str], chunks: list, keep_first: bool) -> list[tuple
     rows = []
     for doc_id, runs in gone.items():
         kept = [line for n, line in enumerate(lines[doc_id]) if not any(n in run for run in runs)]
-        rows.append((doc_id, "\n".join(kept), len(lines[doc_id]), len(runs), sum(map(len, runs))))
+        n_lines = len(lines[doc_id])
+        rows.append((doc_id, "\n".join(kept), n_lines, len(runs), n_lines - len(kept)))
     return rows
 
 
@@ -54,6 +56,60 @@ def test_a_shifted_run_goes_from_all_but_its_first_document(spark):
         assert left - set(SHARED) == set(TEXTS[doc_id].split("\n")) - set(SHARED) or left == {""}
 
 
+def line_of(n_words: int, name: str) -> str:
+    return " ".join(f"{name}w{number}" for number in range(n_words))
+
+
+def test_a_passage_of_few_lines_goes_whole_and_its_neighbors_stay(spark):
+    shapes = [[51], [200], [30, 21], [3, 60, 2], [1, 49, 1], [20, 0, 40], [6] * 10, [50]]
+    texts, expected = {}, {}
+    for number, shape in enumerate(shapes):
+        passage = [line_of(n, f"p{number}l{place}") for place, n in enumerate(shape)]
+        for copy, (n_before, n_after) in enumerate([(2, 2), (0, 3), (3, 0), (1, 1), (5, 4)]):
+            doc_id = 10 * number + copy + 1
+            before, after = own_lines(doc_id, n_before), own_lines(-doc_id, n_after)
+            texts[doc_id] = "\n".join(before + passage + after)
+            goes = copy > 0 and sum(shape) > 50
+            expected[doc_id] = "\n".join(before + after) if goes else texts[doc_id]
+    result = remove_repeated_chunks(documents(spark, texts))
+    assert {row.doc_id: row.text for row in result.collect()} == expected
+
+
+def test_overlapping_repeats_all_go_and_every_line_stays_where_it_first_occurs(spark):
+    chance = random.Random(3)
+    stock = [line_of(chance.choice([1, 4, 12, 30, 55]), f"s{number}") for number in range(8)]
+    lines = {doc_id: chance.choices(stock, k=chance.randint(1, 25)) for doc_id in range(40)}
+    docs = documents(spark, {doc_id: "\n".join(text) for doc_id, text in lines.items()})
+
+    def repeats(spans: list[tuple]) -> set[tuple[int, int]]:
+        firsts, gone = {}, set()
+        for doc_id, at, n in sorted(spans):
+            if firsts.setdefault(tuple(lines[doc_id][at : at + n]), (doc_id, at)) != (doc_id, at):
+                gone |= {(doc_id, place) for place in range(at, at + n)}
+        return gone
+
+    places = [(doc_id, at) for doc_id, text in lines.items() for at in range(len(text))]
+    passages = [
+        (doc_id, at, n)
+        for doc_id, at in places
+        for n in range(1, min(10, len(lines[doc_id]) - at) + 1)
+        if len(" ".join(lines[doc_id][at : at + n]).split()) > 50
+    ]
+    gone = repeats([tuple(chunk[:3]) for chunk in line_chunks(docs).collect()])
+    assert set() < repeats(passages) <= gone <= repeats([(*place, 1) for place in places])
+    for row in remove_repeated_chunks(docs).collect():
+        kept = [line for at, line in enumerate(lines[row.doc_id]) if (row.doc_id, at) not in gone]
+        assert row.text == "\n".join(kept)
+
+
+def test_the_minima_alone_cut_a_text_without_gap_or_overlap(spark):
+    chunking = Chunking(min_lines=1, passage_lines=0)
+    chunks = sorted(line_chunks(documents(spark, {1: "\n".join(SHARED)}), chunking).collect())
+    assert [at + n for _, at, size, _ in chunks for n in range(size)] == list(range(len(SHARED)))
+    with pytest.raises(ValueError):
+        line_chunks(documents(spark, []), Chunking(radius=0))
+
+
 @pytest.mark.parametrize(("keep_first", "colliding"), [(True, False), (False, True)])
 def test_only_equal_bytes_are_removed(spark, at_scale, monkeypatch, keep_first, colliding):
     if colliding:
