@@ -4,8 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and a chunk starts wherev
 minimum. A boundary thus depends only on the few lines around it, so a repeated run is cut the same
 way wherever it lies in a text. Chunks are first matched by fingerprint and then byte for byte.
 
-A passage of a few long lines has no room for two such boundaries. The shortest runs of lines that
-exceed a number of words are therefore chunks too, and these may overlap.
+A short block has no room for two such boundaries, and the ends of a long one lie outside them. The
+shortest runs that reach a number of lines, or exceed a number of words, are therefore chunks too,
+and these may overlap.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,8 @@ class Chunking(NamedTuple):
         window: the lines that the rolling hash covers.
         radius: a minimum must undercut so many lines on each side. Chunks then average
             ``2 * radius + 1`` lines.
-        min_lines: a chunk between two minima needs so many lines that are not empty.
+        min_lines: a chunk between two minima needs so many lines that are not empty. Every run of
+            so many, with the empty lines between them, is a chunk too, whatever surrounds it.
         passage_words, passage_lines: a run of more than so many words in at most so many lines is
             covered by chunks within it, whatever surrounds it. With 0 lines only the minima cut.
     """
@@ -96,7 +98,8 @@ def _find_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Itera
         lines = split_lines(texts)
         hashes = lines.hashes()
         passages = _passages(lines, split_words(texts, AS_WRITTEN), chunking)
-        first, end = np.hstack([_between_minima(lines, hashes, chunking), passages])
+        runs = _short_runs(lines, chunking)
+        first, end = np.hstack([_between_minima(lines, hashes, chunking), runs, passages])
         first, n_lines = np.divmod(distinct(first << 32 | end - first), 1 << 32)
         owners = lines.owners()[first]
         bounds = np.searchsorted(first, lines.bounds)
@@ -128,6 +131,14 @@ def _between_minima(lines: Spans, hashes: np.ndarray, chunking: Chunking) -> np.
     return np.array([cuts[:-1], cuts[1:]])[:, enough]
 
 
+def _short_runs(lines: Spans, chunking: Chunking) -> np.ndarray:
+    """The first line and the end of every run of ``min_lines`` lines, not counting empty ones."""
+    filled, owners = np.flatnonzero(lines.sizes), lines.owners()
+    last = filled[chunking.min_lines - 1 :]
+    first = filled[: len(last)]
+    return np.array([first, last + 1])[:, owners[first] == owners[last]]
+
+
 def _passages(lines: Spans, words: Spans, chunking: Chunking) -> np.ndarray:
     """The first line and the end of the shortest passages that start or end with each line."""
     word_ends = words.starts + words.sizes - 1

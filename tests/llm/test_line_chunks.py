@@ -6,6 +6,7 @@ import pytest
 
 from holdings_spark.llm import line_chunks as module
 from holdings_spark.llm.line_chunks import Chunking, line_chunks, remove_repeated_chunks
+from holdings_spark.llm.words import split_lines
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -75,6 +76,26 @@ def test_a_passage_of_few_lines_goes_whole_and_its_neighbors_stay(spark):
     assert {row.doc_id: row.text for row in result.collect()} == expected
 
 
+def assert_later_copies_go_whole(spark, shapes: list[list[int]], chunking: Chunking) -> None:
+    """Each shape, the words per line of a block, is placed in the middle, at the top and last."""
+    texts, expected = {}, {}
+    for number, shape in enumerate(shapes):
+        block = [line_of(n, f"b{number}l{place}") for place, n in enumerate(shape)]
+        for copy, (n_before, n_after) in enumerate([(2, 2), (0, 3), (3, 0), (1, 1), (5, 4)]):
+            doc_id = 10 * number + copy + 1
+            before, after = own_lines(doc_id, n_before), own_lines(-doc_id, n_after)
+            texts[doc_id] = "\n".join(before + block + after)
+            expected[doc_id] = "\n".join(before + after) if copy else texts[doc_id]
+    result = remove_repeated_chunks(documents(spark, texts), chunking=chunking)
+    assert {row.doc_id: row.text for row in result.collect()} == expected
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_short_header_or_footer_goes_from_all_but_its_first_document(spark, min_lines):
+    shapes = [[3] * n for n in range(min_lines, 6)] + [[4, 0, 0] + [1] * (min_lines - 1)]
+    assert_later_copies_go_whole(spark, shapes, Chunking(min_lines=min_lines))
+
+
 def test_overlapping_repeats_all_go_and_every_line_stays_where_it_first_occurs(spark):
     chance = random.Random(3)
     stock = [line_of(chance.choice([1, 4, 12, 30, 55]), f"s{number}") for number in range(8)]
@@ -103,9 +124,12 @@ def test_overlapping_repeats_all_go_and_every_line_stays_where_it_first_occurs(s
 
 
 def test_the_minima_alone_cut_a_text_without_gap_or_overlap(spark):
-    chunking = Chunking(min_lines=1, passage_lines=0)
-    chunks = sorted(line_chunks(documents(spark, {1: "\n".join(SHARED)}), chunking).collect())
-    assert [at + n for _, at, size, _ in chunks for n in range(size)] == list(range(len(SHARED)))
+    chunking, text = Chunking(min_lines=1), "\n".join(SHARED)
+    lines = split_lines([text.encode()])
+    cut = module._between_minima(lines, lines.hashes(), chunking).T.tolist()
+    assert [at for first, end in cut for at in range(first, end)] == list(range(len(SHARED)))
+    chunks = line_chunks(documents(spark, {1: text}), chunking).collect()
+    assert set(map(tuple, cut)) <= {(at, at + size) for _, at, size, _ in chunks}
     with pytest.raises(ValueError):
         line_chunks(documents(spark, []), Chunking(radius=0))
 
