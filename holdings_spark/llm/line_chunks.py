@@ -36,15 +36,14 @@ class Chunking(NamedTuple):
             ``2 * radius + 1`` lines.
         min_lines: a chunk between two minima needs so many lines that are not empty. Every run of
             so many, with the empty lines between them, is a chunk too, whatever surrounds it.
-        passage_words, passage_lines: a run of more than so many words in at most so many lines is
-            covered by chunks within it, whatever surrounds it. With 0 lines only the minima cut.
+        passage_words: a run of more than so many words, in any number of lines, is covered by
+            chunks within it, whatever surrounds it.
     """
 
     window: int = 2
     radius: int = 1
     min_lines: int = 2
     passage_words: int = 50
-    passage_lines: int = 10
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -140,16 +139,28 @@ def _short_runs(lines: Spans, chunking: Chunking) -> np.ndarray:
 
 
 def _passages(lines: Spans, words: Spans, chunking: Chunking) -> np.ndarray:
-    """The first line and the end of the shortest passages that start or end with each line."""
+    """The first line and the end of the shortest passages that start or end with each line.
+
+    One that its ``_short_runs`` already cover is not listed again: they repeat wherever it does,
+    so the same lines go, and a list of single words is not compared once per word of a passage.
+    """
     word_ends = words.starts + words.sizes - 1
     before = np.append(np.searchsorted(word_ends, lines.starts), len(word_ends))
     filled = np.flatnonzero(np.diff(before))
     onward = np.searchsorted(before, before[filled] + chunking.passage_words, side="right")
     backward = np.searchsorted(before, before[filled + 1] - chunking.passage_words) - 1
-    first, end = spans = np.hstack([[filled, onward], [backward, filled + 1]])
-    owners = np.tile(lines.owners()[filled], 2)
+    # A line that is a passage alone is also joined to the next, to cover the blank lines between.
+    alone = np.flatnonzero((onward == filled + 1)[:-1] & (np.diff(filled) > 1))
+    joined = [filled[alone], filled[alone + 1] + 1]
+    first, end = spans = np.hstack([[filled, onward], [backward, filled + 1], joined])
+    owners = lines.owners()[np.hstack([filled, filled, filled[alone]])]
     in_one_text = (first >= lines.bounds[owners]) & (end <= lines.bounds[owners + 1])
-    return spans[:, in_one_text & (end - first <= chunking.passage_lines)]
+    first, end = spans = spans[:, in_one_text]
+    lines_before = offsets_of(lines.sizes > 0)
+    # Runs of one line hold no empty lines, so they cover only a passage that has none.
+    needed = chunking.min_lines if chunking.min_lines > 1 else end - first
+    covered = lines_before[end] - lines_before[first] >= needed
+    return spans[:, ~covered]
 
 
 def _fingerprints(chunks: Spans) -> np.ndarray:

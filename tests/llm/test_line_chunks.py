@@ -96,6 +96,13 @@ def test_a_short_header_or_footer_goes_from_all_but_its_first_document(spark, mi
     assert_later_copies_go_whole(spark, shapes, Chunking(min_lines=min_lines))
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 12, 100])
+def test_a_passage_of_many_short_or_spaced_lines_goes_whole(spark, min_lines):
+    spaced = [[10, 0] * 5 + [10], [10, 0] * 39 + [10], [30, *[0] * 200, 21], [60, 0, 60]]
+    shapes = [[5] * 12, [1] * 51, *spaced]
+    assert_later_copies_go_whole(spark, shapes, Chunking(min_lines=min_lines))
+
+
 def test_overlapping_repeats_all_go_and_every_line_stays_where_it_first_occurs(spark):
     chance = random.Random(3)
     stock = [line_of(chance.choice([1, 4, 12, 30, 55]), f"s{number}") for number in range(8)]
@@ -113,7 +120,7 @@ def test_overlapping_repeats_all_go_and_every_line_stays_where_it_first_occurs(s
     passages = [
         (doc_id, at, n)
         for doc_id, at in places
-        for n in range(1, min(10, len(lines[doc_id]) - at) + 1)
+        for n in range(1, len(lines[doc_id]) - at + 1)
         if len(" ".join(lines[doc_id][at : at + n]).split()) > 50
     ]
     gone = repeats([tuple(chunk[:3]) for chunk in line_chunks(docs).collect()])
