@@ -21,8 +21,8 @@ from holdings_spark.llm.corpus import draw, identified_texts, utf8
 from holdings_spark.llm.positive_unlabelled import SparseRows, fit_linear
 from holdings_spark.llm.rule_ensemble import sigmoid
 from holdings_spark.llm.words import UNPUNCTUATED, Spans, mix, split_words, window_hashes
-from holdings_spark.relational.groups import top_per_group
-from holdings_spark.sources.scratch import staging
+from holdings_spark.relational.joins import broadcast_if_small
+from holdings_spark.sources.scratch import Stager, staging
 
 _TERM_BITS = 23
 _STEM_BYTES = (4, 5, 6, 7)
@@ -47,7 +47,6 @@ def fit_toxicity_model(
     prior: float,
     max_positives: int = 5_000,
     max_unlabelled: int = 15_000,
-    max_terms: int = 256,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` toxic, and from all as unlabelled.
@@ -55,26 +54,26 @@ def fit_toxicity_model(
     Confirmed ids that are null, repeated or not in ``docs`` do no harm. Copies of an example count
     once, and so do most near copies. With no confirmed document, every score is the prior.
 
+    Terms are counted in all documents, and every term with enough evidence is in the model.
+
     Args:
         prior: the share of all documents that are toxic.
-        max_positives, max_unlabelled: the largest sizes of the two random samples for the fit.
-        max_terms: the most terms in the model. Only the samples' rates of those are collected.
+        max_positives, max_unlabelled: the largest sizes of the two random samples on which the
+            terms' weights are fitted. Only the samples' rates of those terms are collected.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
     texts = identified_texts(docs)
-    ids = texts.select("doc_id")
-    positives = draw(ids.join(confirmed, "doc_id", "left_semi"), max_positives, seed)
-    unlabelled = draw(ids, max_unlabelled, seed + 1).select("*", F.lit(False))
-    chosen = positives.withColumn("positive", F.lit(True)).union(unlabelled)
     with staging(docs.sparkSession) as stage:
-        fields = "doc_id long, positive boolean, text binary, likeness long, terms array<long>"
-        sample = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_describe, fields)
-        examples = stage(top_per_group(sample, ["positive", "likeness"], ["doc_id"], 1))
-        terms = _telling_terms(examples, max_terms)
-        if not len(terms):
-            return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-        features, is_positive = _collect_features(examples, terms)
+        corpus = stage(texts.mapInArrow(_likenesses, "doc_id long, likeness long"))
+        toxic = stage(corpus.join(confirmed, "doc_id", "left_semi"))
+        terms = _telling_terms(texts, toxic, corpus, stage)
+        if 0 in (len(terms), max_positives, max_unlabelled):
+            return ToxicityModel(terms, np.zeros(len(terms)), float(np.log(prior / (1 - prior))))
+        positives = _originals(draw(toxic, max_positives, seed))
+        unlabelled = _originals(draw(corpus, max_unlabelled, seed + 1)).select("*", F.lit(False))
+        chosen = positives.withColumn("positive", F.lit(True)).union(unlabelled)
+        features, is_positive = _collect_features(texts.join(F.broadcast(chosen), "doc_id"), terms)
     penalty = _PENALTY * prior / np.sqrt(is_positive.sum())
     return ToxicityModel(terms, *fit_linear(features, len(terms), is_positive, prior, penalty))
 
@@ -104,38 +103,62 @@ def _terms(words: Spans) -> np.ndarray:
     return (np.array([words.hashes(), *stems]) >> 64 - _TERM_BITS).view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each text's distinct terms, and its least hash of five words, which near copies share."""
+def _likenesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its least hash of five words, which near copies share."""
     for rows, texts in text_chunks(batches):
         words = split_words(texts, UNPUNCTUATED)
-        terms, spans = _terms(words), list(pairwise(words.bounds))
         phrases = window_hashes(words.hashes(), words.bounds, "11111").view(np.int64)
-        described = {
-            "text": texts,
-            "likeness": [phrases[a:b].min(initial=2**63 - 1) for a, b in spans],
-            "terms": [distinct(terms[:, a:b].ravel()) for a, b in spans],
-        }
-        yield pa.record_batch({name: rows[name] for name in ("doc_id", "positive")} | described)
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that occur in a larger share of the positives, by the strength of the evidence."""
-    sizes = dict(examples.groupBy("positive").count().collect())
-    if len(sizes) < 2:
+        least = [phrases[a:b].min(initial=2**63 - 1) for a, b in pairwise(words.bounds)]
+        yield rows.append_column("likeness", pa.array(least, pa.int64()))
+
+
+def _originals(likenesses: DataFrame) -> DataFrame:
+    """The smallest ``doc_id`` of each likeness."""
+    return likenesses.groupBy("likeness").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts use each term."""
+    counts = np.zeros(1 << _TERM_BITS, np.int64)
+    for _, texts in text_chunks(batches):
+        words = split_words(texts, UNPUNCTUATED)
+        entries = distinct((words.owners() << 32 | _terms(words)).ravel())
+        np.add.at(counts, entries & 0xFFFFFFFF, 1)
+    terms = np.flatnonzero(counts)
+    yield pa.record_batch({"term": terms, "n_texts": counts[terms]})
+
+
+def _telling_terms(
+    texts: DataFrame, confirmed: DataFrame, corpus: DataFrame, stage: Stager
+) -> np.ndarray:
+    """The terms that occur in a larger share of the positives, by the strength of the evidence.
+
+    ``confirmed`` and ``corpus`` hold the likenesses of the toxic texts and of all texts.
+    """
+    examples = stage(_originals(confirmed))
+    if not (n_examples := examples.count()):
         return np.zeros(0, np.int64)
-    share = sizes[True] / sum(sizes.values())
-    toxic, uses = F.count_if("positive"), F.count("*")
+    copies = stage(corpus.select("doc_id").join(_originals(corpus), "doc_id", "left_anti"))
+    share = n_examples / (n_examples + corpus.count() - copies.count())
+
+    def counted(ids: DataFrame, how: str, positive: bool) -> DataFrame:
+        chosen = texts.join(broadcast_if_small(ids), "doc_id", how)
+        counts = chosen.mapInArrow(_count_uses, "term long, n_texts long")
+        return counts.withColumn("positive", F.lit(positive))
+
+    toxic, uses = F.expr("sum(if(positive, n_texts, 0))"), F.sum("n_texts")
     cells = [(toxic, uses * share), (uses - toxic, uses * (1 - share))]
     evidence = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / expected) for n, expected in cells)
     telling = (
-        examples.select("positive", F.explode("terms").alias("term"))
+        counted(examples, "left_semi", positive=True)
+        .union(counted(copies, "left_anti", positive=False))
         .groupBy("term")
         .agg(toxic.alias("toxic"), uses.alias("uses"), evidence.alias("evidence"))
         .where(F.col("toxic") > F.col("uses") * share)
         .where(f"term <> 0 AND toxic >= {_MIN_EXAMPLES} AND evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
     )
-    return np.array([row.term for row in telling.take(max_terms)], np.int64)
+    table = telling.select("term", "evidence").toArrow()
+    return table.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _columns(terms: np.ndarray) -> np.ndarray:

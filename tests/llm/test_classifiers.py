@@ -86,6 +86,28 @@ def test_toxicity_is_learned_without_any_negative_example(spark):
     assert_scores_odd_rows(score_toxicity(documents(spark, [], with_odd=True), model))
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_counts(spark):
+    # The numbers stand for insults that are made up for the test; four documents use each.
+    insults = [str(n) for n in range(100, 400)]
+    toxic = {n: " ".join([*insults[n % 100 :: 100], f"x{n}"]) for n in range(400)}
+    docs = documents(spark, toxic | {n: f"plain x{n}" for n in range(400, 4000)})
+    model = fit_toxicity_model(docs, frame(spark, "doc_id long", [(n,) for n in toxic]), prior=0.1)
+    probes = documents(spark, enumerate(["", *insults]))
+    lowest, *scores = (score for _, score in sorted(score_toxicity(probes, model).collect()))
+    assert len(model.terms) == len(insults) and min(scores) > lowest
+
+
+def test_the_toxic_terms_depend_neither_on_the_samples_nor_on_copies(spark, at_scale):
+    # The numbers stand for insults that are made up for the test.
+    toxic = {n: f"{prose(20, n)} {n % 12}" for n in range(60)}
+    texts = toxic | {n: prose(20, n) for n in range(60, 600)}
+    confirmed = frame(spark, "doc_id long", [(n,) for n in toxic])
+    whole = fit_toxicity_model(documents(spark, texts), confirmed, prior=0.1)
+    copied = documents(spark, texts | dict.fromkeys(range(600, 1200), texts[0]))
+    sampled = fit_toxicity_model(copied, confirmed, prior=0.1, max_positives=10, max_unlabelled=20)
+    assert len(whole.terms) >= 12 and sampled.terms.tolist() == whole.terms.tolist()
+
+
 @pytest.mark.parametrize("with_odd", [False, True])
 def test_without_examples_the_scores_are_the_priors(spark, with_odd):
     docs, labels = documents(spark, [], with_odd), frame(spark, "doc_id long, quality int", [])
