@@ -70,7 +70,7 @@ class Typed(NamedTuple):
         """The accepted and the rejected rows, computed once and staged without any other cells."""
         reject = F.when(F.expr(_FAILED), F.struct(self._with_reason()))
         outcomes = _with_values(self.annotated.withColumn("_reject", reject))
-        stored = stage(outcomes.selectExpr(*self.columns, "_reject"))
+        stored = stage(outcomes.selectExpr(*self.columns, "_reject"), "zstd")
         is_rejected = F.col("_reject.failed_column").isNotNull()
         accepted = stored.where(~is_rejected).drop("_reject")
         return accepted, stored.where(is_rejected).select("_reject.*")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from holdings_spark.functions.cells import null_missing
 from holdings_spark.operators import casting
-from holdings_spark.operators.impute import impute
+from holdings_spark.operators.impute import HOLDING, impute
 from holdings_spark.operators.repair import repair, repairable_rows
+from holdings_spark.relational.buckets import BUCKET_KEY, distinct_cells, distinct_in_buckets
 from holdings_spark.schemas import (
     CLIENT,
     DATE_CELLS,
@@ -30,7 +31,6 @@ from holdings_spark.schemas import (
     RAW_LOCAL,
     columns_of,
 )
-from holdings_spark.sources.scratch import stage
 
 # The symbol of a dollar security that has none, and the date that marks a coupon cell as shifted.
 UNKNOWN_SYMBOL = "Desconocido"
@@ -79,25 +79,22 @@ class Feed(NamedTuple):
         return {self.table: typed.accepted, self.rejects_table: typed.rejects}
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def comparable_local(raw: DataFrame) -> DataFrame:
     """Peso rows as deduplication compares them: normalized, and with the month filled in."""
     month = F.coalesce("ingestion_month", "month")
     return repairable_rows(raw).withColumn("ingestion_month", month)
 
 
-def distinct_repaired_local(raw: DataFrame, deduplicate: Deduplicate = _distinct) -> DataFrame:
+def distinct_repaired_local(raw: DataFrame, deduplicate: Deduplicate = distinct_cells) -> DataFrame:
     """One of each peso row, with its raw and its repaired cells side by side."""
     return repair(deduplicate(comparable_local(raw)))
 
 
 def clean_local(raw: DataFrame, overwrite: bool = True) -> DataFrame:
     """The peso history as clean text: repaired, deduplicated and imputed."""
-    # Only the raw cells are stored. The repair is a projection, and cheaper to repeat than to keep.
-    return impute(repair(stage(comparable_local(raw).distinct())).drop("fecha"), overwrite)
+    # Only raw cells and keys are stored. The repair is a projection, and cheaper to repeat.
+    distinct = distinct_in_buckets(comparable_local(raw), repair, HOLDING, skewed=CLIENT)
+    return impute(repair(distinct).drop("fecha"), overwrite).drop(BUCKET_KEY)
 
 
 def type_local(clean: DataFrame) -> casting.Typed:
@@ -119,7 +116,7 @@ def unshifted_international(raw: DataFrame) -> DataFrame:
     return cells.where(~F.col("tasa_cupon").rlike(DATE_IN_COUPON))
 
 
-def clean_international(raw: DataFrame, deduplicate: Deduplicate = _distinct) -> DataFrame:
+def clean_international(raw: DataFrame, deduplicate: Deduplicate = distinct_cells) -> DataFrame:
     """The dollar history as clean text: without shifted rows and repeats, each with a symbol."""
     return deduplicate(unshifted_international(raw)).fillna({"simbol": UNKNOWN_SYMBOL})
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdings_spark.relational.buckets import BUCKET_KEY, join_in_buckets
 from holdings_spark.relational.groups import commonest, tally, winner
 from holdings_spark.relational.joins import join_lookup
 from holdings_spark.sources.scratch import checkpoint, stage
@@ -14,7 +15,7 @@ DEFAULT_PROFILE = "1466"
 MISSING_CODE_BALLOT = "NaN"
 
 _CLIENT = ["new_id_sistema"]
-_HOLDING = [*_CLIENT, "new_cod_activo"]
+HOLDING = [*_CLIENT, "new_cod_activo"]
 
 
 def impute(repaired: DataFrame, overwrite: bool = True) -> DataFrame:
@@ -25,7 +26,8 @@ def impute(repaired: DataFrame, overwrite: bool = True) -> DataFrame:
     asset code is only ever filled in, never overwritten.
 
     Args:
-        repaired: deduplicated rows, best from a stored table, since they are read twice.
+        repaired: deduplicated rows, best from a stored table, since they are read twice. If that
+            is bucketed by ``HOLDING``, they are not shuffled.
         overwrite: also replace a minority class, profile or bank, which erases real changes of
             profile over time. If false, only gaps are filled.
     """
@@ -34,7 +36,11 @@ def impute(repaired: DataFrame, overwrite: bool = True) -> DataFrame:
         kept = [] if overwrite else [_unless_blank(own)]
         return F.coalesce(*kept, usual, own)
 
-    voted = join_lookup(repaired, stage(_winners(repaired)), _HOLDING, row_counts="n_rows")
+    winners = stage(_winners(repaired))
+    if BUCKET_KEY in repaired.columns:
+        voted = join_in_buckets(repaired, winners, HOLDING)
+    else:
+        voted = join_lookup(repaired, winners, HOLDING, row_counts="n_rows")
     usual_code = F.nullif("usual_asset", F.lit(MISSING_CODE_BALLOT))
     profile = settled("new_cod_perfil", "usual_profile")
     return voted.withColumns(
@@ -54,7 +60,7 @@ def _winners(repaired: DataFrame) -> DataFrame:
     """
     ballots = checkpoint(
         repaired.groupBy(
-            *_HOLDING,
+            *HOLDING,
             _unless_blank("new_macroactivo").alias("usual_class"),
             _unless_blank("new_cod_perfil").alias("usual_profile"),
             _unless_blank("new_cod_banca").alias("usual_bank"),
@@ -63,8 +69,8 @@ def _winners(repaired: DataFrame) -> DataFrame:
         .withColumn("usual_asset", F.coalesce("new_cod_activo", F.lit(MISSING_CODE_BALLOT)))
     )
     per_holding = (
-        tally(ballots, _HOLDING, ["usual_class"], weight="count")
-        .groupBy(_HOLDING)
+        tally(ballots, HOLDING, ["usual_class"], weight="count")
+        .groupBy(HOLDING)
         .agg(winner("usual_class"), F.sum("votes").alias("n_rows"))
     )
     questions = ["usual_profile", "usual_bank", "usual_asset"]

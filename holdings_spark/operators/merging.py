@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdings_spark.errors import DataQualityError
 from holdings_spark.functions.money import total
-from holdings_spark.relational.joins import join_lookup, union_all
+from holdings_spark.relational.joins import join_lookup, join_null_safe, union_all
 from holdings_spark.schemas import CLIENT
 from holdings_spark.sources.scratch import stage
 
@@ -39,8 +39,10 @@ def relabel(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def replace_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
     """A history in which each client's new rows of a date replace all its stored rows of it."""
-    resent = stage(new.select(*SNAPSHOT).distinct())
-    return join_lookup(stored, resent, SNAPSHOT, "left_anti").unionByName(new)
+    # Only the dates that both sides have take part in the join, which may have to shuffle its rows.
+    resent = stage(_by_dates_of(stored, new, "left_semi").select(*SNAPSHOT).distinct())
+    kept = join_lookup(_by_dates_of(resent, stored, "left_semi"), resent, SNAPSHOT, "left_anti")
+    return _by_dates_of(resent, stored, "left_anti").unionByName(kept).unionByName(new)
 
 
 def snapshot_actions(
@@ -66,3 +68,8 @@ def snapshot_actions(
             total("valor").alias("valor"),
         )
     )
+
+
+def _by_dates_of(other: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Filter rows by the dates of another table. At most one row per calendar day is broadcast."""
+    return join_null_safe(rows, F.broadcast(other.select("fecha").distinct()), ["fecha"], how)
