@@ -6,9 +6,10 @@ splits first would save little and spill nearly all of them.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdings_spark.functions.packed import packed_cells, unpacked_cells
 from holdings_spark.relational.joins import join_null_safe, size_in_bytes
 from holdings_spark.relational.skew import hot_slices
 from holdings_spark.sources.scratch import stage_in_buckets
@@ -19,13 +20,12 @@ BUCKET_KEY = "_bucket_key"
 # Of Parquet input. While they are hashed or sorted, the rows take some twenty times as much.
 BYTES_PER_BUCKET = 4 * 1024 * 1024
 
-_SEPARATOR, _NULL = "\x1f", "\x1e"
-
 
 def distinct_cells(rows: DataFrame) -> DataFrame:
     """One of each row of a table of text, in as many tasks as its size calls for."""
-    dealt = rows.select(_packed(rows.columns)).repartition(_bucket_count(rows), "_line", "_cells")
-    return _unpacked(dealt.distinct(), rows.columns)
+    packed = rows.select(packed_cells(rows.columns))
+    dealt = packed.repartition(_bucket_count(rows), "_line", "_cells")
+    return unpacked_cells(dealt.distinct(), rows.columns)
 
 
 def distinct_in_buckets(
@@ -44,8 +44,8 @@ def distinct_in_buckets(
     )
     # The bucket in which Spark will store the row, so that each task writes a single file.
     bucket = F.pmod(F.hash(key), F.lit(n_buckets)).alias("_bucket")
-    packed = with_keys(sliced).select(bucket, "_slice", *_packed(cells))
-    distinct = _unpacked(packed.repartitionById(n_buckets, "_bucket").distinct(), cells)
+    packed = with_keys(sliced).select(bucket, "_slice", *packed_cells(cells))
+    distinct = unpacked_cells(packed.repartitionById(n_buckets, "_bucket").distinct(), cells)
     keyed = with_keys(distinct).select(*cells, key.alias(BUCKET_KEY))
     return stage_in_buckets(keyed, BUCKET_KEY, n_buckets)
 
@@ -67,24 +67,3 @@ def _bucket_count(rows: DataFrame) -> int:
         # Spark reports a vast size for a frame whose size it does not know.
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(needed, spark.sparkContext.defaultParallelism)
-
-
-def _packed(columns: Sequence[str]) -> list[Column]:
-    """A row as one ``_line``, which spares a shuffle the offset and the padding of every cell.
-
-    A row that could not be split again byte for byte keeps its ``_cells`` apart instead.
-    """
-    cells, text = F.array(*columns), F.concat_ws("", *columns)
-    line = F.array_join(cells, _SEPARATOR, _NULL)
-    is_plain = F.is_valid_utf8(line) & ~text.contains(_SEPARATOR) & ~text.contains(_NULL)
-    return [F.when(~is_plain, cells).alias("_cells"), F.when(is_plain, line).alias("_line")]
-
-
-def _unpacked(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def cell(i: int) -> Column:
-        part = F.col("_parts")[i]
-        return F.coalesce(F.when(part != _NULL, part), F.col("_cells")[i])
-
-    split = packed.withColumn("_parts", F.split("_line", _SEPARATOR))
-    cells = {column: cell(i) for i, column in enumerate(columns)}
-    return split.withColumns(cells).drop("_line", "_cells", "_parts")
