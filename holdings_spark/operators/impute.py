@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdings_spark.relational.buckets import BUCKET_KEY, join_in_buckets
 from holdings_spark.relational.groups import commonest, tally, winner
 from holdings_spark.relational.joins import join_lookup
-from holdings_spark.sources.scratch import checkpoint, stage
+from holdings_spark.sources.scratch import stage
 
 # The risk profile code of a client who was never profiled.
 DEFAULT_PROFILE = "1466"
@@ -57,17 +57,21 @@ def _winners(repaired: DataFrame) -> DataFrame:
     """The winning values and the number of rows, per client and asset code.
 
     Equal ballots are counted before the shuffle, which shrinks even a huge client to a few rows.
+    Bucketed rows are counted bucket by bucket, so a task's counts do not grow with the table.
     """
-    ballots = checkpoint(
+    bucket = [BUCKET_KEY] if BUCKET_KEY in repaired.columns else []
+    ballots = stage(
         repaired.groupBy(
+            *bucket,
             *HOLDING,
             _unless_blank("new_macroactivo").alias("usual_class"),
             _unless_blank("new_cod_perfil").alias("usual_profile"),
             _unless_blank("new_cod_banca").alias("usual_bank"),
         )
         .count()
-        .withColumn("usual_asset", F.coalesce("new_cod_activo", F.lit(MISSING_CODE_BALLOT)))
-    )
+        .drop(BUCKET_KEY),
+        "zstd",
+    ).withColumn("usual_asset", F.coalesce("new_cod_activo", F.lit(MISSING_CODE_BALLOT)))
     per_holding = (
         tally(ballots, HOLDING, ["usual_class"], weight="count")
         .groupBy(HOLDING)

@@ -17,8 +17,10 @@ from holdings_spark.sources.scratch import stage_in_buckets
 # The column that a table is bucketed by: a row's keys and its slice of them.
 BUCKET_KEY = "_bucket_key"
 
-# Of Parquet input. While they are hashed or sorted, the rows take some twenty times as much.
-BYTES_PER_BUCKET = 4 * 1024 * 1024
+# Of Parquet input. A task's two hash tables and its sort add up to some sixty times as much.
+BYTES_PER_BUCKET = 1536 * 1024
+# Spark reports a vast size for a frame whose size it does not know.
+_MAX_PLAUSIBLE_BYTES = 400 * 1024**3
 
 
 def distinct_cells(rows: DataFrame) -> DataFrame:
@@ -61,9 +63,8 @@ def join_in_buckets(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
 
 
 def _bucket_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    needed = size_in_bytes(rows) // BYTES_PER_BUCKET + 1
-    if needed > int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")):
-        # Spark reports a vast size for a frame whose size it does not know.
+    spark, size = rows.sparkSession, size_in_bytes(rows)
+    if size > _MAX_PLAUSIBLE_BYTES:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(needed, spark.sparkContext.defaultParallelism)
+    needed = max(size // BYTES_PER_BUCKET + 1, spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
