@@ -48,11 +48,21 @@ def replace_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
 def snapshot_actions(
     stored: DataFrame, new: DataFrame, merged: DataFrame, amount: str
 ) -> DataFrame:
-    """Per snapshot of a merged history: how it got there, and its rows and value now."""
+    """Per snapshot of a merged history: how it got there, and its rows and value now.
+
+    Clients are compared only on the dates that both sides have. On any other, the date tells from
+    which side a snapshot comes, so it is shuffled once and not once more for that side.
+    """
+    stored_dates = F.broadcast(stored.selectExpr("fecha", "true AS is_stored_date").distinct())
     evidence = [
-        stored.selectExpr(*SNAPSHOT, "true AS was_stored"),
-        new.selectExpr(*SNAPSHOT, "true AS is_new"),
-        merged.selectExpr(*SNAPSHOT, "true AS is_merged", f"{amount} AS valor"),
+        _by_dates_of(new, stored, "left_semi").selectExpr(*SNAPSHOT, "true AS was_stored"),
+        _by_dates_of(stored, new, "left_semi").selectExpr(*SNAPSHOT, "true AS is_new"),
+        join_null_safe(merged, stored_dates, ["fecha"], "left").selectExpr(
+            *SNAPSHOT,
+            "IF(is_stored_date, NULL, true) AS is_new",
+            "true AS is_merged",
+            f"{amount} AS valor",
+        ),
     ]
     action = (
         F.when(F.count("is_new") == 0, "kept")
